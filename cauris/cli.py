@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from cauris.errors import DataError
 from cauris.session import build_session
+from cauris.sources.scratch import temporary_results
 
 Job = Callable[..., DataFrame]
 
@@ -69,6 +70,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
+@temporary_results()
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and show or write its result. The exit status is 1 if the data stopped it."""
     jobs = all_jobs()

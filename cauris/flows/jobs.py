@@ -40,6 +40,11 @@ def running_destination_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.running_destination_payout(read_transfers(spark, data_dir))
 
 
+def pending_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pending transfer followed to its outcome, with how long that took."""
+    return ledger.pending_resolution(scan_table(spark, data_dir, "transferts"))
+
+
 def volume_concentration(spark: SparkSession, data_dir: str, bands: int = 100) -> DataFrame:
     """Exact percentile bands of transfer size, with their cumulative share of the volume."""
     return ledger.volume_concentration(read_transfers(spark, data_dir), bands)

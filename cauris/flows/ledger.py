@@ -1,4 +1,4 @@
-"""Cumulative views of the successful transfers: over time, and over their size."""
+"""Transfers followed over time, and accumulated by size."""
 
 from datetime import timedelta
 
@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauris.functions import money
-from cauris.functions.clock import SECONDS_PER_DAY
+from cauris.functions.clock import SECONDS_PER_DAY, seconds_between
 from cauris.functions.columns import ceil_div, floor_div
-from cauris.functions.transfers import AMOUNT, net_amount, sent_second
+from cauris.functions.transfers import AMOUNT, failed, net_amount, sent_second
 from cauris.operators import ordered
-from cauris.operators.joins import shuffle_lookup
-from cauris.plans.staging import paid_transfers, successful_transfers
+from cauris.operators.joins import lookup, shuffle_lookup
+from cauris.plans.staging import (
+    identified_transfers,
+    paid_transfers,
+    settled_transfers,
+    successful_transfers,
+)
+from cauris.settings import PENDING
 from cauris.sources.scratch import materialize
 
 
@@ -54,6 +60,29 @@ def running_destination_payout(transfers: DataFrame, recent_hours: int = 24) ->
     )
 
 
+def pending_resolution(raw: DataFrame) -> DataFrame:
+    """Each transfer that was ever pending, with the first outcome loaded since and the wait for it."""
+    loaded = identified_transfers(raw).select("transfert_id", "statut", "charge_le")
+    pending = materialize(
+        loaded.where(F.col("statut") == PENDING)
+        .groupBy("transfert_id")
+        .agg(F.min("charge_le").alias("pending_since"))
+    )
+    since_then = F.col("charge_le") >= F.col("pending_since")
+    outcomes = (
+        lookup(settled_transfers(loaded), pending, ["transfert_id"], "left_semi", since_then)
+        .groupBy("transfert_id")
+        .agg(F.min(F.struct("charge_le", failed(), "statut")).alias("first"))
+    )
+    return pending.join(outcomes, "transfert_id", "left").select(
+        "transfert_id",
+        "pending_since",
+        F.coalesce("first.statut", F.lit("OPEN")).alias("outcome"),
+        F.col("first.charge_le").alias("resolved_at"),
+        seconds_between("pending_since", "first.charge_le").alias("wait_seconds"),
+    )
+
+
 def volume_concentration(transfers: DataFrame, bands: int = 100) -> DataFrame:
     """The transfers cut into equally populous bands of size, with their share of the volume.
 

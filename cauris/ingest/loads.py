@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from cauris.errors import EmptyLoadError
 from cauris.functions.transfers import AMOUNT
-from cauris.ingest import indicators, rates
+from cauris.ingest import indicators, rates, transfers
 from cauris.ingest.responses import find_bad_responses
-from cauris.ingest.transfers import batch_report, screened_batches
 from cauris.session import run_together
-from cauris.sources.scratch import cached
+from cauris.sources.scratch import materialize, temporary_results
 from cauris.sources.tables import StoredTable
 from cauris.sources.warehouse import Warehouse
 
@@ -29,6 +28,13 @@ REJECTED_RESPONSES = "audit.rejected_responses"
 BATCH_VERDICTS = "audit.batch_verdicts"
 
 
+class ScreenedBatches(NamedTuple):
+    """The rows of the sound batches, and a verdict on every batch."""
+
+    rows: DataFrame
+    verdicts: DataFrame
+
+
 class LoadAudit(NamedTuple):
     """How many rows a load wrote, and how many its table held afterwards."""
 
@@ -72,54 +78,61 @@ def replace_table(rows: DataFrame, table: StoredTable) -> LoadAudit:
     return load_audit(table, table.replace(require_rows(rows, table.name)))
 
 
-def report_rejected_responses(
-    warehouse: Warehouse, screened: DataFrame, feed: str, load_id: str | None = None
-) -> None:
-    """Add the responses that cannot be loaded to the audit table."""
-    warehouse.table(REJECTED_RESPONSES).append(find_bad_responses(screened, feed), load_id)
+def screen_rates(
+    warehouse: Warehouse, responses: DataFrame, kind: str, load_id: str | None = None
+) -> DataFrame:
+    """Parse the responses of one kind once, and add the unusable ones to the audit table."""
+    screened = materialize(rates.screen_rate_responses(responses, kind))
+    warehouse.table(REJECTED_RESPONSES).append(find_bad_responses(screened, "rates"), load_id)
+    return screened
+
 
+def screen_batches(
+    warehouse: Warehouse, lines: DataFrame, load_id: str | None = None
+) -> ScreenedBatches:
+    """Parse the lines once, and add the verdict on each batch to the audit table.
 
-def report_batch_verdicts(
-    warehouse: Warehouse, verdicts: DataFrame, load_id: str | None = None
-) -> DataFrame:
-    """Add the verdict on each batch to the audit table, and return the verdicts as stored."""
-    return warehouse.table(BATCH_VERDICTS).append(verdicts, load_id)
+    A batch is judged by an aggregate and rejected by a join, so its lines never have to meet in
+    one task, however many they are.
+    """
+    records = materialize(transfers.parse_lines(lines).drop("violations"))
+    verdicts = warehouse.table(BATCH_VERDICTS).append(transfers.batch_verdicts(records), load_id)
+    return ScreenedBatches(transfers.accepted_rows(records, verdicts), verdicts)
 
 
+@temporary_results()
 def append_daily_rates(
     warehouse: Warehouse, responses: DataFrame, load_id: str | None = None
 ) -> LoadAudit:
     """Append the quotes of the 'latest' responses, with the fixed parity, to the raw rates."""
-    with cached(rates.screen_rate_responses(responses, rates.LATEST)) as screened:
-        report_rejected_responses(warehouse, screened, "rates", load_id)
-        return append_batch(rates.loadable_rates(screened), warehouse.table(RAW_RATES), load_id)
+    screened = screen_rates(warehouse, responses, rates.LATEST, load_id)
+    return append_batch(rates.loadable_rates(screened), warehouse.table(RAW_RATES), load_id)
 
 
+@temporary_results()
 def backfill_rates(warehouse: Warehouse, responses: DataFrame, start: date, end: date) -> LoadAudit:
     """Replace the raw rates with what the 'range' responses quote between two dates.
 
     All earlier history goes, even outside the range, so a short range moves the index's base.
     """
-    with cached(rates.screen_rate_responses(responses, rates.RANGE)) as screened:
-        history = rates.loadable_rates(screened, start, end)
-        report_rejected_responses(warehouse, screened, "rates")
-        return replace_table(history, warehouse.table(RAW_RATES))
+    screened = screen_rates(warehouse, responses, rates.RANGE)
+    return replace_table(rates.loadable_rates(screened, start, end), warehouse.table(RAW_RATES))
 
 
+@temporary_results()
 def append_transfer_batches(
     warehouse: Warehouse, lines: DataFrame, load_id: str | None = None
 ) -> DataFrame:
     """Append the sound batches to the raw transfers, and return a report on every batch."""
-    with screened_batches(lines) as batches:
-        loaded = warehouse.table(RAW_TRANSFERS).append(batches.rows, load_id)
-        return batch_report(report_batch_verdicts(warehouse, batches.verdicts, load_id), loaded)
+    batches = screen_batches(warehouse, lines, load_id)
+    loaded = warehouse.table(RAW_TRANSFERS).append(batches.rows, load_id)
+    return transfers.batch_report(batches.verdicts, loaded)
 
 
+@temporary_results()
 def replace_transfers(warehouse: Warehouse, lines: DataFrame) -> LoadAudit:
     """Replace the raw transfers with the sound batches."""
-    with screened_batches(lines) as batches:
-        report_batch_verdicts(warehouse, batches.verdicts)
-        return replace_table(batches.rows, warehouse.table(RAW_TRANSFERS))
+    return replace_table(screen_batches(warehouse, lines).rows, warehouse.table(RAW_TRANSFERS))
 
 
 def replace_raw_layer(
@@ -138,6 +151,7 @@ def replace_raw_layer(
     )
 
 
+@temporary_results()
 def replace_indicators(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -146,8 +160,7 @@ def replace_indicators(
     last_year: int,
 ) -> LoadAudit:
     """Replace the yearly country table. It is never appended to, as past years get revised."""
-    with cached(indicators.screen_indicator_responses(responses)) as screened:
-        report_rejected_responses(warehouse, screened, "indicators")
-        figures = indicators.yearly_figures(screened, countries, first_year, last_year)
-        with cached(figures) as figures:
-            return replace_table(figures, warehouse.table(RAW_INDICATORS))
+    screened = materialize(indicators.screen_indicator_responses(responses))
+    warehouse.table(REJECTED_RESPONSES).append(find_bad_responses(screened, "indicators"))
+    figures = materialize(indicators.yearly_figures(screened, countries, first_year, last_year))
+    return replace_table(figures, warehouse.table(RAW_INDICATORS))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cauris.ingest import loads, rates
-from cauris.ingest.transfers import ORIGIN, screened_batches
+from cauris.ingest.transfers import ORIGIN
 from cauris.operators.latest import keep_latest
 from cauris.plans.staging import QUOTE, clean_rates
 from cauris.schemas import TRANSFER_COLUMNS
 from cauris.settings import PENDING
-from cauris.sources.scratch import cached
 from cauris.sources.tables import grain_for
 from cauris.sources.upserts import merge_newer
 from cauris.sources.warehouse import Warehouse
@@ -32,10 +31,9 @@ def merge_rates(warehouse: Warehouse, raw: DataFrame, responses: DataFrame) -> D
     table = warehouse.table(CURRENT_RATES)
     if not table.exists():
         table.replace(clean_rates(raw), by="date_taux")
-    with cached(rates.screen_rate_responses(responses, rates.LATEST)) as screened:
-        loads.report_rejected_responses(warehouse, screened, "rates")
-        candidates = clean_rates(rates.loadable_rates(screened))
-        return merge_newer(table, candidates, QUOTE, version=["recupere_le", "taux"])
+    screened = loads.screen_rates(warehouse, responses, rates.LATEST)
+    candidates = clean_rates(rates.loadable_rates(screened))
+    return merge_newer(table, candidates, QUOTE, version=["recupere_le", "taux"])
 
 
 def merge_transfer_batches(warehouse: Warehouse, raw: DataFrame, lines: DataFrame) -> DataFrame:
@@ -43,7 +41,6 @@ def merge_transfer_batches(warehouse: Warehouse, raw: DataFrame, lines: DataFram
     table = warehouse.table(CURRENT_TRANSFERS)
     if not table.exists():
         table.replace(current_transfers(raw), by="date_transfert", grain=grain_for(raw))
-    with screened_batches(lines) as batches:
-        loads.report_batch_verdicts(warehouse, batches.verdicts)
-        candidates = keep_latest(batches.rows, _ID, ["charge_le", *ORIGIN]).drop(*ORIGIN)
-        return merge_newer(table, candidates, _ID, version=["charge_le"])
+    landed = loads.screen_batches(warehouse, lines).rows
+    candidates = keep_latest(landed, _ID, ["charge_le", *ORIGIN]).drop(*ORIGIN)
+    return merge_newer(table, candidates, _ID, version=["charge_le"])

@@ -1,9 +1,5 @@
 """From landed lines of JSON to rows of the raw transfer table. One bad line rejects its batch."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +7,13 @@ from cauris.functions.transfers import AMOUNT
 from cauris.operators.joins import lookup
 from cauris.operators.records import enforce_schema
 from cauris.schemas import TRANSFER_COLUMNS, TRANSFER_RECORD
-from cauris.sources.scratch import cached
 
 ORIGIN = ("batch_id", "line_no")
 
 
-class ScreenedBatches(NamedTuple):
-    """The rows of the sound batches, and a verdict on every batch."""
-
-    rows: DataFrame
-    verdicts: DataFrame
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each landed line as a typed record, with `is_valid` and its `violations` of the schema."""
+    return enforce_schema(lines, TRANSFER_RECORD)
 
 
 def batch_verdicts(records: DataFrame) -> DataFrame:
@@ -40,20 +33,6 @@ def accepted_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     return accepted.select(*TRANSFER_COLUMNS, F.col("landed_at").alias("charge_le"), *ORIGIN)
 
 
-@contextmanager
-def screened_batches(lines: DataFrame) -> Iterator[ScreenedBatches]:
-    """Parse the lines once, and keep the outcome at hand for one block of code.
-
-    A batch is judged by an aggregate and rejected by a join, so its lines never have to meet in
-    one task, however many they are.
-    """
-    with (
-        cached(enforce_schema(lines, TRANSFER_RECORD).drop("violations")) as records,
-        cached(batch_verdicts(records), eager=True) as verdicts,
-    ):
-        yield ScreenedBatches(accepted_rows(records, verdicts), verdicts)
-
-
 def batch_report(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
     """The verdicts, with the rows and the volume that each batch put in the table."""
     totals = loaded.groupBy("batch_id").agg(
@@ -64,7 +43,7 @@ def batch_report(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def schema_violations(lines: DataFrame) -> DataFrame:
     """How many lines and batches break the schema, for each column and kind of problem."""
-    invalid = enforce_schema(lines, TRANSFER_RECORD).where(~F.col("is_valid"))
+    invalid = parse_lines(lines).where(~F.col("is_valid"))
     return (
         invalid.select("batch_id", F.inline_outer("violations"))
         .groupBy("column_name", "problem")

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -30,7 +31,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in in_session]
         return [action.result() for action in running]
 
 

@@ -4,9 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cauris.sources.folders import Folder
+
+_made_in_block: ContextVar[list["_Stage"] | None] = ContextVar("made_in_block", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,31 +30,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/cauris-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Stage(Folder):
+    """A folder that this run names and fills itself: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "stage"))
+
+    def remove(self) -> None:
+        self._files.delete(self._at(), True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
     Parquet is preferred to `checkpoint()`: later readers prune its columns, and Spark plans with
     its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = _Stage(rows.sparkSession)
+    if (made := _made_in_block.get()) is not None:
+        made.append(stage)
+    rows.write.parquet(stage.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage.path)
 
 
 @contextmanager
-def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for one block of code. Lost partitions are recomputed.
+def temporary_results() -> Iterator[None]:
+    """On leaving the block or decorated function, remove what `materialize` wrote inside it.
 
-    With `eager` they are computed at once, so that what follows is planned with their true size.
+    No DataFrame that depends on those results may be used afterwards.
     """
-    rows = rows.persist()
+    made: list[_Stage] = []
+    outer = _made_in_block.set(made)
     try:
-        if eager:
-            rows.count()
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _made_in_block.reset(outer)
+        for stage in made:
+            stage.remove()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

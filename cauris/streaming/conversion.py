@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cauris.functions.transfers import net_amount, received
 from cauris.operators.joins import lookup
 from cauris.plans import staging
-from cauris.sources.scratch import cached
+from cauris.sources.scratch import materialize
 from cauris.sources.warehouse import Warehouse
 from cauris.streaming.runner import start_stream
 
@@ -45,15 +45,12 @@ def start_conversion(
 
     def apply(increment: DataFrame, label: str) -> None:
         is_fetch = F.col("transfert_id").isNull()
-        with (
-            cached(increment) as arrivals,
-            cached(_merged_rates(known.read(), arrivals.where(is_fetch)), eager=True) as rates,
-        ):
-            stale = set(converted.periods_of(rates.where("changed"))) & set(converted.periods())
-            converted.replace_periods(_convert(converted.read(stale), rates), stale, f"{label}.old")
-            converted.append(_convert(arrivals.where(~is_fetch), rates), f"{label}.new")
-            # The rates go last, so that a replay still finds out which of them changed.
-            known.replace(rates.select(*_FETCH), label)
+        rates = materialize(_merged_rates(known.read(), increment.where(is_fetch)))
+        stale = set(converted.periods_of(rates.where("changed"))) & set(converted.periods())
+        converted.replace_periods(_convert(converted.read(stale), rates), stale, f"{label}.old")
+        converted.append(_convert(increment.where(~is_fetch), rates), f"{label}.new")
+        # The rates go last, so that a replay still finds out which of them changed.
+        known.replace(rates.select(*_FETCH), label)
 
     return start_stream(both, warehouse, CONVERTED_TRANSFERS, apply, every)
 

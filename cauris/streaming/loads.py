@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cauris.ingest import loads, rates, transfers
+from cauris.ingest import loads, rates
 from cauris.plans.staging import clean_transfers
 from cauris.schemas import LOADED_TRANSFER, RATE_RECORD
-from cauris.sources.scratch import cached
 from cauris.sources.warehouse import Warehouse
 from cauris.streaming.runner import start_stream
 
@@ -22,12 +21,10 @@ def start_rate_ingest(
     table.create(RATE_RECORD)
 
     def load(increment: DataFrame, label: str) -> None:
-        with cached(increment) as screened:
-            loads.report_rejected_responses(warehouse, screened, "rates", label)
-            table.append(rates.loadable_rates(screened), label)
+        screened = loads.screen_rates(warehouse, increment, rates.LATEST, label)
+        table.append(rates.loadable_rates(screened), label)
 
-    screened = rates.screen_rate_responses(responses, rates.LATEST)
-    return start_stream(screened, warehouse, loads.RAW_RATES, load, every)
+    return start_stream(responses, warehouse, loads.RAW_RATES, load, every)
 
 
 def start_transfer_ingest(
@@ -38,9 +35,7 @@ def start_transfer_ingest(
     table.create(LOADED_TRANSFER)
 
     def load(increment: DataFrame, label: str) -> None:
-        with transfers.screened_batches(increment) as batches:
-            loads.report_batch_verdicts(warehouse, batches.verdicts, label)
-            table.append(batches.rows, label)
+        table.append(loads.screen_batches(warehouse, increment, label).rows, label)
 
     return start_stream(lines, warehouse, loads.RAW_TRANSFERS, load, every)
 

@@ -12,8 +12,9 @@ from cauris.functions.transfers import CORRIDOR, activity_totals, failed, sent_s
 from cauris.plans.staging import QUOTE, clean_transfers, rate_fetches, settled_transfers
 from cauris.quality.freshness import severity
 from cauris.settings import FRESHNESS_ERROR, FRESHNESS_WARN
+from cauris.sources.scratch import materialize
 from cauris.sources.warehouse import Warehouse
-from cauris.streaming.runner import computed_once, start_stream, start_upserts
+from cauris.streaming.runner import start_stream, start_upserts
 
 LIVE_RATES = "current.live_rates"
 CORRIDOR_DAILY = "current.corridor_daily"
@@ -103,9 +104,7 @@ def start_feed_silences(
         )
 
     def publish(spans: DataFrame, label: str) -> None:
-        table.replace(silences(spans), label)
+        table.replace(silences(materialize(spans)), label)
 
     table.create(silences(spans).schema)
-    return start_stream(
-        spans, warehouse, FEED_SILENCES, computed_once(publish), every, output_mode="complete"
-    )
+    return start_stream(spans, warehouse, FEED_SILENCES, publish, every, output_mode="complete")

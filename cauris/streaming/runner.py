@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cauris.sources.scratch import cached
+from cauris.sources.scratch import materialize, temporary_results
 from cauris.sources.upserts import overwrite_rows
 from cauris.sources.warehouse import Warehouse
 
@@ -51,6 +51,7 @@ def start_stream(
     through what has landed and ends; the next start goes on from there.
     """
 
+    @temporary_results()
     def on_increment(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{stream_id}-{number}")
@@ -67,16 +68,6 @@ def start_stream(
         return writer.start()
 
 
-def computed_once(handle: Handler) -> Handler:
-    """A handler for a stream with state, whose increments must be computed whole and only once."""
-
-    def with_cached_rows(rows: DataFrame, label: str) -> None:
-        with cached(rows, eager=True) as computed:
-            handle(computed, label)
-
-    return with_cached_rows
-
-
 def start_upserts(
     totals: DataFrame,
     warehouse: Warehouse,
@@ -90,6 +81,6 @@ def start_upserts(
     table.create(totals.schema, by)
 
     def upsert(changed: DataFrame, label: str) -> None:
-        overwrite_rows(table, changed, keys, label)
+        overwrite_rows(table, materialize(changed), keys, label)
 
-    return start_stream(totals, warehouse, table_name, computed_once(upsert), every)
+    return start_stream(totals, warehouse, table_name, upsert, every)

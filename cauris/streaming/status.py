@@ -8,7 +8,7 @@ from cauris.functions import money
 from cauris.functions.transfers import AMOUNT
 from cauris.plans.staging import identified_transfers
 from cauris.settings import PENDING
-from cauris.sources.scratch import cached
+from cauris.sources.scratch import materialize
 from cauris.sources.warehouse import Warehouse
 from cauris.streaming.runner import start_stream
 
@@ -35,16 +35,15 @@ def start_status_tracking(
     totals.create(_movements(log.read()).schema)
 
     def track(increment: DataFrame, label: str) -> None:
-        newest = increment.groupBy("transfert_id").agg(F.max("record").alias("record"))
-        with cached(newest, eager=True) as arrivals:
-            changes = log.append(_changes(arrivals, log.read()), label)
+        arrivals = materialize(current_records(increment))
+        changes = log.append(_changes(arrivals, log.read()), label)
         totals.replace(_summed(totals.read().unionByName(_movements(changes))), label)
 
     return start_stream(records, warehouse, STATUS_TOTALS, track, every)
 
 
 def current_records(log: DataFrame) -> DataFrame:
-    """Each transfer's current record, from the log of changes."""
+    """Each transfer's current record among those given, such as the log of changes."""
     return log.groupBy("transfert_id").agg(F.max("record").alias("record"))
 
 
