@@ -2,7 +2,8 @@
 
 `from_json` stops after the first value and ignores whatever follows. So the text is parsed as
 the first element of an array whose second element is a seal, the text's own hash. The seal is
-found in second place only if the text held one complete value and nothing else.
+found in second place only if the text held one complete value and nothing else. The parser also
+skips over some errors inside a value, which only its corrupt-record column gives away.
 
 Fields whose JSON type matters are declared as variants. Declared as strings, numbers would pass
 through a double and lose digits; declared as decimals, "87,5" would be read as 875.
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 from cauris.functions.columns import ColumnLike, as_column
 from cauris.schemas import MONEY
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 _NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?\z"
 
 
@@ -22,17 +27,19 @@ def _sealed(text: ColumnLike, element_type: str, seal_layout: str, *seal_path: s
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     before, after = seal_layout.split("#")
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+    wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(f",{before}"), seal, F.lit(after + "]}"))
 
-    def unwrap(pair: Column) -> Column:
+    def unwrap(parsed: Column) -> Column:
+        pair = parsed["_pair"]
         found = F.get(pair, 1)
         for step in seal_path:
             found = F.get(found, step) if isinstance(step, int) else found[step]
-        return F.when((F.size(pair) == 2) & (found.cast("string") == seal), F.get(pair, 0))
+        is_sealed = (F.size(pair) == 2) & (found.cast("string") == seal)
+        return F.when(parsed["_corrupt"].isNull() & is_sealed, F.get(pair, 0))
 
-    # Passing the pair through a lambda parses the text once, however often the pair is used.
-    parsed = F.from_json(wrapped, f"array<{element_type}>", _STRICT)
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    # Passing the outcome through a lambda parses the text once, however often it is used.
+    outcome = F.from_json(wrapped, f"_pair array<{element_type}>, _corrupt string", _STRICT)
+    return F.get(F.transform(F.array(outcome), unwrap), 0)
 
 
 def parse_object(text: ColumnLike, fields: str) -> Column:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cauris import settings
-from cauris.operators.skew import hot_keys
+from cauris.operators.skew import row_scatter, salt_counts
 from cauris.sources.scratch import estimated_bytes, materialize
 
-_SALT = "_salt"
 _BYTES_PER_FIELD = 16
-_ASSUMED_COMPRESSION = 8
+_SALT = "_salt"
 
 
 def lookup(
@@ -25,18 +24,20 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to a `table` that has few rows for each value of the shared `keys`.
 
-    The table is broadcast if it fits `spark.cauris.broadcastBytes`, and the rows are then not
-    shuffled at all. Unless the files behind it are plainly small, it is computed and measured to
-    find out. A larger table goes through `shuffle_lookup`.
+    A table under Spark's own broadcast threshold is left to Spark. Any other is computed and
+    measured, since an aggregate of huge files is often tiny, and is broadcast if it fits
+    `spark.cauris.broadcastBytes`. Either way the rows are not shuffled. A table that really is
+    large goes through `shuffle_lookup`.
 
     `how` is "left", "inner", "left_semi" or "left_anti"; `where` is a further join condition.
     """
-    limit = settings.broadcast_bytes(rows.sparkSession)
-    if estimated_bytes(table) * _ASSUMED_COMPRESSION > limit:
+    spark = rows.sparkSession
+    if estimated_bytes(table) > settings.auto_broadcast_bytes(spark):
         table = materialize(table)
-        if _measured_bytes(table) > limit:
+        if _measured_bytes(table) > settings.broadcast_bytes(spark):
             return shuffle_lookup(rows, table, keys, how, where, match_nulls)
-    return _join(rows, F.broadcast(table), keys, how, where, match_nulls)
+        table = F.broadcast(table)
+    return _join(rows, table, keys, how, where, match_nulls)
 
 
 def shuffle_lookup(
@@ -47,20 +48,14 @@ def shuffle_lookup(
     where: Column | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """`lookup` for a table that grows with the data: a shuffle join with hot keys salted.
-
-    A hot row's salt is the partition that it comes from. That spreads exact copies too, and a
-    retried task salts its rows as before, whatever order it reads them in.
-    """
-    hot = hot_keys(rows, keys)
-    if hot is None:
+    """`lookup` for a table that grows with the data: a shuffle join with hot keys salted."""
+    salts = salt_counts(rows, keys)
+    if salts is None:
         return _join(rows, table, keys, how, where, match_nulls)
-    salts = settings.shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn(_SALT, F.pmod(row_scatter(rows), salts).cast("int"))
     # A key is recognised as hot by its hash, which depends on its type.
     alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    replicated = alike.withColumn(_SALT, F.explode(every_salt))
+    replicated = alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, replicated, [*keys, _SALT], how, where, match_nulls).drop(_SALT)
 
 

@@ -1,5 +1,7 @@
-"""Finding the keys that would overload a single task."""
+"""Finding the keys that would overload a single task, and how widely to spread them."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +11,15 @@ from cauris import settings
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Salts land in partitions at random, so it takes many small ones to fill partitions evenly.
+_SALTS_PER_PARTITION = 16
+
+_ROW_BY_ROW = {"Project", "Filter", "Generate"}
+_ORDERED_SOURCES = {"LogicalRelation", "LocalRelation", "Range"}
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the rows whose key outweighs a whole shuffle partition, or None.
+
+def _hot_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each key that outweighs a shuffle partition, and how many it would fill.
 
     No more keys than there are partitions can do so, which bounds what is collected. Keys are
     counted on a sample; that only decides where rows are processed, never which ones are.
@@ -20,9 +28,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     partitions = settings.shuffle_partitions(spark)
     least_rows = settings.hot_key_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    key = F.xxhash64(*keys)
     heaviest = (
-        rows.select(key.alias("key"))
+        rows.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction=fraction, seed=settings.SEED)
         .rollup("key")
         .count()
@@ -32,5 +39,35 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     sampled = dict(heaviest)
     fair_share = sampled.pop(None, 0) / partitions
-    hot = [value for value, count in sampled.items() if count > fair_share]
-    return key.isin(hot) if hot else None
+    return {key: count / fair_share for key, count in sampled.items() if count > fair_share}
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A predicate for the rows that have a hot key, or None if no key is hot."""
+    loads = _hot_loads(rows, keys)
+    return F.xxhash64(*keys).isin(*loads) if loads else None
+
+
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts each key needs, 1 unless it is hot; or None if no key is hot.
+
+    The counts follow the keys' weights, so together they are a small multiple of the partitions.
+    """
+    keys_by_count = defaultdict(list)
+    for key, load in _hot_loads(rows, keys).items():
+        keys_by_count[_SALTS_PER_PARTITION * 2 ** math.ceil(math.log2(load))].append(key)
+    tiers = [F.when(F.xxhash64(*keys).isin(hot), count) for count, hot in keys_by_count.items()]
+    return F.coalesce(*tiers, F.lit(1)) if tiers else None
+
+
+def row_scatter(rows: DataFrame) -> Column:
+    """A number that varies even among exact copies, and that a retried task gives them again.
+
+    Rows straight from files are always read in the same order, so their position will do. Rows
+    that have been shuffled may come back in another order, and only their partition is certain.
+    """
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in _ROW_BY_ROW:
+        step = step.child()
+    in_fixed_order = step.nodeName() in _ORDERED_SOURCES
+    return F.xxhash64(F.monotonically_increasing_id() if in_fixed_order else F.spark_partition_id())

@@ -47,6 +47,11 @@ BROADCAST_BYTES = "spark.cauris.broadcastBytes"
 HOT_KEY_ROWS = "spark.cauris.hotKeyRows"
 
 
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """The estimated size up to which Spark broadcasts a table unasked; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that may be broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

@@ -1,12 +1,15 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from cauris import settings
 from cauris.session import build_session
+from cauris.sources.tables import StoredTable
 from tests.helpers import session_settings
 from tests.rows import write_tables
 
@@ -55,3 +58,25 @@ def as_if_large(spark):
     }
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """A block in which the nth table write stops the job, just before or after it takes effect."""
+
+    @contextmanager
+    def stopping(nth: int, after: bool = False):
+        publish, writes = StoredTable._publish, count(1)
+
+        def unreliable(table, *details):
+            is_last = next(writes) == nth
+            if after or not is_last:
+                publish(table, *details)
+            if is_last:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(StoredTable, "_publish", unreliable)
+            yield
+
+    return stopping
