@@ -51,13 +51,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         # Switches start off, so a scheduled run fails on bad data unless told to --report-only.
         command.add_argument(flag, action="store_true")
         return
-    parse, placeholder = _OPTION_TYPES.get(kind, (kind, None))
+    parse, shown = _OPTION_TYPES.get(kind, (kind, None))
     hint = None if parameter.default is None else f"default: {parameter.default}"
-    command.add_argument(flag, type=parse, default=parameter.default, metavar=placeholder, help=hint)
+    command.add_argument(flag, type=parse, default=parameter.default, metavar=shown, help=hint)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cauris", description="Money transfer analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="cauris", description="Money transfer analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)

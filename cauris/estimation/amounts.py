@@ -13,7 +13,7 @@ _CHANNEL = ["canal"]
 
 
 def fit_amount_distribution(transfers: DataFrame) -> DataFrame:
-    """Each channel's log-normal parameters, and its exact Kolmogorov-Smirnov distance from that law.
+    """Each channel's log-normal law, and its exact Kolmogorov-Smirnov distance from it.
 
     The transfers are read once, into a count for each distinct amount; all else follows from it.
     """

@@ -61,7 +61,7 @@ def forecast_destination_demand(
 
 
 def _usable_history(counts: DataFrame) -> tuple[date | None, list[date]]:
-    """When business really began, past any misdated rows, and its one-off days such as promotions."""
+    """When business really began, past any misdated rows, and one-off days like promotions."""
     by_day = Window.orderBy(_DAY)
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     busy_day = F.percentile("total", 0.9).over(all_days)
@@ -83,13 +83,14 @@ def _calendar_features(origin: date) -> Column:
 
 
 def _model() -> Pipeline:
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="actual", predictionCol="forecast", regParam=1e-3, tol=1e-3
+    )
     return Pipeline(
         stages=[
             StringIndexer(inputCol="pays_cible", outputCol="country_no"),
             OneHotEncoder(inputCol="country_no", outputCol="country", dropLast=False),
             VectorAssembler(inputCols=["country", "calendar"], outputCol="features"),
-            GeneralizedLinearRegression(
-                family="poisson", labelCol="actual", predictionCol="forecast", regParam=1e-3, tol=1e-3
-            ),
+            regression,
         ]
     )

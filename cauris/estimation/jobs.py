@@ -4,8 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cauris.estimation import amounts, demand, failures, fees, raking, sampling
-from cauris.estimation import segments, sketches, unusual
+from cauris.estimation import (
+    amounts,
+    demand,
+    failures,
+    fees,
+    raking,
+    sampling,
+    segments,
+    sketches,
+    unusual,
+)
 from cauris.ingest.indicators import latest_volumes
 from cauris.operators.reports import report_columns
 from cauris.plans.staging import read_transfers

@@ -17,7 +17,7 @@ def rake_corridor_volumes(
     tolerance: float = 1e-10,
     max_sweeps: int = 1_000,
 ) -> DataFrame:
-    """Rescale corridors so that destinations get their published shares and sources keep their totals.
+    """Rescale corridors to the destinations' published shares, keeping each source's total.
 
     Spark reduces the transfers to one cell per pair of listed countries. That matrix does not
     grow with the data, so one task sweeps it.

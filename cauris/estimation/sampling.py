@@ -14,9 +14,7 @@ def _draw(seed: int, *keys: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - _DRAW_BITS)
 
 
-def assign_by_weight(
-    rows: DataFrame, key: str, weights: DataFrame, seed: int = SEED
-) -> DataFrame:
+def assign_by_weight(rows: DataFrame, key: str, weights: DataFrame, seed: int = SEED) -> DataFrame:
     """Give each row a category, with chances in proportion to the categories' weights.
 
     `weights` is a short table of two columns, the category and its weight. Each category with a

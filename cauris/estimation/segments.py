@@ -43,7 +43,8 @@ def segment_transfers(
             break
         centres, means = means, next_means
     numbers = np.argsort(np.argsort([x for x, _ in means[: len(centres)]], kind="stable")) + 1
-    return points.select(*priced.columns, F.lit(numbers.tolist())[_nearest(centres)].alias("segment"))
+    segment = F.lit(numbers.tolist())[_nearest(centres)]
+    return points.select(*priced.columns, segment.alias("segment"))
 
 
 def _standardised(rows: DataFrame, **coordinates: Column) -> DataFrame:

@@ -62,20 +62,16 @@ def distinct_ids_by_period(sketches: DataFrame) -> DataFrame:
     month = F.col("month_start")
     year = F.format_string("%04d", F.year(month))
     periods = F.array(F.format_string("%s-%02d", year, F.month(month)), year, F.lit("all"))
+    rows, estimate = F.sum("rows_loaded"), F.hll_sketch_estimate(F.hll_union_agg("id_sketch"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(
-            F.sum("rows_loaded").alias("rows_loaded"),
-            F.least(F.hll_sketch_estimate(F.hll_union_agg("id_sketch")), F.sum("rows_loaded")).alias(
-                "distinct_ids"
-            ),
-        )
+        .agg(rows.alias("rows_loaded"), F.least(estimate, rows).alias("distinct_ids"))
     )
 
 
 def frequent_amounts(transfers: DataFrame, share: float = 0.01) -> DataFrame:
-    """On each channel, every amount chosen by more than `share` of senders, and none under half that.
+    """Every amount that makes up over `share` of a channel's rows, and none under half that.
 
     A frequent-items sketch that tracks m items miscounts by at most 3.5 / m of the rows. It is
     sized for a tenth of `share`, and the cut is made midway between the two limits.
@@ -86,8 +82,8 @@ def frequent_amounts(transfers: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("canal")
         .agg(
             F.count("*").alias("channel_transferts"),
-            F.expr(f"approx_top_k({AMOUNT}, {listed}, {tracked})").alias("commonest"),
+            F.expr(f"approx_top_k({AMOUNT}, {listed}, {tracked})").alias("top"),
         )
-        .select("canal", F.inline("commonest").alias(AMOUNT, "estimated_count"), "channel_transferts")
+        .select("canal", F.inline("top").alias(AMOUNT, "estimated_count"), "channel_transferts")
         .where(F.col("estimated_count") >= F.col("channel_transferts") * share * 0.75)
     )

@@ -17,9 +17,9 @@ _GAPS_PER_SLOT = 30
 
 
 def fee_outliers(transfers: DataFrame, spreads: int = 3) -> DataFrame:
-    """The successes whose fee percentage lies beyond Tukey's fence for their channel and destination.
+    """The successes whose fee percentage is beyond the fence of their channel and destination.
 
-    The fence stands `spreads` interquartile ranges above the upper quartile, both exact.
+    Tukey's fence stands `spreads` interquartile ranges above the upper quartile, both exact.
     """
     group = ["canal", "pays_cible"]
     fees = paid_transfers(transfers).select(

@@ -43,7 +43,9 @@ def fees_vs_published_cost(transfers: DataFrame, figures: DataFrame) -> DataFram
     return compared.withColumn("gap_points", F.col("mean_fee_pct") - F.col("published_pct"))
 
 
-def remittance_market_share(transfers: DataFrame, rates: DataFrame, figures: DataFrame) -> DataFrame:
+def remittance_market_share(
+    transfers: DataFrame, rates: DataFrame, figures: DataFrame
+) -> DataFrame:
     """Cross-border volume in dollars, as a share of each destination's recorded remittances."""
     daily = (
         successful_transfers(transfers)

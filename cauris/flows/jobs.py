@@ -8,7 +8,9 @@ from cauris.sources.inputs import scan_table
 from cauris.sources.warehouse import Warehouse
 
 
-def transfer_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def transfer_cube(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish transfer_cube: totals for each drill-down by year, countries and channel."""
     cube = corridors.transfer_cube(read_transfers(spark, data_dir))
     return Warehouse(spark, warehouse_dir).publish_model(cube, "transfer_cube")

@@ -31,7 +31,8 @@ def running_destination_payout(transfers: DataFrame, recent_hours: int = 24) ->
     payouts = successful_transfers(transfers).select(
         "transfert_id", "pays_cible", sent_second().alias("second"), net_amount().alias("net_xof")
     )
-    seconds = materialize(payouts.groupBy("pays_cible", "second").agg(F.sum("net_xof").alias("net")))
+    moment = ["pays_cible", "second"]
+    seconds = materialize(payouts.groupBy(*moment).agg(F.sum("net_xof").alias("net")))
 
     def entry(delay: timedelta) -> Column:
         second = F.col("second") + int(delay.total_seconds())
@@ -49,8 +50,8 @@ def running_destination_payout(transfers: DataFrame, recent_hours: int = 24) ->
         paid=F.when(F.col("is_payment"), F.col("net")),
         aged=F.when(~F.col("is_payment"), F.col("net")),
     )
-    totals = balances.where("is_payment").select("pays_cible", "second", "paid", "aged")
-    return shuffle_lookup(payouts, totals, ["pays_cible", "second"]).select(
+    totals = balances.where("is_payment").select(*moment, "paid", "aged")
+    return shuffle_lookup(payouts, totals, moment).select(
         "transfert_id",
         "pays_cible",
         F.timestamp_seconds("second").alias("sent_at"),
@@ -61,7 +62,7 @@ def running_destination_payout(transfers: DataFrame, recent_hours: int = 24) ->
 
 
 def pending_resolution(raw: DataFrame) -> DataFrame:
-    """Each transfer that was ever pending, with the first outcome loaded since and the wait for it."""
+    """Each transfer that was ever pending, with its first outcome since and the wait for it."""
     loaded = identified_transfers(raw).select("transfert_id", "statut", "charge_le")
     pending = materialize(
         loaded.where(F.col("statut") == PENDING)

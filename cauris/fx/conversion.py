@@ -11,6 +11,7 @@ from cauris.functions.transfers import AMOUNT, FEE, net_amount, received, sent_s
 from cauris.fx.history import best_known_quotes, corrected_quotes
 from cauris.operators.asof import asof_lookup
 from cauris.operators.joins import lookup
+from cauris.plans.marts import attach_baseline
 from cauris.plans.staging import successful_transfers
 from cauris.settings import FLOATING_PAYOUT_CURRENCIES
 from cauris.sources.scratch import materialize
@@ -79,10 +80,9 @@ def restate_received_amounts(transfers: DataFrame, fetches: DataFrame) -> DataFr
 
 def constant_currency_effect(transfers: DataFrame, rates: DataFrame) -> DataFrame:
     """Each month's amounts received, against the same transfers at the currency's first quote."""
-    series = Window.partitionBy("devise_cible").orderBy("date_taux")
     months = _monthly(
         transfers,
-        rates.withColumn("base_rate", F.first("taux").over(series)),
+        attach_baseline(rates),
         F.sum("net").alias("net_xof"),
         F.sum(received("net", "taux")).alias("received"),
         F.sum(received("net", "base_rate")).alias("received_at_base"),

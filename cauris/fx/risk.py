@@ -10,7 +10,7 @@ from cauris.functions import money
 from cauris.functions.columns import ceil_div
 from cauris.functions.transfers import AMOUNT, FEE, net_amount
 from cauris.fx.series import positive_rates, with_log_return
-from cauris.operators.joins import shuffle_lookup
+from cauris.operators.joins import lookup
 from cauris.operators.reports import literal_table
 from cauris.plans.staging import settled_transfers
 from cauris.settings import (
@@ -20,6 +20,7 @@ from cauris.settings import (
     PENDING,
     XOF_PER_EUR,
 )
+from cauris.sources.scratch import materialize
 
 _CASE = ["devise_cible", "horizon_days"]
 _LEAST_SCENARIOS = 100
@@ -43,13 +44,15 @@ def past_moves(rates: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 def pending_exposure(transfers: DataFrame, currencies: Sequence[str]) -> DataFrame:
     """The net amount, in each currency, of the pending transfers that never got an outcome."""
-    pending = (
+    by_id = ["transfert_id"]
+    pending = materialize(
         transfers.where((F.col("statut") == PENDING) & F.col("devise_cible").isin(*currencies))
         .select("transfert_id", "devise_cible", AMOUNT, FEE)
         .distinct()
     )
-    settled = settled_transfers(transfers).select("transfert_id").distinct()
-    still_open = shuffle_lookup(pending, settled, ["transfert_id"], "left_anti")
+    outcomes = settled_transfers(transfers).select(*by_id)
+    settled = lookup(outcomes, pending.select(*by_id).distinct(), by_id, "left_semi")
+    still_open = lookup(pending, settled.distinct(), by_id, "left_anti")
     return still_open.groupBy("devise_cible").agg(F.sum(net_amount()).alias("exposure_xof"))
 
 

@@ -121,7 +121,8 @@ RATES_KNOWN_AT_SEND = f"""
 _CONVERTIBLE = f"""
     FROM ({SUCCESSES} AND {NET} > 0)
     NATURAL JOIN (
-        SELECT date_taux AS date_transfert, devise_cible, taux, first(taux) OVER series AS base_rate,
+        SELECT date_taux AS date_transfert, devise_cible, taux,
+               first(taux) OVER series AS base_rate,
                max(taux) OVER (series RANGE BETWEEN CURRENT ROW AND INTERVAL 7 DAY FOLLOWING)
                    AS best_rate
         FROM ({CLEAN_RATES}) WINDOW series AS (PARTITION BY devise_cible ORDER BY date_taux))

@@ -8,8 +8,8 @@ from cauris.ingest import indicators, loads, merges, rates, responses, transfers
 from cauris.schemas import TRANSFER_COLUMNS, TRANSFER_RECORD
 from cauris.settings import FIRST_INDICATOR_YEAR, HISTORY_END, HISTORY_START
 from cauris.sources import files
-from cauris.sources.inputs import scan_table, scan_tables
-from cauris.sources.scratch import new_folder
+from cauris.sources.inputs import has_input, scan_table, scan_tables
+from cauris.sources.scratch import materialize, new_folder
 from cauris.sources.warehouse import Warehouse
 
 
@@ -118,6 +118,13 @@ def decode_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.decode_rate_payloads(_screened_rates(spark, data_dir))
 
 
+def select_quotes(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Preview a load: the euro quotes of all responses between two dates, with the XOF parity."""
+    return rates.loadable_rates(materialize(_screened_rates(spark, data_dir)), start, end)
+
+
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent quote of every currency pair in the provider's responses."""
     return rates.latest_quotes(decode_rate_payloads(spark, data_dir))
@@ -158,6 +165,6 @@ def _with_raw_rates(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """The warehouse, whose raw rates start as a copy of the data folder's if it has none yet."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(loads.RAW_RATES)
-    if not table.exists():
+    if not table.exists() and has_input(spark, data_dir, "taux_change"):
         table.replace(scan_table(spark, data_dir, "taux_change"))
     return warehouse

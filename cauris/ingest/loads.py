@@ -28,13 +28,6 @@ REJECTED_RESPONSES = "audit.rejected_responses"
 BATCH_VERDICTS = "audit.batch_verdicts"
 
 
-class ScreenedBatches(NamedTuple):
-    """The rows of the sound batches, and a verdict on every batch."""
-
-    rows: DataFrame
-    verdicts: DataFrame
-
-
 class LoadAudit(NamedTuple):
     """How many rows a load wrote, and how many its table held afterwards."""
 
@@ -61,9 +54,10 @@ def require_rows(rows: DataFrame, target: str) -> DataFrame:
     return rows
 
 
-def load_audit(table: StoredTable, written: DataFrame) -> LoadAudit:
-    """Count, from the files' own metadata, what was written and what the table now holds."""
-    audit = LoadAudit(table, *run_together(table.spark, [written.count, table.read().count]))
+def load_audit(table: StoredTable, label: str) -> LoadAudit:
+    """Count, from the files' own metadata, what one write stored and what the table now holds."""
+    counts = [table.written(label).count, table.read().count]
+    audit = LoadAudit(table, *run_together(table.spark, counts))
     log.info("%s: %d rows loaded, %d held", table.name, audit.rows_loaded, audit.rows_in_table)
     return audit
 
@@ -87,19 +81,6 @@ def screen_rates(
     return screened
 
 
-def screen_batches(
-    warehouse: Warehouse, lines: DataFrame, load_id: str | None = None
-) -> ScreenedBatches:
-    """Parse the lines once, and add the verdict on each batch to the audit table.
-
-    A batch is judged by an aggregate and rejected by a join, so its lines never have to meet in
-    one task, however many they are.
-    """
-    records = materialize(transfers.parse_lines(lines).drop("violations"))
-    verdicts = warehouse.table(BATCH_VERDICTS).append(transfers.batch_verdicts(records), load_id)
-    return ScreenedBatches(transfers.accepted_rows(records, verdicts), verdicts)
-
-
 @temporary_results()
 def append_daily_rates(
     warehouse: Warehouse, responses: DataFrame, load_id: str | None = None
@@ -124,15 +105,19 @@ def append_transfer_batches(
     warehouse: Warehouse, lines: DataFrame, load_id: str | None = None
 ) -> DataFrame:
     """Append the sound batches to the raw transfers, and return a report on every batch."""
-    batches = screen_batches(warehouse, lines, load_id)
-    loaded = warehouse.table(RAW_TRANSFERS).append(batches.rows, load_id)
-    return transfers.batch_report(batches.verdicts, loaded)
+    batches = transfers.screen_batches(lines)
+    table, audit = warehouse.table(RAW_TRANSFERS), warehouse.table(BATCH_VERDICTS)
+    loaded = table.written(table.append(batches.rows, load_id))
+    verdicts = audit.written(audit.append(batches.verdicts, load_id))
+    return transfers.batch_report(verdicts, loaded)
 
 
 @temporary_results()
 def replace_transfers(warehouse: Warehouse, lines: DataFrame) -> LoadAudit:
     """Replace the raw transfers with the sound batches."""
-    return replace_table(screen_batches(warehouse, lines).rows, warehouse.table(RAW_TRANSFERS))
+    batches = transfers.screen_batches(lines)
+    warehouse.table(BATCH_VERDICTS).append(batches.verdicts)
+    return replace_table(batches.rows, warehouse.table(RAW_TRANSFERS))
 
 
 def replace_raw_layer(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cauris.ingest import loads, rates
-from cauris.ingest.transfers import ORIGIN
+from cauris.ingest.transfers import ORIGIN, screen_batches
 from cauris.operators.latest import keep_latest
 from cauris.plans.staging import QUOTE, clean_rates
 from cauris.schemas import TRANSFER_COLUMNS
@@ -41,6 +41,7 @@ def merge_transfer_batches(warehouse: Warehouse, raw: DataFrame, lines: DataFram
     table = warehouse.table(CURRENT_TRANSFERS)
     if not table.exists():
         table.replace(current_transfers(raw), by="date_transfert", grain=grain_for(raw))
-    landed = loads.screen_batches(warehouse, lines).rows
-    candidates = keep_latest(landed, _ID, ["charge_le", *ORIGIN]).drop(*ORIGIN)
+    batches = screen_batches(lines)
+    warehouse.table(loads.BATCH_VERDICTS).append(batches.verdicts)
+    candidates = keep_latest(batches.rows, _ID, ["charge_le", *ORIGIN]).drop(*ORIGIN)
     return merge_newer(table, candidates, _ID, version=["charge_le"])

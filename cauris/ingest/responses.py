@@ -32,5 +32,5 @@ def usable_responses(screened: DataFrame) -> DataFrame:
 
 def find_bad_responses(screened: DataFrame, feed: str) -> DataFrame:
     """The screened responses that cannot be loaded, each with its reason."""
-    rejected = screened.where(F.col("reason").isNotNull())
-    return rejected.select(F.lit(feed).alias("feed"), "response_id", "status", "fetched_at", "reason")
+    rejected = screened.where(F.col("reason").isNotNull()).withColumn("feed", F.lit(feed))
+    return rejected.select("feed", "response_id", "status", "fetched_at", "reason")

@@ -60,13 +60,14 @@ _LOADABLE_RATES = f"""
     GROUP BY response_id, kind, date_taux, recupere_le
 """
 
-DAILY_RATE_LOAD = f"SELECT * EXCLUDE (kind) FROM ({_LOADABLE_RATES}) WHERE kind = 'latest'"
+SELECTED_QUOTES = f"SELECT * EXCLUDE (kind) FROM ({_LOADABLE_RATES})"
+
+DAILY_RATE_LOAD = f"{SELECTED_QUOTES} WHERE kind = 'latest'"
 
 RATES_AFTER_DAILY_LOAD = f"SELECT * FROM taux_change UNION ALL {DAILY_RATE_LOAD}"
 
 BACKFILLED_RATES = f"""
-    SELECT * EXCLUDE (kind) FROM ({_LOADABLE_RATES})
-    WHERE kind = 'range' AND date_taux BETWEEN '2024-01-01' AND '2026-12-31'
+    {SELECTED_QUOTES} WHERE kind = 'range' AND date_taux BETWEEN '2024-01-01' AND '2026-12-31'
 """
 
 MERGED_RATES = f"""

@@ -1,5 +1,7 @@
 """From landed lines of JSON to rows of the raw transfer table. One bad line rejects its batch."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,18 @@ from cauris.functions.transfers import AMOUNT
 from cauris.operators.joins import lookup
 from cauris.operators.records import enforce_schema
 from cauris.schemas import TRANSFER_COLUMNS, TRANSFER_RECORD
+from cauris.sources.scratch import materialize
 
 ORIGIN = ("batch_id", "line_no")
 
 
+class ScreenedBatches(NamedTuple):
+    """The rows of the sound batches, and a verdict on every batch."""
+
+    rows: DataFrame
+    verdicts: DataFrame
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each landed line as a typed record, with `is_valid` and its `violations` of the schema."""
     return enforce_schema(lines, TRANSFER_RECORD)
@@ -33,6 +43,17 @@ def accepted_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     return accepted.select(*TRANSFER_COLUMNS, F.col("landed_at").alias("charge_le"), *ORIGIN)
 
 
+def screen_batches(lines: DataFrame) -> ScreenedBatches:
+    """Parse the lines once, and sort the sound batches from the others.
+
+    A batch is judged by an aggregate and rejected by a join, so its lines never have to meet in
+    one task, however many they are.
+    """
+    records = materialize(parse_lines(lines).drop("violations"))
+    verdicts = materialize(batch_verdicts(records))
+    return ScreenedBatches(accepted_rows(records, verdicts), verdicts)
+
+
 def batch_report(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
     """The verdicts, with the rows and the volume that each batch put in the table."""
     totals = loaded.groupBy("batch_id").agg(
@@ -43,9 +64,10 @@ def batch_report(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def schema_violations(lines: DataFrame) -> DataFrame:
     """How many lines and batches break the schema, for each column and kind of problem."""
-    invalid = parse_lines(lines).where(~F.col("is_valid"))
     return (
-        invalid.select("batch_id", F.inline_outer("violations"))
+        parse_lines(lines)
+        .select("batch_id", F.inline_outer("violations"))
+        .where(F.col("problem").isNotNull())
         .groupBy("column_name", "problem")
         .agg(
             F.count("*").alias("bad_lines"),

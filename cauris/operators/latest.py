@@ -10,12 +10,12 @@ from cauris.functions.columns import ColumnLike
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Each key's greatest row, comparing the `order` columns in turn, with null lowest."""
-    return _keep(rows, keys, order, F.max_by)
+    return _keep(rows, keys, order, F.max)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Each key's least row, comparing the `order` columns in turn, with null lowest."""
-    return _keep(rows, keys, order, F.min_by)
+    return _keep(rows, keys, order, F.min)
 
 
 def last_known_value(rows: DataFrame, key: str, order: str, column: str) -> DataFrame:
@@ -28,8 +28,11 @@ def _keep(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnLike],
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
+    """Each column travels once, behind those of the order, and so settles any remaining tie."""
+    placed = {*keys, *(by for by in order if isinstance(by, str))}
+    ranks = (by if isinstance(by, str) else by.alias(f"_rank_{n}") for n, by in enumerate(order))
+    row = F.struct(*ranks, *(name for name in rows.columns if name not in placed))
+    chosen = rows.groupBy(*keys).agg(choose(row).alias("_row"))
     return chosen.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -150,6 +150,11 @@ def rate_index(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return Warehouse(spark, warehouse_dir).publish_model(index, "agg_taux_journalier")
 
 
+def first_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each currency's earliest daily rate: the base that its index is measured against."""
+    return marts.first_quote(read_daily_rates(spark, data_dir))
+
+
 def dashboard_rate_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility chart: each currency's index in date order, with its end point marked."""
     return dashboard.ordered_series(marts.rebased_rates(read_daily_rates(spark, data_dir)))

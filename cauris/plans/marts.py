@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauris.functions import money
 from cauris.functions.columns import ColumnLike, as_column
 from cauris.functions.transfers import AMOUNT, CORRIDOR, FEE, count_and_volume, succeeded
-from cauris.operators.joins import lookup
 from cauris.plans.staging import successful_transfers
 from cauris.plans.star import with_currency
 from cauris.settings import COMPARISON_AMOUNT_XOF, FX_RISK, INDEXED_CURRENCIES
@@ -125,22 +124,22 @@ def tracked_currencies(rates: DataFrame, codes: Sequence[str] = INDEXED_CURRENCI
     return tracked.select(F.col("date_taux").alias("date_id"), "devise_cible", "taux")
 
 
-def first_quote(rates: DataFrame, day: str = "date_taux") -> DataFrame:
+def first_quote(rates: DataFrame) -> DataFrame:
     """Each currency's rate on its own earliest day, as `base_rate`."""
-    return rates.groupBy("devise_cible").agg(F.min_by("taux", day).alias("base_rate"))
+    return rates.groupBy("devise_cible").agg(F.min_by("taux", "date_taux").alias("base_rate"))
 
 
-def attach_baseline(series: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Put each currency's `base_rate` beside every one of its rates."""
-    return lookup(series, baselines, ["devise_cible"], "inner")
+def attach_baseline(rates: DataFrame, day: str = "date_taux") -> DataFrame:
+    """Put the `base_rate` beside every daily rate. The calendar bounds a currency's window."""
+    series = Window.partitionBy("devise_cible").orderBy(day)
+    return rates.withColumn("base_rate", F.first("taux").over(series))
 
 
 def rebased_rates(rates: DataFrame, codes: Sequence[str] = INDEXED_CURRENCIES) -> DataFrame:
     """Each rate as a percentage of its currency's first, so that currencies share one axis."""
-    series = tracked_currencies(rates, codes)
+    based = attach_baseline(tracked_currencies(rates, codes), "date_id")
     index = money.rounded(money.percentage("taux", "base_rate"), 2)
-    based = attach_baseline(series, first_quote(series, "date_id"))
-    return based.select(*series.columns, index.alias("indice_base_100"))
+    return based.withColumn("indice_base_100", index).drop("base_rate")
 
 
 def rate_index(rates: DataFrame, currencies: DataFrame) -> DataFrame:

@@ -98,6 +98,11 @@ GLOBAL_KPIS = f"""
           FROM ({WIDE_SUCCESSES}))
 """
 
+FIRST_QUOTES = f"""
+    SELECT devise_cible, first(taux ORDER BY date_taux) AS base_rate
+    FROM ({CLEAN_RATES}) GROUP BY ALL
+"""
+
 RATE_INDEX = f"""
     SELECT date_taux AS date_id, devise_cible, nom AS nom_devise, parite_fixe_eur, taux,
            {rounded(quotient("taux", "base_rate") + " * 100", 2)} AS indice_base_100

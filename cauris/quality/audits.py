@@ -109,7 +109,7 @@ def _with_quoted_flag(transfers: DataFrame, quoted: DataFrame) -> DataFrame:
 
 
 def reconcile_transfer_counts(raw: DataFrame, quoted: DataFrame) -> DataFrame:
-    """Every raw row by month and by the first reason, if any, that keeps it from being converted."""
+    """Every raw row by month and by the first reason, if any, that keeps it unconverted."""
     outcome = (
         F.when(F.col("transfert_id").isNull(), "no_id")
         .when(~succeeded(), "not_success")

@@ -3,7 +3,9 @@
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cauris.errors import QualityError
 from cauris.plans import build
 from cauris.plans.dimensions import calendar_dimension
 from cauris.plans.staging import quoted_days, read_transfers
@@ -11,7 +13,7 @@ from cauris.quality import audits, freshness
 from cauris.quality.checks import run_checks
 from cauris.quality.rules import WAREHOUSE_CHECKS
 from cauris.settings import CALENDAR_END, CALENDAR_START, FRESHNESS_ERROR, FRESHNESS_WARN
-from cauris.sources.inputs import scan_table
+from cauris.sources.inputs import scan_table, scan_tables
 
 
 def quality_report(spark: SparkSession, data_dir: str, report_only: bool = True) -> DataFrame:
@@ -25,6 +27,26 @@ def quality_report(spark: SparkSession, data_dir: str, report_only: bool = True)
     return results.report(spark)
 
 
+def check_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    warn_after: timedelta = FRESHNESS_WARN,
+    error_after: timedelta = FRESHNESS_ERROR,
+    report_only: bool = True,
+) -> DataFrame:
+    """Whether the rate feed was fresh at `as_of`, by default when transfers were last loaded.
+
+    Unless `report_only`, a feed past the error threshold raises `QualityError`.
+    """
+    fetches, transfers = scan_tables(spark, data_dir, "taux_change", "transferts")
+    at = as_of or transfers.agg(F.max("charge_le")).toArrow()[0][0].as_py()
+    verdict = freshness.check_freshness(fetches, "recupere_le", at, warn_after, error_after)
+    if not report_only and verdict.first().status == "error":
+        raise QualityError(f"no rate was fetched in the {error_after} up to {at or 'now'}")
+    return verdict
+
+
 def rate_freshness(
     spark: SparkSession,
     data_dir: str,

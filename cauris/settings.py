@@ -48,7 +48,7 @@ HOT_KEY_ROWS = "spark.cauris.hotKeyRows"
 
 
 def auto_broadcast_bytes(spark: SparkSession) -> int:
-    """The estimated size up to which Spark broadcasts a table unasked; negative if it never does."""
+    """The estimated size up to which Spark broadcasts a table unasked; negative for never."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 

@@ -8,6 +8,7 @@ from cauris.errors import DataError
 from cauris.operators.joins import lookup
 from cauris.operators.records import enforce_schema
 from cauris.sources.folders import Folder
+from cauris.sources.scratch import materialize
 
 # RFC 4180: inner quotes are doubled, and neither backslashes nor blanks are special.
 _CSV_DIALECT = {
@@ -29,13 +30,15 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     Each file is a batch: its id is the hash of its path and its landing time is when it was last
     modified. Large files are read in pieces, and their lines numbered without being shuffled.
     """
-    lines = spark.read.text(folder).select(
+    read = spark.read.text(folder).select(
         F.xxhash64("_metadata.file_path").alias("batch_id"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("payload"),
     )
+    # Stored, because a second read could cut the files into different pieces.
+    lines = materialize(read)
     lines_so_far = F.sum("lines").over(Window.partitionBy("batch_id").orderBy("piece"))
     pieces = (
         lines.groupBy("batch_id", "piece")

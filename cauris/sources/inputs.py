@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cauris.schemas import TABLES
+from cauris.sources.folders import Folder
+from cauris.sources.tables import StoredTable
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a whole input table under its declared schema."""
+    """Read a whole input table under its declared schema.
+
+    The folder may also serve as the warehouse. A table that the loads have stored there is then
+    the one that is read, so every report sees what was loaded.
+    """
+    loaded = StoredTable(spark, f"{data_dir}/raw/{name}")
+    if loaded.exists():
+        return loaded.read().select(*TABLES[name].fieldNames())
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds NAME.parquet."""
+    return f"{name}.parquet" in Folder(spark, data_dir).names()
+
+
 def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [scan_table(spark, data_dir, name) for name in names]

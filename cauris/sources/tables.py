@@ -73,6 +73,10 @@ class StoredTable:
             folders = [folder for folder in folders if folder.rsplit("/", 1)[-1] in wanted]
         return self._scan(folders)
 
+    def written(self, label: str) -> DataFrame:
+        """The rows that the write with this label stored."""
+        return self._scan([write.folder for write in self._published() if write.label == label])
+
     def superseded(self) -> list[str]:
         """The folders whose rows later writes have replaced."""
         return [f"{self.folder.path}/{folder}" for folder, live in self._folders() if not live]
@@ -99,15 +103,15 @@ class StoredTable:
 
     def replace(
         self, rows: DataFrame, label: str | None = None, by: str | None = None, grain: str = "month"
-    ) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written.
+    ) -> str:
+        """Make the rows the table's whole content, and return the label of that write.
 
         `by` names a date or instant without nulls to partition on, at the grain "day" or "month".
         """
         return self._write(rows, "replace", label, self._describe(rows.schema, by, grain))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add the rows to the table, creating it if need be, and return them as written."""
+    def append(self, rows: DataFrame, label: str | None = None) -> str:
+        """Add the rows to the table, creating it if need be, and return the label of the write."""
         self.create(rows.schema)
         return self._write(rows, "append", label, self._layout() | {"periods": []})
 
@@ -170,14 +174,14 @@ class StoredTable:
     def _publish(self, folder: str, layout: dict) -> None:
         self.folder.write_text(f"{folder}/{_MARKER}", json.dumps(layout))
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, layout: dict) -> DataFrame:
-        for write in self._published():
-            if write.label == label:
-                return self._scan([write.folder])
+    def _write(self, rows: DataFrame, kind: str, label: str | None, layout: dict) -> str:
+        label = label or uuid.uuid4().hex[:12]
+        if self.holds(label):
+            return label
         expected = StructType.fromJson(layout["schema"]).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"{self.name} holds {expected}, not {rows.schema.simpleString()}")
-        folder = self._next_folder(kind, label or uuid.uuid4().hex[:12])
+        folder = self._next_folder(kind, label)
         writer = rows.write
         if layout["date_column"]:
             # Rebalancing gathers each period into few files and splits a period that is large.
@@ -185,4 +189,4 @@ class StoredTable:
             writer = by_period.write.partitionBy(_PERIOD)
         writer.parquet(f"{self.folder.path}/{folder}")
         self._publish(folder, layout)
-        return self._scan([folder])
+        return label

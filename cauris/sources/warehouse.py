@@ -45,5 +45,6 @@ class Warehouse:
         if kind not in (VIEW, TABLE):
             raise ValueError(f"a model is a {VIEW} or a {TABLE}, not {kind!r}")
         if kind == TABLE:
-            rows = self.table(f"marts.{name}").replace(rows)
+            table = self.table(f"marts.{name}")
+            rows = table.written(table.replace(rows))
         return publish_view(rows, name)

@@ -69,7 +69,8 @@ def _merged_rates(known: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def _convert(transfers: DataFrame, rates: DataFrame) -> DataFrame:
-    return _with_received(lookup(transfers.select(*_TRANSFER), rates.select(*_QUOTE, "taux"), _QUOTE))
+    rated = lookup(transfers.select(*_TRANSFER), rates.select(*_QUOTE, "taux"), _QUOTE)
+    return _with_received(rated)
 
 
 def _with_received(rated: DataFrame) -> DataFrame:

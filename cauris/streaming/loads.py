@@ -1,5 +1,7 @@
 """The recurring loads as streams, under the same rules as their batch forms."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +33,8 @@ def start_transfer_ingest(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each sound batch to the raw transfers. A batch must arrive within one increment."""
-    table = warehouse.table(loads.RAW_TRANSFERS)
-    table.create(LOADED_TRANSFER)
-
-    def load(increment: DataFrame, label: str) -> None:
-        table.append(loads.screen_batches(warehouse, increment, label).rows, label)
-
+    warehouse.table(loads.RAW_TRANSFERS).create(LOADED_TRANSFER)
+    load = partial(loads.append_transfer_batches, warehouse)
     return start_stream(lines, warehouse, loads.RAW_TRANSFERS, load, every)
 
 

@@ -52,7 +52,7 @@ def start_channel_health(
     least_attempts: int = 10,
     alert_above_pct: int = 25,
 ) -> StreamingQuery:
-    """Keep each channel's failures over 24-hour windows, four hours apart, and flag the bad ones."""
+    """Keep each channel's failures over 24-hour windows, four hours apart, and raise alerts."""
     attempts, failures = F.col("attempts"), F.col("failures")
     alert = (attempts >= least_attempts) & (failures * 100 > attempts * alert_above_pct)
     windows = (

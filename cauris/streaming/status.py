@@ -36,7 +36,7 @@ def start_status_tracking(
 
     def track(increment: DataFrame, label: str) -> None:
         arrivals = materialize(current_records(increment))
-        changes = log.append(_changes(arrivals, log.read()), label)
+        changes = log.written(log.append(_changes(arrivals, log.read()), label))
         totals.replace(_summed(totals.read().unionByName(_movements(changes))), label)
 
     return start_stream(records, warehouse, STATUS_TOTALS, track, every)

@@ -33,7 +33,8 @@ _DAYS = [
 ]
 _TIMES = ["00:00:00", "00:01:00", "10:00:00", "10:02:00", "10:04:01", "10:59:30", "11:00:10"]
 _BAD_TIMES = [None, "", "24:00:00", "7:05", "14h30", "10:00:00\n"]
-_AMOUNTS = [10_000] * 6 + [0, -500, 3, 24_999, 25_000, 100_000, "0.000000025", "987654321.123456789"]
+_AMOUNTS = [10_000] * 6 + [0, -500, 3, 24_999, 25_000, 100_000]
+_AMOUNTS += ["0.000000025", "987654321.123456789"]
 _FEES = [200] * 6 + [0, -7, 1, 201, 10_000, "0.333333333"]
 _STATUSES = ["SUCCESS"] * 8 + ["FAILED"] * 3 + ["PENDING"] * 2
 _STRAY_STATUSES = ["success", "SUCCESS ", "", 'said "no",\r\nthen \\ left']
@@ -75,7 +76,8 @@ def _fetches(draw: random.Random) -> list[tuple]:
     rows = [one() for _ in range(130)]
     at_the_limits = ["2025-03-01 10:00", "2025-03-02 12:00", "2025-03-04 12:00"]
     just_beyond = ["2025-03-06 12:00:00.000001", "2025-03-07 14:00:00.000002"]
-    return rows + rows[:5] + [fetch("2025-03-01", "GHS", 9, at) for at in at_the_limits + just_beyond]
+    rows += [fetch("2025-03-01", "GHS", 9, at) for at in at_the_limits + just_beyond]
+    return rows + rows[:5]
 
 
 def _lines() -> list[tuple]:

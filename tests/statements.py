@@ -29,6 +29,7 @@ STATEMENTS = {
     plans.fx_impact: plans_sql.FX_IMPACT,
     plans.global_kpis: plans_sql.GLOBAL_KPIS,
     plans.rate_index: plans_sql.RATE_INDEX,
+    plans.first_quote: plans_sql.FIRST_QUOTES,
     plans.dashboard_rate_curves: plans_sql.RATE_CURVES,
     plans.series_endpoints: plans_sql.SERIES_ENDPOINTS,
     plans.dashboard_fx_ranking: plans_sql.FX_RANKING,
@@ -45,6 +46,7 @@ STATEMENTS = {
     ingest.enforce_transfer_schema: ingest_sql.SCHEMA_VIOLATIONS,
     ingest.find_bad_responses: ingest_sql.BAD_RESPONSES,
     ingest.decode_rate_payloads: ingest_sql.DECODED_QUOTES,
+    ingest.select_quotes: ingest_sql.SELECTED_QUOTES,
     ingest.latest_quotes: ingest_sql.LATEST_QUOTES,
     ingest.decode_indicator_payloads: ingest_sql.DECODED_FIGURES,
     ingest.indicator_revisions: ingest_sql.INDICATOR_REVISIONS,

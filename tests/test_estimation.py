@@ -66,9 +66,8 @@ def test_quantiles_are_amounts_that_occur_near_the_right_rank(spark, data):
 
 def test_distinct_ids_are_estimated_from_the_stored_summaries(spark, data, warehouse_dir):
     rows = identified(data)
-    periods = pd.concat(
-        rows.assign(period=rows["charge_le"].dt.strftime(layout)) for layout in ("%Y-%m", "%Y", "all")
-    )
+    names = (rows["charge_le"].dt.strftime(layout) for layout in ("%Y-%m", "%Y", "all"))
+    periods = pd.concat(rows.assign(period=name) for name in names)
     truth = periods.groupby("period")["transfert_id"].agg(["size", "nunique"])
     estimates = tuples(jobs.approx_distinct_transfers(spark, data, warehouse_dir))
     assert [row[:2] for row in estimates] == list(truth["size"].items())
@@ -255,7 +254,8 @@ def test_scores_and_forecasts_do_not_peek_at_later_rows(spark, make_data):
     land(data, "transferts", later * 500)
     rescored = jobs.predict_transfer_failure(spark, data).where("transfert_id != 'later'")
     assert_same_rows(tuples(rescored), scores)
-    assert_same_rows(tuples(jobs.forecast_destination_demand(spark, data).drop("actual")), forecasts)
+    forecast_again = jobs.forecast_destination_demand(spark, data).drop("actual")
+    assert_same_rows(tuples(forecast_again), forecasts)
 
 
 def test_the_demand_forecast_covers_every_day_and_beats_last_week(spark, data):
@@ -277,8 +277,8 @@ def test_the_demand_forecast_covers_every_day_and_beats_last_week(spark, data):
 def test_a_few_days_of_history_are_not_extrapolated_wildly(spark, make_data):
     rising = {"2026-10-29": 300, "2026-10-30": 900, "2026-10-31": 2_700}
     rows = [transfer("t", on) for on, count in rising.items() for _ in range(count)]
-    forecast = tuples(jobs.forecast_destination_demand(spark, make_data(transferts=rows)), "forecast")
-    assert max(forecast) < (2 * 2_700,)
+    forecast = jobs.forecast_destination_demand(spark, make_data(transferts=rows))
+    assert max(tuples(forecast, "forecast")) < (2 * 2_700,)
 
 
 def assert_segments_are_sound(spark, data, expected_segments):
@@ -290,7 +290,8 @@ def assert_segments_are_sound(spark, data, expected_segments):
     if expected_segments < 2:
         return
     assert (rows.groupby([AMOUNT, FEE])["segment"].nunique() == 1).all()
-    points = pd.DataFrame({"x": np.log(rows[AMOUNT]), "y": np.log1p(100 * rows[FEE] / rows[AMOUNT])})
+    fee_pct = 100 * rows[FEE] / rows[AMOUNT]
+    points = pd.DataFrame({"x": np.log(rows[AMOUNT]), "y": np.log1p(fee_pct)})
     points = ((points - points.mean()) / points.std(ddof=0)).loc[:, points.nunique() > 1]
     means = points.groupby(rows["segment"]).mean()
     assert means["x"].is_monotonic_increasing
@@ -328,7 +329,8 @@ def test_planted_oddities_rank_first_and_are_explained(spark, make_data):
         "fee": transfer("fee", fee=9_000),
     }
     usual = [transfer(f"t{n}", at=f"{9 + n % 4:02d}:00:00") for n in range(512)]
-    ranked = records(jobs.score_unusual_transfers(spark, make_data(transferts=[*usual, *planted.values()])))
+    data = make_data(transferts=[*usual, *planted.values()])
+    ranked = records(jobs.score_unusual_transfers(spark, data))
     top = {row["transfert_id"]: row for row in ranked if row["unusual_rank"] <= len(planted)}
     assert {name: row["main_reason"] for name, row in top.items()} == {n: n for n in planted}
     assert top["fee"]["score"] == pytest.approx(math.log2(514), abs=0.01)

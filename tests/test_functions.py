@@ -85,7 +85,8 @@ def test_utc_dates_ignore_the_session_zone(spark):
 
 def test_json_is_accepted_exactly_when_python_accepts_it(spark):
     # Documents made up for the test, then corrupted on purpose: cut short, or one character off.
-    sound = ['{"a": [1.5e3, "x\\"]"], "b": {"c": null}}', '[{"a": -0.5}, {"b": true}]', " 12 ", "null"]
+    sound = ['{"a": [1.5e3, "x\\"]"], "b": {"c": null}}', '[{"a": -0.5}, {"b": true}]']
+    sound += [" 12 ", "null"]
     texts = {text[:end] for text in sound for end in range(len(text) + 1)}
     texts |= {
         text[:at] + stray + text[at + skipped :]

@@ -76,16 +76,16 @@ def test_an_empty_load_is_refused_and_keeps_the_table(spark, tmp_path, warehouse
     assert before and tuples(stored.read()) == before
 
 
-@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("stop, rows_held", [((1, False), 2), ((1, True), 4), ((2, True), 4)])
 def test_a_stopped_append_is_retried_without_repeats(
-    spark, make_data, warehouse_dir, stopping_at, after
+    spark, make_data, warehouse_dir, stopping_at, stop, rows_held
 ):
     data = make_data(transfer_batches=batch(1, payload("a"), payload("b")))
     jobs.ingest_transfer_batches(spark, data, warehouse_dir, load_id="monday")
-    with stopping_at(2, after):
+    with stopping_at(*stop):
         jobs.ingest_transfer_batches(spark, data, warehouse_dir, load_id="tuesday")
     stored = Warehouse(spark, warehouse_dir).table(loads.RAW_TRANSFERS)
-    assert stored.read().count() == (4 if after else 2)
+    assert stored.read().count() == rows_held
     report = jobs.ingest_transfer_batches(spark, data, warehouse_dir, load_id="tuesday")
     assert tuples(report) == [(1, 2, 0, True, 2, 20_000)]
     assert stored.read().count() == 4

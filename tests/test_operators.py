@@ -138,7 +138,7 @@ def test_exact_quantiles_equal_positions_in_the_sorted_values(spark):
         "tied": [2.0] * 50 + [3.0] * 50,
         None: [7.0],
     }
-    fractions = dict(least=Fraction(0), half=Fraction(1, 2), tail=Fraction(99, 100), most=Fraction(1))
+    fractions = {f"p{percent}": Fraction(percent, 100) for percent in (0, 50, 99, 100)}
     data = [(key, value) for key, values in groups.items() for value in [*values, None]]
     rows = literal_table(spark, data, "key string, v double")
     expected = [

@@ -10,7 +10,7 @@ from cauris.quality import jobs
 from cauris.quality.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
 from cauris.quality.freshness import check_freshness, freshness_history
 from tests.helpers import tuples
-from tests.rows import instant, transfer
+from tests.rows import fetch, instant, transfer
 
 FETCHED = instant("2024-01-01 00:00")
 
@@ -62,6 +62,19 @@ def test_freshness_turns_just_after_each_threshold(spark, age, status):
     assert tuples(check_freshness(fetches, "at", FETCHED + age), "status") == [(status,)]
 
 
+def test_a_feed_that_lags_the_transfers_can_stop_a_run(spark, make_data):
+    data = make_data(
+        taux_change=[fetch("2024-01-01", "NGN", 1)], transferts=[transfer("t1", "2024-01-03")]
+    )
+    assert tuples(jobs.check_freshness(spark, data)) == [
+        (instant("2024-01-03 20:00"), instant("2024-01-01 07:00"), 61 * 3_600, "error")
+    ]
+    with pytest.raises(QualityError, match="no rate was fetched"):
+        jobs.check_freshness(spark, data, report_only=False)
+    earlier = jobs.check_freshness(spark, data, instant("2024-01-03 00:00"), report_only=False)
+    assert tuples(earlier, "status") == [("warn",)]
+
+
 def test_the_history_of_freshness_repeats_the_single_check(spark):
     fetched = [(FETCHED + timedelta(hours=hours),) for hours in (-1, 5, 5.5, 40)]
     fetches = literal_table(spark, fetched, "at timestamp")

@@ -44,7 +44,8 @@ def test_regimes_are_the_best_of_all_splits(spark, make_data):
 @pytest.mark.parametrize("history_days", [60, 500])
 def test_the_forecast_range_holds_about_its_share_of_later_days(spark, history_days):
     draw = np.random.default_rng(9)
-    walks = {f"C{n}": 900 * np.exp(draw.normal(0, 0.01, history_days + 30).cumsum()) for n in range(150)}
+    steps = draw.normal(0, 0.01, (150, history_days + 30))
+    walks = {f"C{n}": 900 * np.exp(moves.cumsum()) for n, moves in enumerate(steps)}
     past = [
         (START + timedelta(days=n), currency, Decimal(f"{rate:.6f}"))
         for currency, walk in walks.items()
@@ -63,7 +64,7 @@ def test_the_forecast_range_holds_about_its_share_of_later_days(spark, history_d
 
 def test_the_forecast_starts_from_the_last_positive_quote(spark, make_data):
     fetches = [fetch(f"2024-01-0{n}", "NGN", "1311.914") for n in (1, 2, 5)]
-    fetches += [fetch("2024-01-08", code, rate) for code, rate in (("NGN", 0), ("GHS", 13), ("XOF", 1))]
+    fetches += [fetch("2024-01-08", *quoted) for quoted in (("NGN", 0), ("GHS", 13), ("XOF", 1))]
     forecast = jobs.forecast_received_range(spark, make_data(taux_change=fetches), days=1)
     assert tuples(forecast, "devise_cible", "forecast_date", "received_low", "received_high") == [
         ("GHS", day("2024-01-09"), None, None),

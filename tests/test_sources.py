@@ -36,7 +36,8 @@ def things(spark):
 def test_appends_add_and_a_replacement_starts_over(table, things):
     assert not table.exists()
     table.append(things(("a", JANUARY, 1)))
-    assert tuples(table.append(things(("b", JANUARY, 1))), "id") == [("b",)]
+    label = table.append(things(("b", JANUARY, 1)))
+    assert tuples(table.written(label), "id") == [("b",)]
     before = table.read()
     table.replace(before.withColumn("version", F.col("version") + 1))
     assert tuples(table.read(), "id", "version") == [("a", 2), ("b", 2)]
@@ -108,7 +109,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
-    contents = {"long.jsonl": [f"{n:0{n % 40}d}" for n in range(2_000)], "short.jsonl": ["a", "", "c"]}
+    uneven = [f"{n:0{n % 40}d}" for n in range(2_000)]
+    contents = {"long.jsonl": uneven, "short.jsonl": ["a", "", "c"]}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):

@@ -97,7 +97,8 @@ def test_a_stored_transfer_is_restated_when_its_rate_arrives_and_changes(
     spark, make_data, warehouse_dir
 ):
     data = make_data(transferts=[transfer("t1", amount="1311.914", fee=0)])
-    assert tuples(jobs.stream_convert_transfers(spark, data, warehouse_dir), "received") == [(None,)]
+    unconverted = jobs.stream_convert_transfers(spark, data, warehouse_dir)
+    assert tuples(unconverted, "received") == [(None,)]
     for rate, fetched, received in [(10, "07:00", 20), (11, "09:00", 22), (12, "08:00", 22)]:
         land(data, "taux_change", [fetch("2024-01-02", "NGN", rate, f"2024-01-02 {fetched}")])
         converted = jobs.stream_convert_transfers(spark, data, warehouse_dir)
@@ -114,4 +115,5 @@ def test_rejects_are_reported_and_do_not_stop_a_stream(spark, make_data, warehou
     warehouse = Warehouse(spark, warehouse_dir)
     rejected = warehouse.table(loads.REJECTED_RESPONSES).read()
     assert tuples(rejected, "response_id", "reason") == [(2, "http_error")]
-    assert tuples(warehouse.table(loads.BATCH_VERDICTS).read()) == [(1, 1, 0, True), (2, 2, 1, False)]
+    verdicts = warehouse.table(loads.BATCH_VERDICTS).read()
+    assert tuples(verdicts) == [(1, 1, 0, True), (2, 2, 1, False)]

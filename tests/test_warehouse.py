@@ -5,11 +5,11 @@ from decimal import Decimal
 import pytest
 
 from cauris.errors import QualityError
+from cauris.ingest import jobs as ingest
 from cauris.plans import build, jobs
 from cauris.plans.dimensions import calendar_dimension
 from cauris.sources.warehouse import Warehouse
 from tests.helpers import tuples
-from tests.odd_tables import odd_tables
 from tests.rows import batch, day, fetch, land, payload, quote, response, transfer, write_tables
 
 FIRST, SECOND, THIRD = "2024-01-01", "2024-01-02", "2024-01-03"
@@ -29,7 +29,7 @@ EXAMPLE = {
         transfer("t1", FIRST, amount=100_000, fee=2_000),
         transfer("t2", SECOND, currency="ngn", amount=50_000, fee=1_500),
         transfer("t3", SECOND, None, "Mali", "Ghana", "GHS", "carte", 20_000, 201),
-        transfer("t4", FIRST, None, "Senegal", "Cote d'Ivoire", "XOF", "cash_pickup", 40_000, 1_000),
+        transfer("t4", FIRST, None, "Senegal", "Cote d'Ivoire", "XOF", "cash_pickup", 40_000, 1000),
         transfer("t5", THIRD, amount=10_000, fee=400),
         transfer("t6", FIRST, None, "Togo", "Togo", "XOF", "cash_pickup", 0, 0),
         transfer("t7", FIRST, None, "Benin", "Ghana", "GHS", "carte", 30_000, 900, "FAILED"),
@@ -151,6 +151,14 @@ def test_the_stages_of_a_full_run_can_be_skipped(spark, make_data, warehouse_dir
     assert tuples(run(), *outcome) == [(2, 3)]
 
 
+def test_reports_see_what_was_loaded_when_the_data_folder_is_the_warehouse(spark, make_data):
+    data = make_data(rate_responses=[response(1, [quote()])], transfer_batches=batch(1, payload()))
+    ingest.ingest_daily_rates(spark, data, warehouse_dir=data)
+    ingest.ingest_transfer_batches(spark, data, warehouse_dir=data)
+    facts = jobs.transfer_facts(spark, data, warehouse_dir=data)
+    assert tuples(facts, "transfert_id", "taux_marche_eur") == [("t", Decimal("1500.5"))]
+
+
 def test_a_refresh_rewrites_changed_days_only_and_equals_a_rebuild(
     spark, make_data, warehouse_dir, stopping_at
 ):
