@@ -21,6 +21,14 @@ _UNAMBIGUOUS_BELOW = 2**23
 # 2^16 registers give a standard error of 0.4% in a summary of 32 KB.
 _REGISTER_BITS = 16
 
+# A cluster that grows on demand may have few cores when a job is planned.
+_LEAST_TASKS = 1_024
+
+
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
+    """A group's summaries meet in one task, so their number follows the cluster, not the data."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _LEAST_TASKS))
+
 
 def approx_amount_quantiles(transfers: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Each corridor's median and tail amounts, each within `rank_error` of its true rank."""
@@ -28,7 +36,9 @@ def approx_amount_quantiles(transfers: DataFrame, rank_error: float = 0.0002) ->
     as_double = F.col(AMOUNT).cast("double")
     sketch = F.percentile_approx(as_double, list(_QUANTILES.values()), math.ceil(1 / rank_error))
     estimates = materialize(
-        amounts.groupBy(*CORRIDOR).agg(
+        _one_task_per_core(amounts)
+        .groupBy(*CORRIDOR)
+        .agg(
             F.count("*").alias("transferts"),
             *(sketch[place].alias(name) for place, name in enumerate(_QUANTILES)),
         )
@@ -48,7 +58,7 @@ def monthly_id_sketches(raw: DataFrame) -> DataFrame:
     """For each month of loading, its number of rows and a HyperLogLog summary of their ids."""
     month = F.trunc(utc_date("charge_le"), "month").alias("month_start")
     return (
-        identified_transfers(raw)
+        _one_task_per_core(identified_transfers(raw))
         .groupBy(month)
         .agg(
             F.count("*").alias("rows_loaded"),
@@ -78,7 +88,7 @@ def frequent_amounts(transfers: DataFrame, share: float = 0.01) -> DataFrame:
     """
     listed, tracked = math.ceil(2 / share), math.ceil(35 / share)
     return (
-        successful_transfers(transfers)
+        _one_task_per_core(successful_transfers(transfers))
         .groupBy("canal")
         .agg(
             F.count("*").alias("channel_transferts"),

@@ -62,6 +62,10 @@ def read_typed_json(spark: SparkSession, path: str, schema: StructType) -> DataF
     return records.select(*schema.fieldNames())
 
 
+def _begun(exports: Folder) -> list[str]:
+    return [name for name in exports.names() if name.startswith(_EXPORT_PREFIX)]
+
+
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write the rows as the folder's current export, and return where its files are.
 
@@ -69,7 +73,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     it is complete, so a failure never leaves consumers without an export or with half of one.
     """
     exports = Folder(rows.sparkSession, folder)
-    begun = [name for name in exports.names() if name.startswith(_EXPORT_PREFIX)]
+    begun = _begun(exports)
     number = int(begun[-1].removeprefix(_EXPORT_PREFIX)) + 1 if begun else 1
     name = f"{_EXPORT_PREFIX}{number:08d}"
     rows.write.options(**_CSV_DIALECT, emptyValue="").csv(f"{exports.path}/{name}")
@@ -80,7 +84,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the folder's current export. CSV cannot tell empty text from null; both are null."""
     exports = Folder(spark, folder)
-    complete = exports.names_holding(_COMPLETE)
+    complete = [name for name in _begun(exports) if exports.has(f"{name}/{_COMPLETE}")]
     if not complete:
         raise FileNotFoundError(f"no export is stored at {folder}")
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine="true", mode="FAILFAST")

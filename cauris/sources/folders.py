@@ -19,18 +19,17 @@ class Folder:
         """Create the folder, or one inside it, unless it exists."""
         self._files.mkdirs(self._at(relative))
 
+    def has(self, relative: str) -> bool:
+        """Whether the folder holds a file or folder at that path."""
+        return self._files.exists(self._at(relative))
+
     def names(self, relative: str = "") -> list[str]:
         """The sorted names of what the folder, or one inside it, holds; none if it is missing."""
-        if not self._files.exists(self._at(relative)):
+        if not self.has(relative):
             return []
         entries = self._files.listStatus(self._at(relative))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def names_holding(self, file_name: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file of the given name."""
-        entries = self._files.globStatus(self._at(f"*/{file_name}")) or []
-        return sorted(entry.getPath().getParent().getName() for entry in entries)
-
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._at(relative))

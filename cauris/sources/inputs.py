@@ -21,7 +21,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds NAME.parquet."""
-    return f"{name}.parquet" in Folder(spark, data_dir).names()
+    return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

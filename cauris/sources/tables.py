@@ -56,6 +56,7 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.name = self.folder.path.rsplit("/", 1)[-1]
+        self._seen_published: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
@@ -122,6 +123,11 @@ class StoredTable:
         if names := [f"{_PERIOD}={period}" for period in periods]:
             self._write(rows, "patch", label, self._layout() | {"periods": names})
 
+    def compact(self, beyond_writes: int = 1) -> None:
+        """Rewrite the table as a single write, if it takes more than `beyond_writes` to read it."""
+        if all(write.kind != "replace" for write in self._published()[-beyond_writes:]):
+            self.replace(self.read(), by=self.date_column, grain=self._layout()["grain"])
+
     @staticmethod
     def _describe(schema: StructType, date_column: str | None, grain: str) -> dict:
         if grain not in ("day", "month"):
@@ -134,8 +140,14 @@ class StoredTable:
         day = F.col(field.name) if field.dataType == DateType() else utc_date(field.name)
         return day if layout["grain"] == "day" else F.trunc(day, "month")
 
+    def _begun(self) -> list[_Write]:
+        return [_Write.named(name) for name in self.folder.names() if name.startswith("write=")]
+
     def _published(self) -> list[_Write]:
-        return [_Write.named(name) for name in self.folder.names_holding(_MARKER)]
+        begun = self._begun()
+        unsure = {write.folder for write in begun} - self._seen_published
+        self._seen_published |= {name for name in unsure if self.folder.has(f"{name}/{_MARKER}")}
+        return [write for write in begun if write.folder in self._seen_published]
 
     def _layout(self, write: _Write | None = None) -> dict:
         writes = [write] if write else self._published()
@@ -167,8 +179,7 @@ class StoredTable:
     def _next_folder(self, kind: str, label: str) -> str:
         if not re.fullmatch(r"[\w.-]+", label, flags=re.ASCII):
             raise ValueError(f"a label holds letters, digits, '_', '.' and '-' only: {label!r}")
-        begun = [name for name in self.folder.names() if name.startswith("write=")]
-        number = max((_Write.named(name).number for name in begun), default=0) + 1
+        number = max((write.number for write in self._begun()), default=0) + 1
         return f"write={number:08d}-{kind}-{label}"
 
     def _publish(self, folder: str, layout: dict) -> None:

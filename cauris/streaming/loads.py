@@ -10,7 +10,7 @@ from cauris.ingest import loads, rates
 from cauris.plans.staging import clean_transfers
 from cauris.schemas import LOADED_TRANSFER, RATE_RECORD
 from cauris.sources.warehouse import Warehouse
-from cauris.streaming.runner import start_stream
+from cauris.streaming.runner import large_state, start_stream
 
 DISTINCT_TRANSFERS = "current.distinct_transferts"
 
@@ -59,4 +59,5 @@ def start_deduplication(
 
     digest = F.unhex(F.sha2(F.to_json(F.struct(*records.columns)), 256))
     unseen = records.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    return start_stream(unseen, warehouse, DISTINCT_TRANSFERS, append, every, large_state=True)
+    config = large_state(warehouse.spark)
+    return start_stream(unseen, warehouse, DISTINCT_TRANSFERS, append, every, config=config)

@@ -14,7 +14,7 @@ from cauris.quality.freshness import severity
 from cauris.settings import FRESHNESS_ERROR, FRESHNESS_WARN
 from cauris.sources.scratch import materialize
 from cauris.sources.warehouse import Warehouse
-from cauris.streaming.runner import start_stream, start_upserts
+from cauris.streaming.runner import small_state, start_stream, start_upserts
 
 LIVE_RATES = "current.live_rates"
 CORRIDOR_DAILY = "current.corridor_daily"
@@ -107,4 +107,5 @@ def start_feed_silences(
         table.replace(silences(materialize(spans)), label)
 
     table.create(silences(spans).schema)
-    return start_stream(spans, warehouse, FEED_SILENCES, publish, every, output_mode="complete")
+    config = small_state(warehouse.spark)
+    return start_stream(spans, warehouse, FEED_SILENCES, publish, every, "complete", config)

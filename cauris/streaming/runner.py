@@ -1,18 +1,20 @@
 """Starting a stream so that each of its increments takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cauris.session import session_settings
+from cauris.settings import shuffle_partitions
 from cauris.sources.scratch import materialize, temporary_results
 from cauris.sources.upserts import overwrite_rows
 from cauris.sources.warehouse import Warehouse
 
 Handler = Callable[[DataFrame, str], object]
 
-# State that grows with the data belongs on the executors' disks, not in their heaps.
+_WRITES_BETWEEN_COMPACTIONS = 50
+_MOST_SMALL_STATE_PARTITIONS = 200
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,16 +23,16 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a state that the calendar bounds. Each partition costs a file per increment."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(shuffle_partitions(spark), max(cores, 8), _MOST_SMALL_STATE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a state that grows with the data: on disk, unless the session chose already."""
+    return {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
 
 
 def start_stream(
@@ -40,7 +42,7 @@ def start_stream(
     handle: Handler,
     every: str | None = None,
     output_mode: str = "update",
-    large_state: bool = False,
+    config: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `handle(rows, label)` with the new or changed rows of each increment.
 
@@ -64,7 +66,7 @@ def start_stream(
         .foreachBatch(on_increment)
     )
     # A stream copies the session's settings as it starts, so they need not stay changed.
-    with _with_defaults(warehouse.spark, _STATE_ON_DISK if large_state else {}):
+    with session_settings(warehouse.spark, config or {}):
         return writer.start()
 
 
@@ -82,5 +84,7 @@ def start_upserts(
 
     def upsert(changed: DataFrame, label: str) -> None:
         overwrite_rows(table, materialize(changed), keys, label)
+        table.compact(beyond_writes=_WRITES_BETWEEN_COMPACTIONS)
 
-    return start_stream(totals, warehouse, table_name, upsert, every)
+    config = small_state(warehouse.spark)
+    return start_stream(totals, warehouse, table_name, upsert, every, config=config)

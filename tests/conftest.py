@@ -8,9 +8,8 @@ from pathlib import Path
 import pytest
 
 from cauris import settings
-from cauris.session import build_session
+from cauris.session import build_session, session_settings
 from cauris.sources.tables import StoredTable
-from tests.helpers import session_settings
 from tests.rows import write_tables
 
 

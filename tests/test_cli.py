@@ -3,7 +3,8 @@
 import pytest
 
 from cauris.cli import all_jobs, main
-from tests.helpers import session_settings, tuples
+from cauris.session import session_settings
+from tests.helpers import tuples
 from tests.rows import fetch, transfer
 
 

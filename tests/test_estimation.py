@@ -22,10 +22,10 @@ from tests.rows import day, figures, land, transfer, write_tables
 AMOUNT, FEE = "montant_source_xof", "frais_transaction_xof"
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd", "empty"])
 def data(request, sample_data, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(sample_data / "sf0.01")
+    if request.param.startswith("sf"):
+        return str(sample_data / request.param)
     tables = odd_tables() if request.param == "odd" else {}
     return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
@@ -164,8 +164,11 @@ def test_the_log_normal_fit_equals_one_on_sorted_amounts(spark, data, request, l
     expected = []
     for channel, amounts in paid(data).groupby("canal")[AMOUNT]:
         logs, count = np.log(np.sort(amounts)), len(amounts)
-        law = np.array([NormalDist(logs.mean(), logs.std()).cdf(value) for value in logs])
-        above = np.arange(1, count + 1) / count - law
+        if amounts.nunique() == 1:
+            expected.append((channel, count, logs[0], 0.0, None))
+            continue
+        law = NormalDist(logs.mean(), logs.std())
+        above = np.arange(1, count + 1) / count - [law.cdf(value) for value in logs]
         distance = max(above.max(), (1 / count - above).max())
         expected.append((channel, count, logs.mean(), logs.std(), distance))
     assert_same_rows(tuples(jobs.fit_amount_distribution(spark, data)), expected)

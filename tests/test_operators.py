@@ -18,7 +18,8 @@ from cauris.operators.latest import keep_first, keep_latest, last_known_value
 from cauris.operators.quantiles import exact_quantiles
 from cauris.operators.reports import literal_table, share_of_total
 from cauris.operators.skew import hot_keys
-from tests.helpers import assert_same_rows, physical_plan, session_settings, tuples
+from cauris.session import session_settings
+from tests.helpers import assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from cauris.errors import DataError
 from cauris.operators.reports import literal_table
 from cauris.schemas import TRANSFER_RECORD
-from cauris.session import run_together
+from cauris.session import run_together, session_settings
 from cauris.sources import files
 from cauris.sources.scratch import materialize, new_folder, temporary_results
 from cauris.sources.tables import StoredTable
 from cauris.sources.upserts import merge_newer
-from tests.helpers import session_settings, tuples
+from tests.helpers import tuples
 from tests.rows import day, payload, transfer
 
 JANUARY, FEBRUARY, MARCH = day("2024-01-01"), day("2024-02-01"), day("2024-03-01")
@@ -67,6 +67,18 @@ def test_replacing_periods_leaves_the_files_of_the_others(table, things):
     assert [folder[-10:] for folder in table.superseded()] == ["2024-01-01", "2024-02-01"]
 
 
+def test_compaction_keeps_the_rows_and_remembers_the_labels(table, things):
+    table.create(things().schema, by="on")
+    for label in "abc":
+        table.append(things((label, JANUARY, 1)), label)
+    table.compact(beyond_writes=4)
+    assert len(table.read().inputFiles()) == 3
+    table.compact(beyond_writes=3)
+    table.append(things(("c", JANUARY, 1)), "c")
+    assert len(table.read([JANUARY]).inputFiles()) == 1
+    assert tuples(table.read(), "id") == [("a",), ("b",), ("c",)]
+
+
 def test_rows_of_another_shape_and_unsafe_labels_are_refused(spark, table, things):
     with pytest.raises(FileNotFoundError):
         table.read()
