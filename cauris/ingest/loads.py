@@ -72,12 +72,18 @@ def replace_table(rows: DataFrame, table: StoredTable) -> LoadAudit:
     return load_audit(table, table.replace(require_rows(rows, table.name)))
 
 
+def report(table: StoredTable, findings: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Add findings to an audit log, stamped with the time, and return them as stored."""
+    label = table.append(findings.withColumn("reported_at", F.current_timestamp()), load_id)
+    return table.written(label).select(*findings.columns)
+
+
 def screen_rates(
     warehouse: Warehouse, responses: DataFrame, kind: str, load_id: str | None = None
 ) -> DataFrame:
     """Parse the responses of one kind once, and add the unusable ones to the audit table."""
     screened = materialize(rates.screen_rate_responses(responses, kind))
-    warehouse.table(REJECTED_RESPONSES).append(find_bad_responses(screened, "rates"), load_id)
+    report(warehouse.table(REJECTED_RESPONSES), find_bad_responses(screened, "rates"), load_id)
     return screened
 
 
@@ -106,9 +112,9 @@ def append_transfer_batches(
 ) -> DataFrame:
     """Append the sound batches to the raw transfers, and return a report on every batch."""
     batches = transfers.screen_batches(lines)
-    table, audit = warehouse.table(RAW_TRANSFERS), warehouse.table(BATCH_VERDICTS)
+    table = warehouse.table(RAW_TRANSFERS)
     loaded = table.written(table.append(batches.rows, load_id))
-    verdicts = audit.written(audit.append(batches.verdicts, load_id))
+    verdicts = report(warehouse.table(BATCH_VERDICTS), batches.verdicts, load_id)
     return transfers.batch_report(verdicts, loaded)
 
 
@@ -116,7 +122,7 @@ def append_transfer_batches(
 def replace_transfers(warehouse: Warehouse, lines: DataFrame) -> LoadAudit:
     """Replace the raw transfers with the sound batches."""
     batches = transfers.screen_batches(lines)
-    warehouse.table(BATCH_VERDICTS).append(batches.verdicts)
+    report(warehouse.table(BATCH_VERDICTS), batches.verdicts)
     return replace_table(batches.rows, warehouse.table(RAW_TRANSFERS))
 
 
@@ -146,6 +152,6 @@ def replace_indicators(
 ) -> LoadAudit:
     """Replace the yearly country table. It is never appended to, as past years get revised."""
     screened = materialize(indicators.screen_indicator_responses(responses))
-    warehouse.table(REJECTED_RESPONSES).append(find_bad_responses(screened, "indicators"))
+    report(warehouse.table(REJECTED_RESPONSES), find_bad_responses(screened, "indicators"))
     figures = materialize(indicators.yearly_figures(screened, countries, first_year, last_year))
     return replace_table(figures, warehouse.table(RAW_INDICATORS))

@@ -42,6 +42,6 @@ def merge_transfer_batches(warehouse: Warehouse, raw: DataFrame, lines: DataFram
     if not table.exists():
         table.replace(current_transfers(raw), by="date_transfert", grain=grain_for(raw))
     batches = screen_batches(lines)
-    warehouse.table(loads.BATCH_VERDICTS).append(batches.verdicts)
+    loads.report(warehouse.table(loads.BATCH_VERDICTS), batches.verdicts)
     candidates = keep_latest(batches.rows, _ID, ["charge_le", *ORIGIN]).drop(*ORIGIN)
     return merge_newer(table, candidates, _ID, version=["charge_le"])

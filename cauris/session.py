@@ -18,7 +18,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # One build of the warehouse compiles several times the 100 classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -113,7 +113,8 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Add the rows to the table, creating it if need be, and return the label of the write."""
-        self.create(rows.schema)
+        if not self.exists():
+            return self.replace(rows, label)
         return self._write(rows, "append", label, self._layout() | {"periods": []})
 
     def replace_periods(

@@ -10,9 +10,9 @@ VIEW, TABLE = "view", "table"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Let SQL in this session select from the rows by name, and return that view."""
+    """Let SQL in this session select from the rows by name, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 class Warehouse:

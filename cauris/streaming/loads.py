@@ -43,8 +43,9 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each distinct transfer record once, however far apart its copies arrive.
 
-    That takes remembering every record. The state holds a 32-byte digest of each, on disk, so an
-    increment costs lookups for its own rows and never a scan of the table.
+    That takes remembering every record. The state is on disk, so an increment costs lookups for
+    its own rows and never a scan of the table. It is an aggregate because `dropDuplicates` would
+    send all the copies of a record to one task, whereas an aggregate merges them on the way.
     """
     records = clean_transfers(raw)
     table = warehouse.table(DISTINCT_TRANSFERS)
@@ -57,7 +58,13 @@ def start_deduplication(
         else:
             table.append(unseen, label)
 
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*records.columns)), 256))
-    unseen = records.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    # In a stream, the current time names the increment, and is the same when that is replayed.
+    unseen = (
+        records.withColumn("increment", F.current_timestamp())
+        .groupBy(*records.columns)
+        .agg((F.min("increment") == F.max("increment")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
     config = large_state(warehouse.spark)
     return start_stream(unseen, warehouse, DISTINCT_TRANSFERS, append, every, config=config)

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from cauris import settings
 from cauris.session import build_session, session_settings
 from cauris.sources.tables import StoredTable
+from tests.helpers import AS_IF_LARGE
 from tests.rows import write_tables
 
 
@@ -17,7 +17,11 @@ from tests.rows import write_tables
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny queries, for which start-up costs outweigh throughput.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with summer time, so that a result which leans on the zone is caught.
@@ -48,14 +52,7 @@ def warehouse_dir(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for huge ones: no broadcast, hot keys, many blocks."""
-    limits = {
-        settings.BROADCAST_BYTES: "0",
-        settings.HOT_KEY_ROWS: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,8 +9,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cauris import settings
 from cauris.schemas import TABLES
 
+# Makes small tables take the paths meant for huge ones: no broadcast, hot keys, many blocks.
+AS_IF_LARGE = {
+    settings.BROADCAST_BYTES: "0",
+    settings.HOT_KEY_ROWS: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""

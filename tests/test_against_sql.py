@@ -1,17 +1,18 @@
 """Every job that SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cauris.errors import DataError
 from cauris.ingest import jobs as ingest
 from cauris.plans import jobs as plans
-from tests.helpers import assert_matches_sql
+from cauris.session import session_settings
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
 from tests.statements import STATEMENTS
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 REFUSING_EMPTY_INPUT = {
     plans.run_end_to_end,
     ingest.load_raw_tables,
@@ -23,36 +24,32 @@ REFUSING_EMPTY_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@every_job
-def test_on_the_sample_tables(spark, sample_data, job):
-    data_dir = str(sample_data / "sf0.01")
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
-
-
-@every_job
-def test_on_odd_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
-
-
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    if job in REFUSING_EMPTY_INPUT:
-        with pytest.raises(DataError):
-            job(spark, empty_dir)
-    else:
-        assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
-
-
-@every_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_the_paths_for_large_data(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+def comparisons(request, spark, sample_data, tmp_path_factory):
+    """The selected comparisons, run side by side: each alone would leave most cores idle."""
+    odd = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    folders = {
+        "sample": str(sample_data / "sf0.01"),
+        "odd": odd,
+        "odd_as_if_large": odd,
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(job, tables: str) -> None:
+        session, data_dir = spark.newSession(), folders[tables]
+        if tables == "empty" and job in REFUSING_EMPTY_INPUT:
+            with pytest.raises(DataError):
+                job(session, data_dir)
+            return
+        with session_settings(session, AS_IF_LARGE if tables == "odd_as_if_large" else {}):
+            assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "odd_as_if_large", "empty"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_the_job_matches_its_statement(request, comparisons, job, tables):
+    comparisons[request.node].result()

@@ -130,13 +130,15 @@ def test_only_a_strictly_newer_line_replaces_a_transfer(spark, make_data):
     ],
 )
 def test_a_stopped_or_repeated_merge_gives_the_same_table(
-    spark, make_data, warehouse_dir, stopping_at, job, table
+    spark, make_data, tmp_path, stopping_at, job, table
 ):
     data = make_data(**odd_tables())
     expected = tuples(job(spark, data))
-    with stopping_at(4):
-        job(spark, data, warehouse_dir)
-    assert tuples(job(spark, data, warehouse_dir)) == expected
+    for nth, write in enumerate(["starting_table", "audit", "merge"], start=1):
+        warehouse_dir = str(tmp_path / write)
+        with stopping_at(nth):
+            job(spark, data, warehouse_dir)
+        assert tuples(job(spark, data, warehouse_dir)) == expected
     assert set(tuples(job(spark, data, warehouse_dir), "action")) == {("kept",)}
     stored = Warehouse(spark, warehouse_dir).table(table).read()
     assert tuples(stored) == [row[:-1] for row in expected]

@@ -115,5 +115,5 @@ def test_rejects_are_reported_and_do_not_stop_a_stream(spark, make_data, warehou
     warehouse = Warehouse(spark, warehouse_dir)
     rejected = warehouse.table(loads.REJECTED_RESPONSES).read()
     assert tuples(rejected, "response_id", "reason") == [(2, "http_error")]
-    verdicts = warehouse.table(loads.BATCH_VERDICTS).read()
+    verdicts = warehouse.table(loads.BATCH_VERDICTS).read().drop("reported_at")
     assert tuples(verdicts) == [(1, 1, 0, True), (2, 2, 1, False)]
