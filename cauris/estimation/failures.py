@@ -56,7 +56,9 @@ def predict_transfer_failure(transfers: DataFrame, cutoff: date) -> DataFrame:
     """
     settled = _with_features(settled_transfers(transfers))
     is_past = F.col("date_transfert") < cutoff
-    profiles = materialize(settled.where(is_past).groupBy(*_FEATURES, "failed").count())
+    counts = settled.where(is_past).groupBy(*_FEATURES, "failed").count()
+    # A fixed order makes the fit's floating-point sums, and so its result, repeatable.
+    profiles = materialize(counts.orderBy(*counts.columns))
     outcomes = dict(profiles.groupBy("failed").agg(F.sum("count")).collect())
     rows = sum(outcomes.values())
 

@@ -15,8 +15,8 @@ from cauris.sources.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Below this size, doubles are less than 10^-9 apart, so each names a single amount.
-_UNAMBIGUOUS_BELOW = 2**23
+# Below this size, doubles are well under 10^-9 apart, so each names a single amount.
+_UNAMBIGUOUS_BELOW = 2**22
 
 # 2^16 registers give a standard error of 0.4% in a summary of 32 KB.
 _REGISTER_BITS = 16

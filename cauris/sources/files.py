@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
 from cauris.errors import DataError
 from cauris.operators.joins import lookup
@@ -25,20 +25,24 @@ _COMPLETE = "_COMPLETE"
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of JSON-lines files in the shape of the `transfer_batches` table.
+    """A folder of JSON-lines files in the shape of the `transfer_batches` table."""
+    return number_lines(with_file_details(spark.read.text(folder)))
 
-    Each file is a batch: its id is the hash of its path and its landing time is when it was last
-    modified. Large files are read in pieces, and their lines numbered without being shuffled.
-    """
-    read = spark.read.text(folder).select(
+
+def with_file_details(text: DataFrame) -> DataFrame:
+    """Make each text file a batch, named by the hash of its path and landed when last modified."""
+    return text.select(
         F.xxhash64("_metadata.file_path").alias("batch_id"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("payload"),
     )
+
+
+def number_lines(as_read: DataFrame) -> DataFrame:
+    """Number each file's lines from 1 without shuffling them, even if it was read in pieces."""
     # Stored, because a second read could cut the files into different pieces.
-    lines = materialize(read)
+    lines = materialize(as_read.withColumn("read_order", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("batch_id").orderBy("piece"))
     pieces = (
         lines.groupBy("batch_id", "piece")
@@ -76,7 +80,10 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     begun = _begun(exports)
     number = int(begun[-1].removeprefix(_EXPORT_PREFIX)) + 1 if begun else 1
     name = f"{_EXPORT_PREFIX}{number:08d}"
-    rows.write.options(**_CSV_DIALECT, emptyValue="").csv(f"{exports.path}/{name}")
+    # The CSV writer would print a decimal zero as 0E-9, whereas a cast spells every digit out.
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    plain = rows.withColumns({column: F.col(column).try_cast("string") for column in decimals})
+    plain.write.options(**_CSV_DIALECT, emptyValue="").csv(f"{exports.path}/{name}")
     exports.write_text(f"{name}/{_COMPLETE}", "")
     return f"{exports.path}/{name}"
 

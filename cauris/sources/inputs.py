@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cauris.operators.reports import literal_table
 from cauris.schemas import TABLES
 from cauris.sources.folders import Folder
+from cauris.sources.standard_lists import STANDARD_LISTS
 from cauris.sources.tables import StoredTable
 
 
@@ -11,11 +13,14 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole input table under its declared schema.
 
     The folder may also serve as the warehouse. A table that the loads have stored there is then
-    the one that is read, so every report sees what was loaded.
+    the one that is read, so every report sees what was loaded. A missing list of countries,
+    currencies or channels is replaced by the standard one.
     """
     loaded = StoredTable(spark, f"{data_dir}/raw/{name}")
     if loaded.exists():
         return loaded.read().select(*TABLES[name].fieldNames())
+    if name in STANDARD_LISTS and not has_input(spark, data_dir, name):
+        return literal_table(spark, STANDARD_LISTS[name], TABLES[name].toDDL())
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

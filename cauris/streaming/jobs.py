@@ -29,13 +29,23 @@ def stream_ingest_rates(
 
 
 def stream_ingest_transfers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    every: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Append newly landed batches that fit the schema to the raw transfers, exactly once."""
+    """Append newly landed batches that fit the schema to the raw transfers, exactly once.
+
+    The batches are the JSON-lines files of `landing_dir`, or else the table of landed lines.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    # All new files make one increment, as the lines of a batch may be spread over several.
-    lines = stream_table(spark, data_dir, "transfer_batches")
-    loads.start_transfer_ingest(lines, warehouse, every).awaitTermination()
+    if landing_dir:
+        loads.start_landing_ingest(landing_dir, warehouse, every).awaitTermination()
+    else:
+        # All new files make one increment, as the lines of a batch may be spread over several.
+        lines = stream_table(spark, data_dir, "transfer_batches")
+        loads.start_transfer_ingest(lines, warehouse, every).awaitTermination()
     return warehouse.table(RAW_TRANSFERS).read().select(*ORIGIN, *TRANSFER_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cauris.ingest import loads, rates
 from cauris.plans.staging import clean_transfers
 from cauris.schemas import LOADED_TRANSFER, RATE_RECORD
+from cauris.sources import files
 from cauris.sources.warehouse import Warehouse
 from cauris.streaming.runner import large_state, start_stream
 
@@ -38,6 +39,19 @@ def start_transfer_ingest(
     return start_stream(lines, warehouse, loads.RAW_TRANSFERS, load, every)
 
 
+def start_landing_ingest(
+    landing_dir: str, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append each sound JSON-lines file that appears in a folder to the raw transfers."""
+    warehouse.table(loads.RAW_TRANSFERS).create(LOADED_TRANSFER)
+
+    def load(increment: DataFrame, label: str) -> None:
+        loads.append_transfer_batches(warehouse, files.number_lines(increment), label)
+
+    lines = files.with_file_details(warehouse.spark.readStream.text(landing_dir))
+    return start_stream(lines, warehouse, f"{loads.RAW_TRANSFERS}.files", load, every)
+
+
 def start_deduplication(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

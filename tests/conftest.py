@@ -41,7 +41,7 @@ def sample_data() -> Path:
 
 @pytest.fixture
 def make_data(tmp_path):
-    """Write a data folder from rows given by table name; other tables are empty or standard."""
+    """Write a data folder from rows given by table name; the rest are empty or short lists."""
     return lambda **tables: write_tables(tmp_path / "data", **tables)
 
 

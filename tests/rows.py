@@ -14,7 +14,7 @@ from cauris.schemas import TABLES, TRANSFER_COLUMNS
 
 RECEIVED, INBOUND_COST = "BX.TRF.PWKR.CD.DT", "SI.RMT.COST.IB.ZS"
 
-STANDARD_LISTS = {
+SHORT_LISTS = {
     "ref_pays": [
         ("Senegal", "SEN", "UEMOA", "XOF"),
         ("Cote d'Ivoire", "CIV", "UEMOA", "XOF"),
@@ -123,7 +123,7 @@ def land(data_dir: str | Path, name: str, rows: list[tuple] | pa.Table) -> None:
 def write_tables(data_dir: Path, **tables: list[tuple]) -> str:
     """Write a whole data folder, with the rows of each table dealt into up to three files."""
     for name in TABLES:
-        rows = (STANDARD_LISTS | tables).get(name, [])
+        rows = (SHORT_LISTS | tables).get(name, [])
         files = min(3, len(rows)) if name in tables and rows else 1
         for start in range(files):
             land(data_dir, name, rows[start::files])

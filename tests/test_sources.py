@@ -1,6 +1,7 @@
 """Stored tables, scratch space and text files."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -159,6 +160,13 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     assert sorted(by_python) == tuples(rows)
 
 
+def test_amounts_and_dates_are_exported_in_plain_notation(spark, tmp_path):
+    values = [(JANUARY, Decimal(0), Decimal("-0.000000025"))]
+    rows = literal_table(spark, values, "on date, a decimal(38,9), b decimal(38,9)")
+    (part,) = Path(files.export_csv(rows, str(tmp_path))).glob("*.csv")
+    assert part.read_text() == "on,a,b\n2024-01-01,0.000000000,-0.000000025\n"
+
+
 def test_an_export_takes_over_only_once_it_is_complete(spark, tmp_path):
     numbers = spark.range(4).select("id")
     files.export_csv(numbers, str(tmp_path))

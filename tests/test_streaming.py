@@ -69,6 +69,23 @@ def test_a_stream_that_keeps_running_picks_up_new_files(spark, make_data):
         query.stop()
 
 
+def test_each_file_of_a_landing_folder_is_loaded_once(spark, tmp_path, warehouse_dir, stopping_at):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def loaded():
+        table = jobs.stream_ingest_transfers(spark, "", warehouse_dir, landing_dir=str(landing))
+        return tuples(table, "transfert_id", "line_no")
+
+    (landing / "first.jsonl").write_text(f"{payload('a')}\n{payload('b')}\n")
+    (landing / "broken.jsonl").write_text(f"{payload('c')}\n{{\n")
+    assert loaded() == [("a", 1), ("b", 2)]
+    (landing / "second.jsonl").write_text(payload("d"))
+    with stopping_at(1, after=True):
+        loaded()
+    assert loaded() == [("a", 1), ("b", 2), ("d", 1)]
+
+
 def test_a_transfer_leaves_its_old_total(spark, make_data, warehouse_dir):
     data = make_data(transferts=[transfer("t1", status="PENDING")])
     totals = jobs.stream_transfer_status(spark, data, warehouse_dir)

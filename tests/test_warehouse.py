@@ -110,6 +110,13 @@ def test_the_calendar(spark):
         calendar_dimension(spark, monday, sunday)
 
 
+def test_a_folder_without_lists_gets_the_standard_ones(spark, tmp_path):
+    land(tmp_path, "transferts", [transfer("t1", to="Burkina Faso", currency="XOF")])
+    costs = jobs.channel_costs(spark, str(tmp_path))
+    labels = tuples(costs, "libelle_canal", "type_corridor", "zone_cible")
+    assert labels == [("Mobile Money", "Sans risque de change", "UEMOA")]
+
+
 def test_a_stopped_build_is_completed_and_reloaded_rates_change_nothing(
     spark, models, make_data, warehouse_dir, stopping_at
 ):
