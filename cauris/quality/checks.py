@@ -4,8 +4,11 @@ A null offends only `not_null`.
 """
 
 import logging
+import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from cauris.errors import QualityError
 from cauris.operators.joins import lookup
 from cauris.operators.reports import literal_table, stack
+from cauris.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -131,15 +135,23 @@ class CheckResults:
         )
 
 
-def run_checks(models: Models, checks: Sequence[Check]) -> CheckResults:
-    """Count the failures of all the checks in one query, in which each reads only its column."""
-    if not checks:
-        return CheckResults()
+def _count_failures(models: Models, checks: Sequence[Check]) -> CheckResults:
     tagged = stack(
         check.offenders(models).select(F.lit(number).alias("check"))
         for number, check in enumerate(checks)
     )
     counts = dict(tagged.groupBy("check").count().collect())
-    results = CheckResults({check: counts.get(number, 0) for number, check in enumerate(checks)})
+    return CheckResults({check: counts.get(number, 0) for number, check in enumerate(checks)})
+
+
+def run_checks(models: Models, checks: Sequence[Check]) -> CheckResults:
+    """Count the failures of all the checks: one query per model, each check reading one column."""
+    if not checks:
+        return CheckResults()
+    by_model = defaultdict(list)
+    for check in checks:
+        by_model[check.model].append(check)
+    queries = [partial(_count_failures, models, group) for group in by_model.values()]
+    results = reduce(operator.or_, run_together(models[checks[0].model].sparkSession, queries))
     log.info("%d of %d checks failed", len(results.failed), len(checks))
     return results
