@@ -7,13 +7,14 @@ from cauris.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
 from cauris.functions.columns import ceil_div
 from cauris.operators import ordered
 from cauris.plans.staging import QUOTE
+from cauris.sources.scratch import materialize
 
 
 def rate_revision_history(fetches: DataFrame) -> DataFrame:
     """Each quote's successive values, with the interval over which each was the current one."""
     order = ["recupere_le", "taux"]
     instants = fetches.groupBy(*QUOTE, "recupere_le").agg(F.max("taux").alias("taux"))
-    blocks = ordered.split_hot_groups(instants, QUOTE, order)
+    blocks = ordered.split_hot_groups(materialize(instants), QUOTE, order)
     marked = ordered.with_previous(blocks, QUOTE, order).withColumn(
         "opens", ~F.col("taux").eqNullSafe(F.col("previous.taux"))
     )

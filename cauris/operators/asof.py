@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cauris.functions.columns import floor_div
+from cauris.functions.columns import ceil_div, floor_div
 from cauris.operators.joins import lookup
 from cauris.operators.ordered import BLOCK, with_next
+from cauris.sources.scratch import materialize
 
 _LEAST_BUCKETS = 16_384
+_CROWDED_ABOVE = 32
 
 
 def asof_lookup(
@@ -42,10 +44,39 @@ def asof_lookup(
         .drop("_next", BLOCK)
     )
     probes = rows.withColumn("_at", F.when(at > last, last).otherwise(at).cast("long"))
-    found = lookup(
-        probes.withColumn("_bucket", floor_div("_at", width)),
-        buckets,
-        [*keys, "_bucket"],
-        where=F.col("_at").between(F.col("_since"), F.col("_until")),
+    probes = probes.withColumn("_bucket", floor_div("_at", width))
+
+    cell = [*keys, "_bucket"]
+    if min(width, entry_count) > _CROWDED_ABOVE:
+        probes, buckets = _slice_crowded_buckets(probes, materialize(buckets), cell, width)
+        cell.append("_slice")
+    in_force = F.col("_at").between(F.col("_since"), F.col("_until"))
+    found = lookup(probes, buckets, cell, where=in_force)
+    return found.drop("_at", "_bucket", "_slice", "_since", "_until")
+
+
+def _slice_crowded_buckets(
+    probes: DataFrame, buckets: DataFrame, cell: Sequence[str], width: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each crowded bucket into as many slices as it has entries, and leave the others whole.
+
+    Entries come in bursts, and one far-off time widens every bucket. Once sliced, a row is
+    compared with no more entries than about the square root of the width.
+    """
+    steps = (
+        buckets.groupBy(*cell)
+        .count()
+        .where(F.col("count") > _CROWDED_ABOVE)
+        .select(*cell, ceil_div(F.lit(width), F.col("count")).alias("_step"))
+    )
+
+    def slice_at(time: str) -> Column:
+        offset = F.col(time) - F.col("_bucket") * width
+        inside = F.least(F.greatest(offset, F.lit(0)), F.lit(width - 1))
+        return floor_div(inside, F.coalesce("_step", F.lit(width)))
+
+    covered = F.sequence(slice_at("_since"), slice_at("_until"))
+    return (
+        lookup(probes, steps, cell).withColumn("_slice", slice_at("_at")).drop("_step"),
+        lookup(buckets, steps, cell).withColumn("_slice", F.explode(covered)).drop("_step"),
     )
-    return found.drop("_at", "_bucket", "_since", "_until")

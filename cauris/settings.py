@@ -45,6 +45,7 @@ SEED = 42
 
 BROADCAST_BYTES = "spark.cauris.broadcastBytes"
 HOT_KEY_ROWS = "spark.cauris.hotKeyRows"
+DATABASE = "spark.cauris.database"
 
 
 def auto_broadcast_bytes(spark: SparkSession) -> int:
@@ -62,6 +63,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def database(spark: SparkSession) -> str | None:
+    """The catalog database, if any, in which other tools find the published tables."""
+    return spark.conf.get(DATABASE, None)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -15,6 +15,11 @@ class Folder:
     def _at(self, relative: str = ""):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme, so that it means the same to any process."""
+        return self._files.makeQualified(self._at()).toString()
+
     def create(self, relative: str = "") -> None:
         """Create the folder, or one inside it, unless it exists."""
         self._files.mkdirs(self._at(relative))

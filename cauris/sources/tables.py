@@ -13,6 +13,7 @@ files stay for readers that still use them; `superseded` lists them for a retent
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -27,6 +28,8 @@ from cauris.functions.clock import utc_date
 from cauris.sources.folders import Folder
 from cauris.sources.scratch import estimated_bytes
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _PERIOD = "period"
 _DAILY_GRAIN_BYTES = 64 * 2**30
@@ -76,7 +79,11 @@ class StoredTable:
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
-        return self._scan([write.folder for write in self._published() if write.label == label])
+        return self._scan([self._folder_of(label)])
+
+    def location(self, label: str) -> str:
+        """The plain Parquet folder that the write with this label filled."""
+        return f"{self.folder.uri}/{self._folder_of(label)}"
 
     def superseded(self) -> list[str]:
         """The folders whose rows later writes have replaced."""
@@ -150,6 +157,9 @@ class StoredTable:
         self._seen_published |= {name for name in unsure if self.folder.has(f"{name}/{_MARKER}")}
         return [write for write in begun if write.folder in self._seen_published]
 
+    def _folder_of(self, label: str) -> str:
+        return {write.label: write.folder for write in self._published()}[label]
+
     def _layout(self, write: _Write | None = None) -> dict:
         writes = [write] if write else self._published()
         if not writes:
@@ -189,6 +199,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, label: str | None, layout: dict) -> str:
         label = label or uuid.uuid4().hex[:12]
         if self.holds(label):
+            log.warning("%s already holds the write %s, so nothing is written", self.name, label)
             return label
         expected = StructType.fromJson(layout["schema"]).simpleString()
         if rows.schema.simpleString() != expected:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cauris import settings
 from cauris.sources.folders import Folder
 from cauris.sources.scratch import new_folder
 from cauris.sources.tables import StoredTable
@@ -40,11 +41,20 @@ class Warehouse:
     def publish_model(self, rows: DataFrame, name: str, kind: str = TABLE) -> DataFrame:
         """Publish a model as a view or as a fully replaced table, and return what was published.
 
-        Either way, SQL in this session can then select from it by name.
+        Either way, SQL in this session can then select from it by name. If
+        `spark.cauris.database` is set, a lasting view there follows a table's newest version.
         """
         if kind not in (VIEW, TABLE):
             raise ValueError(f"a model is a {VIEW} or a {TABLE}, not {kind!r}")
         if kind == TABLE:
             table = self.table(f"marts.{name}")
-            rows = table.written(table.replace(rows))
+            label = table.replace(rows)
+            self._point_catalog_at(name, table.location(label))
+            rows = table.written(label)
         return publish_view(rows, name)
+
+    def _point_catalog_at(self, name: str, location: str) -> None:
+        if database := settings.database(self.spark):
+            files = f"parquet.`{location.replace('`', '``')}`"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM {files}")

@@ -110,10 +110,11 @@ def test_a_hot_group_is_cut_into_blocks_and_the_others_are_left_whole(lopsided):
     assert sum(blocks.values()) == 3_000 and max(blocks.values()) < 600
 
 
-@pytest.mark.parametrize("reach", [50, 10**13])
+@pytest.mark.parametrize("reach", [50, 10**6, 10**13])
 def test_the_asof_join_finds_the_latest_entry_at_or_before(spark, reach):
     draw = random.Random(3)
-    entries = sorted({(draw.choice("ab"), draw.randint(-reach, reach)) for _ in range(40)})
+    times = [draw.randint(-limit, limit) for limit in [reach] * 40 + [reach // 10_000] * 200]
+    entries = sorted({(draw.choice("ab"), since) for since in times})
     probes = [(key, since + step) for key, since in entries for step in (-1, 0, 1)]
     probes += [("a", 3 * reach), ("b", -3 * reach), ("unknown", 0), (None, 0), ("a", None)]
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cauris import settings
 from cauris.errors import DataError
 from cauris.operators.reports import literal_table
 from cauris.schemas import TRANSFER_RECORD
@@ -18,6 +19,7 @@ from cauris.sources import files
 from cauris.sources.scratch import materialize, new_folder, temporary_results
 from cauris.sources.tables import StoredTable
 from cauris.sources.upserts import merge_newer
+from cauris.sources.warehouse import Warehouse
 from tests.helpers import tuples
 from tests.rows import day, payload, transfer
 
@@ -102,6 +104,14 @@ def test_a_merge_moves_a_row_out_of_its_old_partition(table, things):
     assert tuples(again, "action") == [("kept",)] * 3
 
 
+def test_the_catalog_follows_the_newest_version_of_a_published_table(spark, tmp_path, things):
+    warehouse = Warehouse(spark, str(tmp_path / "some place"))
+    with session_settings(spark, {settings.DATABASE: "reporting"}):
+        for version in (1, 2):
+            warehouse.publish_model(things(("a", JANUARY, version)), "things")
+    assert tuples(spark.newSession().table("reporting.things")) == [("a", JANUARY, 2)]
+
+
 def test_a_block_removes_its_own_intermediate_results_only(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
