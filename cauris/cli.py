@@ -32,9 +32,9 @@ _OPTION_TYPES = {
 }
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Job]:
     """Every job by name. A job takes a session and a data folder, and returns a DataFrame."""
-    modules = (importlib.import_module(f"cauris.{package}.jobs") for package in _PACKAGES)
+    modules = (importlib.import_module(f"cauris.{package}.jobs") for package in packages)
     return {
         name: job
         for module in modules
@@ -71,9 +71,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 @temporary_results()
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _PACKAGES) -> int:
     """Run one job, and show or write its result. The exit status is 1 if the data stopped it."""
-    jobs = all_jobs()
+    jobs = all_jobs(packages)
     options = vars(_parser(jobs).parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -45,11 +45,15 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small text file that appears under its name only once it is complete."""
-        draft = self._at(f"{relative}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{relative}.draft"
+        stream = self._files.create(self._at(draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._at(relative)):
-            raise OSError(f"could not create {self.path}/{relative}")
+        self.rename(draft, relative)
+
+    def rename(self, relative: str, to: str) -> None:
+        """Give something in the folder a name that is not in use."""
+        if self.has(to) or not self._files.rename(self._at(relative), self._at(to)):
+            raise OSError(f"could not create {self.path}/{to}")

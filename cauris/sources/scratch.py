@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,18 @@ def temporary_results() -> Iterator[None]:
             stage.remove()
 
 
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store the rows that it returns and remove its other intermediate results."""
+
+    @wraps(build)
+    def storing(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with temporary_results():
+            return outside.run(materialize, build(*arguments, **options))
+
+    return storing
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, from the files behind them. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
