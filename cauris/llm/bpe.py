@@ -8,6 +8,7 @@ A partition is worked off in pieces of bounded size, which does not change any r
 
 import heapq
 import json
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cauris.llm.batches import list_array, offsets_of, pieces
 from cauris.llm.corpus import text_or_empty
@@ -29,7 +31,7 @@ from cauris.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # How byte-level tokenizers split a text into words before merging.
-_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _PIECE_BYTES = 6 * 2**20
 _PIECE_TOKENS = 2**20
@@ -103,6 +105,18 @@ def decode(
     return _convert(rows, F.col(ids).cast("array<int>"), into, StringType(), _PIECE_TOKENS, decoder)
 
 
+def split_words(text: str) -> list[str]:
+    """The stretches of a text within which pairs are merged.
+
+    Whether a very new character is a letter depends on the Unicode version. A text that holds one
+    is therefore split by the slower splitter of the library that defines the format.
+    """
+    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+        return _WORD.findall(text)
+    places = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    return [text[start:end] for _, (start, end) in places]
+
+
 def _convert(
     rows: DataFrame,
     source: Column,
@@ -112,14 +126,18 @@ def _convert(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]],
 ) -> DataFrame:
     """Add a column by passing `source`, piece by piece, to a function prepared once per task."""
+    named = rows.withColumn(into, source)
+    position = named.columns.index(into)
+    # Columns travel under their positions, as `mapInArrow` cannot take a name with a dot in it.
+    numbered, own = named.toDF(*(f"_{n}" for n in range(len(named.columns)))), f"_{position}"
 
     def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = prepare()
-        for piece in pieces(batches, into, piece_size):
-            yield piece.set_column(piece.schema.get_field_index(into), into, convert(piece[into]))
+        for piece in pieces(batches, own, piece_size):
+            yield piece.set_column(position, own, convert(piece[own]))
 
-    schema = rows.withColumn(into, F.lit(None).cast(kind)).schema
-    return rows.withColumn(into, source).mapInArrow(convert_all, schema)
+    schema = numbered.withColumn(own, F.lit(None).cast(kind)).schema
+    return numbered.mapInArrow(convert_all, schema).toDF(*named.columns)
 
 
 class _Encoder:
@@ -127,7 +145,6 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words_of = regex.compile(_WORD).findall
         longest_first = sorted(vocabulary.added_ids, key=len, reverse=True)
         self.added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -152,7 +169,7 @@ class _Encoder:
     def _words(self, text: str) -> list[str]:
         words = []
         for position, part in enumerate(self.added.split(text)):
-            words += [part] if position % 2 else self.words_of(part)
+            words += [part] if position % 2 else split_words(part)
         return words
 
 
