@@ -1,13 +1,15 @@
 """Scoring texts for toxicity after their disguises have been undone.
 
-The classifier is a noisy OR over the words and word stems of the restored text: each term has its
-own chance of making a text toxic. One insult is therefore not diluted by a long text around it,
-and a long text without any does not drift towards toxic.
+Labelled texts yield a lexicon: the words and word stems that lean towards toxic texts, each with
+its log odds. A text's evidence is that of the lexicon words in its restored form, less a little for
+its length, since a long text meets any word by chance more easily. A logistic curve over the total
+and the strongest evidence gives the score. Without any such word, length changes nothing.
 """
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,29 +28,48 @@ ship_with_tasks(__name__)
 THRESHOLD = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LETTERS = (4, 6)
+_STEM_LETTERS = range(4, 8)
+_COUNTED_MENTIONS = 2
 _PIECE_BYTES = 2**20
 
-# A term is considered if its G statistic against independence from the label reaches this.
-_MIN_EVIDENCE = 11.0
-# Every term is taken to occur in this many more clean texts, so needless ones fade away.
-_PRIOR_CLEAN_TEXTS = 0.5
-_FITTING_PASSES = 100
-_NEGLIGIBLE_CHANCE = 0.01
+# The G statistic at which a term's leaning counts; chance alone reaches it once in 5,000 terms.
+_MIN_SIGNIFICANCE = 14.0
+_RIDGE = 0.1
+_NEWTON_STEPS = 40
+
+
+class Lexicon:
+    """Terms with their log odds, and the mean number of distinct words in the texts behind them."""
+
+    def __init__(self, weights: Mapping[str, float], usual_words: float):
+        self.weights = {term: weight for term, weight in weights.items() if weight > 0}
+        self.usual_words = usual_words
+        self._beginnings = {term[: _STEM_LETTERS.start] for term in self.weights}
+
+    def features(self, restored: str) -> list[float]:
+        """A constant, the logarithm of the text's total evidence, and its strongest evidence."""
+        words, total, strongest = Counter(_WORD.findall(restored)), 0.0, 0.0
+        beginnings, size = self._beginnings, _STEM_LETTERS.start
+        for word in [word for word in words if word[:size] in beginnings]:
+            if weight := max(self.weights.get(term, 0.0) for term in _terms([word])):
+                evidence = max(weight - math.log(len(words) / self.usual_words), 0.0)
+                total += evidence * min(words[word], _COUNTED_MENTIONS)
+                strongest = max(strongest, evidence)
+        return [1.0, math.log1p(total), strongest]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, each term's chance of making a text toxic, and that of no term."""
+    """What restores a text, what weighs its words, and the coefficients of their features."""
 
     character_model: np.ndarray
-    chances: dict[str, float]
-    background: float
+    lexicon: Lexicon
+    coefficients: np.ndarray
 
 
 @temporary_results()
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, max_terms: int = 4096
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, max_terms: int = 16_384
 ) -> ToxicityModel:
     """Fit the character model on all documents, and the classifier on labelled ones.
 
@@ -57,44 +78,30 @@ def fit_toxicity(
 
     A label without id, value or document is ignored. Copies of a text count once, as toxic if any
     label says so, and of several texts under one id the first in order counts. Without toxic
-    examples, every text gets the same low score.
+    examples, every text gets the same score, of at most a half.
     """
     character_model = fit_character_model(docs)
-    sample = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
-    )
-    examples = (
-        readable_texts(docs)
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.min("text").alias("text"))
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-    )
 
-    def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def restore_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(character_model).restore
         for piece in pieces(batches, "text", _PIECE_BYTES):
-            terms = [list(_terms(restore(text.as_py()))) for text in piece["text"]]
-            yield piece.set_column(0, "terms", pa.array(terms, pa.list_(pa.string())))
+            texts = [restore(text) for text in piece["text"].to_pylist()]
+            words = [len(set(_WORD.findall(text))) for text in texts]
+            yield pa.record_batch({"text": texts, "toxic": piece["toxic"], "words": words})
 
-    described = materialize(examples.mapInArrow(list_terms, "terms array<string>, toxic boolean"))
-    return ToxicityModel(character_model, *_fit_noisy_or(described, max_terms))
+    chosen = _training_texts(docs, labels, max_training_rows)
+    examples = materialize(chosen.mapInArrow(restore_all, "text string, toxic boolean, words long"))
+    return ToxicityModel(character_model, *_fit_classifier(examples, max_terms))
 
 
 def toxic_chance(model: ToxicityModel, text: str = "text") -> Column:
-    """The chance that a whole text is toxic. A null or empty one gets the background chance."""
+    """The chance that a whole text is toxic. Null and empty ones score like any harmless text."""
 
     def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restore, known = Restorer(model.character_model).restore, set(model.chances)
+        restore = Restorer(model.character_model).restore
         for texts in batches:
-            present = (sorted(known & _terms(restore(one.as_py()))) for one in texts)
-            spared = (math.prod(1 - model.chances[term] for term in own) for own in present)
-            yield pa.array((1 - (1 - model.background) * one for one in spared), pa.float64())
+            features = [model.lexicon.features(restore(one.as_py())) for one in texts]
+            yield pa.array(_logistic(np.reshape(features, (-1, 3)), model.coefficients))
 
     return F.arrow_udf(score_all, "double")(F.make_valid_utf8(text_or_empty(text)))
 
@@ -113,50 +120,95 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(toxic_chance(model) < threshold)
 
 
-def _terms(restored: str) -> set[str]:
-    words = set(_WORD.findall(restored))
-    stems = {word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size}
-    return words | stems
+def _terms(words: Iterable[str]) -> set[str]:
+    words = set(words)
+    return words | {word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size}
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, int]:
-    """The terms that most surely lean towards toxic texts, with the texts that hold each."""
-    counts = (
-        examples.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
+def _logistic(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -(features * coefficients).sum(axis=1)))
+
+
+def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    sample = (
+        labels.dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows)
+    )
+    return (
+        readable_texts(docs)
+        .join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .groupBy("text")
+        .agg(F.max("toxic").alias("toxic"))
     )
-    texts, toxic = F.col("texts"), F.col("toxic")
+
+
+def _list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, "text", _PIECE_BYTES):
+        terms = [list(_terms(_WORD.findall(text))) for text in piece["text"].to_pylist()]
+        yield piece.select(["toxic"]).append_column("terms", pa.array(terms, pa.list_(pa.string())))
+
+
+def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
+    """How far a term in so many toxic and clean texts raises the odds; 0 unless it surely does."""
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.coalesce(2 * seen * F.log(F.try_divide(seen, texts * share)), F.lit(0.0))
+        return F.zeroifnull(2 * seen * F.log(F.try_divide(seen, (toxic + clean) * share)))
 
-    evidence = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
-    telling = counts.where((toxic > texts * (1 + toxic_share) / 2) & (evidence >= _MIN_EVIDENCE))
-    return {row.term: row.texts for row in telling.orderBy(-evidence, "term").take(max_terms)}
+    significance = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    odds = F.try_divide(toxic / toxic_share + 1, clean / (1 - toxic_share) + 1)
+    return F.when((toxic > clean) & (significance >= _MIN_SIGNIFICANCE), F.log(odds)).otherwise(0.0)
 
 
-def _fit_noisy_or(examples: DataFrame, max_terms: int) -> tuple[dict[str, float], float]:
-    """Expectation-maximisation: share the blame for each toxic text among its terms, and repeat.
+def _fit_classifier(examples: DataFrame, max_terms: int) -> tuple[Lexicon, np.ndarray]:
+    """Count the terms in Spark, then fit the curve on three numbers per example.
 
-    Clean texts enter through counts alone, so only the telling terms of toxic ones are collected.
+    Each example is weighed by the lexicon that the others would give. By its own, a toxic text
+    would vouch for whatever rare words it happens to hold.
     """
-    texts, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    background = (toxic + 0.5) / (texts + 1)
-    holders = _telling_terms(examples, toxic / max(texts, 1), max_terms)
-    if not holders:
-        return {}, background
-    own_terms = F.array_intersect(F.split(F.lit(" ".join(holders)), " "), "terms")
-    blamed = sorted(row[0] for row in examples.where("toxic").select(own_terms).collect())
-    number_of = {term: number for number, term in enumerate(holders)}
-    text = np.repeat(np.arange(toxic), [len(terms) for terms in blamed])
-    term = np.array([number_of[term] for terms in blamed for term in terms])
-    exposure = np.array(list(holders.values())) + _PRIOR_CLEAN_TEXTS
-    chances = np.full(len(holders), 0.5)
-    for _ in range(_FITTING_PASSES):
-        spared = np.exp(np.bincount(text, np.log1p(-chances)[term], toxic))
-        weight = 1 / (1 - (1 - background) * spared)
-        chances = chances * np.bincount(term, weight[text]) / exposure
-        background = (background * weight.sum() + 0.5) / (texts + 1)
-    fitted = zip(holders, chances.tolist())
-    return {name: one for name, one in fitted if one > _NEGLIGIBLE_CHANCE}, float(background)
+    share, usual_words = examples.agg(F.avg(F.col("toxic").cast("int")), F.avg("words")).first()
+    if not (usual_words and 0 < share < 1):
+        return Lexicon({}, 1.0), np.array([-4.0 if share == 0 else 0.0, 0.0, 0.0])
+    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    terms = (
+        examples.mapInArrow(_list_terms, "toxic boolean, terms array<string>")
+        .select("toxic", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(
+            _log_odds(toxic, clean, share).alias("all"),
+            _log_odds(toxic - 1, clean, share).alias("less_a_toxic"),
+            _log_odds(toxic, F.greatest(clean - 1, F.lit(0)), share).alias("less_a_clean"),
+            toxic.alias("support"),
+        )
+        .where(F.col("less_a_clean") > 0)
+        .orderBy(F.desc("support"), "term")
+        .take(max_terms)
+    )
+    lexicon, *by_label = (
+        Lexicon({row.term: row[counted] for row in terms}, usual_words)
+        for counted in ("all", "less_a_clean", "less_a_toxic")
+    )
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text", _PIECE_BYTES):
+            labelled = zip(piece["text"].to_pylist(), piece["toxic"].to_pylist())
+            rows = [[*by_label[label].features(text), float(label)] for text, label in labelled]
+            yield pa.record_batch({"row": rows})
+
+    described = examples.mapInArrow(describe, "row array<double>").collect()
+    rows = np.array(sorted(row for (row,) in described))
+    return lexicon, _fit_logistic(rows[:, :-1], rows[:, -1])
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    coefficients, ridge = np.zeros(features.shape[1]), _RIDGE * np.eye(features.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = _logistic(features, coefficients)
+        curvature = (features.T * chances * (1 - chances)) @ features + ridge
+        slope = features.T @ (labels - chances) - ridge @ coefficients
+        coefficients += np.linalg.solve(curvature, slope)
+    return coefficients
