@@ -65,8 +65,10 @@ class DigestIndex:
     def unseen(self, digests: DataFrame, table: str) -> DataFrame:
         """(digest, keep_id) of the texts that the opened index lacks, by sort-merge anti-join."""
         distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        known = self.spark.table(table).hint("merge")
-        return distinct.repartition(self.buckets, "digest").join(known, "digest", "left_anti")
+        dealt = distinct.repartition(self.buckets, "digest")
+        # Without an aggregate above it, Spark would join before the repartition and move the index.
+        arriving = dealt.groupBy("digest").agg(F.min("keep_id").alias("keep_id"))
+        return arriving.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
 
     def append(self, digests: DataFrame) -> None:
         """Add the texts that are new, each under the least id that brings it."""
