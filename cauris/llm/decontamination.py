@@ -126,7 +126,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap())
     )
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
+) -> DataFrame:
     """For each row: doc_id, contaminated, n_items, and the figures of its best covered item.
 
     Of equally covered items the least id is named. Null and empty texts match nothing, on either
@@ -139,7 +141,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
     return flagged.select("doc_id", contaminated, *figures, "item_id").fillna(0, figures)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
+) -> DataFrame:
     """The rows that `flag_contaminated` clears, with all their columns."""
     flagged = with_findings(docs, _worst_leaks(docs, benchmark, rule))
     return flagged.where(F.col("n_items").isNull()).select("doc.*")

@@ -91,7 +91,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore_texts(docs: DataFrame, character_model: np.ndarray) -> DataFrame:
-    """For each row, doc_id and its `restored` text in lower case; a null text gives an empty one."""
+    """For each row, doc_id and its `restored` text in lower case; null gives the empty text."""
 
     def restore_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(character_model).restore

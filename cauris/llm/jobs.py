@@ -94,7 +94,7 @@ def exact_duplicates(
     buckets: int = 64,
     increments: int = 2,
 ) -> DataFrame:
-    """Add the documents to a digest index, new or existing, and say which copy of each text stays."""
+    """Add the documents to a digest index, new or existing, and say which copies stay."""
     index = exact_dedup.DigestIndex(spark, index_dir or new_folder(spark, "digests"), buckets)
     verdicts = exact_dedup.deduplicate(read_table(spark, data_dir, "documents"), index, increments)
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")

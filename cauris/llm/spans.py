@@ -89,7 +89,8 @@ def outside(candidates: Column, taken: Column) -> Column:
         )
 
     def swept(own: Column) -> Column:
-        marks = F.concat(F.transform(taken, lambda one: mark(one, F.lit(-1))), F.transform(own, mark))
+        obstacles = F.transform(taken, lambda one: mark(one, F.lit(-1)))
+        marks = F.concat(obstacles, F.transform(own, mark))
         return F.transform(let(F.sort_array(marks), free), lambda one: own[one["own"]["at"]])
 
     return let(candidates, swept)

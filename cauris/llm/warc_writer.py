@@ -33,10 +33,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000) -
         text_or_empty("html").alias("html"),
         F.sha1(text_or_empty("html")).alias("digest"),
     ).withColumn("record_id", _record_id("page_id", "url", "digest"))
+    original = F.max(F.struct("page_id", "record_id")).alias("original")
     originals = (
         captures.where(F.octet_length("html") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("copies"))
+        .agg(original, F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     records = lookup(captures, originals, ["digest"]).select(_record())
@@ -63,10 +64,8 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 def _record() -> Column:
     original = F.col("original")
     is_revisit = original.isNotNull() & ~original["page_id"].eqNullSafe(F.col("page_id"))
-    http = _head(
-        "HTTP/1.1 200 OK",
-        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("html")},
-    )
+    kind, length = F.lit("text/html; charset=utf-8"), F.octet_length("html")
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": kind, "Content-Length": length})
     payload = F.when(is_revisit, "").otherwise(F.col("html"))
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     warc = _head(
