@@ -8,7 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from types import NoneType
-from typing import get_args
+from typing import Annotated, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -44,16 +44,20 @@ def all_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Job]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A parameter like `Annotated[date, today]` defaults here to what that function returns."""
     flag = "--" + parameter.name.replace("_", "-")
-    kinds = get_args(parameter.annotation) or (parameter.annotation,)
-    kind = next(kind for kind in kinds if kind is not NoneType)
+    declared, default = parameter.annotation, parameter.default
+    if get_origin(declared) is Annotated:
+        declared, present = get_args(declared)
+        default = present()
+    kind = next(kind for kind in get_args(declared) or (declared,) if kind is not NoneType)
     if kind is bool:
         # Switches start off, so a scheduled run fails on bad data unless told to --report-only.
         command.add_argument(flag, action="store_true")
         return
     parse, shown = _OPTION_TYPES.get(kind, (kind, None))
-    hint = None if parameter.default is None else f"default: {parameter.default}"
-    command.add_argument(flag, type=parse, default=parameter.default, metavar=shown, help=hint)
+    hint = None if default is None else f"default: {default}"
+    command.add_argument(flag, type=parse, default=default, metavar=shown, help=hint)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

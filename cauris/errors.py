@@ -11,3 +11,7 @@ class EmptyLoadError(DataError):
 
 class QualityError(DataError):
     """At least one data check failed."""
+
+
+class UnfinishedFitError(DataError):
+    """A model did not reach its tolerance within the passes that it was allowed."""

@@ -2,31 +2,41 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauris.functions.clock import one_of_days
 from cauris.operators.joins import lookup
 from cauris.plans.staging import successful_transfers
 from cauris.sources.scratch import materialize
 
 _DAY = "date_transfert"
 _CELL = ["pays_cible", _DAY]
-_STRAY_SHARE = 0.01
-_ONE_OFF_MULTIPLE = 4
 
 
 def forecast_destination_demand(
-    transfers: DataFrame, countries: DataFrame, start: date, end: date
+    transfers: DataFrame,
+    countries: DataFrame,
+    start: date,
+    end: date,
+    one_off_multiple: float = 4,
+    stray_share: float = 0.1,
 ) -> DataFrame:
     """Each country's expected daily successes from `start` to `end`, learnt from earlier days.
 
     The model is a Poisson regression with a level for each country and a shared trend, weekday,
     day-of-month and month effect. Beside the forecast stand the actual count and a naive
     baseline: the count on the same weekday of the last week before `start`.
+
+    Every observed day is learnt from. Two indicators keep odd days from bending the forecast: one
+    for days over `one_off_multiple` times the 90th percentile, such as promotions, and one for
+    stray days before business began, at a pace under `stray_share` of the later one. Days without
+    transfers count as zero only from that beginning on.
     """
     if start > end:
         raise ValueError(f"the forecast cannot start on {start}, after its end on {end}")
@@ -38,15 +48,22 @@ def forecast_destination_demand(
         .transform(lookup, destinations, ["pays_cible"], "left_semi")
     )
 
-    def every_day(first: date, last: date) -> DataFrame:
-        grid = destinations.withColumn(_DAY, F.explode(F.sequence(F.lit(first), F.lit(last))))
+    def cells(days: Column, is_stray: Column, is_one_off: Column) -> DataFrame:
+        grid = destinations.withColumn(_DAY, F.explode(days))
         filled = lookup(grid, counts, _CELL).fillna(0, ["actual"])
-        return filled.withColumn("calendar", _calendar_features(start))
-
-    horizon = every_day(start, end)
-    first_day, one_offs = _usable_history(counts.where(F.col(_DAY) < start))
-    if first_day:
-        history = every_day(first_day, start - timedelta(days=1)).where(~F.col(_DAY).isin(one_offs))
+        return filled.withColumn("calendar", _calendar_features(start, is_stray, is_one_off))
+
+    horizon = cells(F.sequence(F.lit(start), F.lit(end)), F.lit(False), F.lit(False))
+    earlier = counts.where(F.col(_DAY) < start).groupBy(_DAY).agg(F.sum("actual"))
+    if totals := dict(sorted(earlier.collect())):
+        ceiling = np.percentile(list(totals.values()), 90) * one_off_multiple
+        began = _business_start(totals, start, ceiling, stray_share)
+        strays = F.lit([day for day in totals if day < began]).cast("array<date>")
+        history = cells(
+            F.concat(strays, F.sequence(F.lit(began), F.lit(start - timedelta(days=1)))),
+            F.col(_DAY) < began,
+            one_of_days(_DAY, [day for day in totals if totals[day] > ceiling]),
+        )
         horizon = _model().fit(materialize(history)).transform(horizon)
     else:
         horizon = horizon.withColumn("forecast", F.lit(0.0))
@@ -60,26 +77,25 @@ def forecast_destination_demand(
     )
 
 
-def _usable_history(counts: DataFrame) -> tuple[date | None, list[date]]:
-    """When business really began, past any misdated rows, and one-off days like promotions."""
-    by_day = Window.orderBy(_DAY)
-    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy_day = F.percentile("total", 0.9).over(all_days)
-    days = (
-        counts.groupBy(_DAY)
-        .agg(F.sum("actual").alias("total"))
-        .withColumn("reached", F.sum("total").over(by_day) / F.sum("total").over(all_days))
-        .withColumn("one_off", F.col("total") > busy_day * _ONE_OFF_MULTIPLE)
-    )
-    first_day = F.min(F.when(F.col("reached") >= _STRAY_SHARE, F.col(_DAY)))
-    return days.agg(first_day, F.collect_list(F.when(F.col("one_off"), F.col(_DAY)))).first()
+def _business_start(totals: dict[date, int], end: date, ceiling: float, stray_share: float) -> date:
+    """The likeliest day of a step from a trickle to the full pace, or else the first day."""
+    days, counts = list(totals), np.minimum(list(totals.values()), ceiling)
+    elapsed = np.array([(day - days[0]).days for day in days[1:]])
+    before = np.cumsum(counts)[:-1]
+    after = counts.sum() - before
+    pace_before, pace_after = before / elapsed, after / ((end - days[0]).days - elapsed)
+    likelihood = before * np.log(pace_before) + after * np.log(pace_after)
+    steps = np.flatnonzero(pace_before < pace_after * stray_share)
+    return days[1 + steps[likelihood[steps].argmax()]] if len(steps) else days[0]
 
 
-def _calendar_features(origin: date) -> Column:
+def _calendar_features(origin: date, is_stray: Column, is_one_off: Column) -> Column:
+    """A stray day's date is not to be trusted, so it has its indicator and no calendar effects."""
     cycles = ((F.dayofweek(_DAY), 7), (F.dayofmonth(_DAY), 31), (F.month(_DAY), 12))
     flags = ((part == n).cast("double") for part, length in cycles for n in range(1, length + 1))
     years = F.datediff(_DAY, F.lit(origin)) / 365.25
-    return array_to_vector(F.array(years, *flags))
+    dated = F.transform(F.array(years, *flags), lambda own: F.when(is_stray, 0.0).otherwise(own))
+    return array_to_vector(F.concat(dated, F.array(is_stray, is_one_off).cast("array<double>")))
 
 
 def _model() -> Pipeline:

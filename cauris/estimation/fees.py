@@ -1,6 +1,5 @@
 """What the fees charged say about each channel's mean price and its tariff."""
 
-import logging
 from statistics import NormalDist
 
 import numpy as np
@@ -8,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cauris.errors import UnfinishedFitError
 from cauris.functions.stats import log_bin
 from cauris.functions.transfers import AMOUNT, FEE, unrounded_fee_pct
 from cauris.operators.joins import lookup
@@ -18,7 +18,6 @@ from cauris.session import ship_with_tasks
 from cauris.sources.scratch import materialize
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
 _TARIFF = ["canal", "type_corridor"]
 _FINEST_XOF = 0.005
@@ -57,7 +56,8 @@ def fit_fee_schedule(
     being tried, and keeps each cell's count and centre. No cell straddles that line, so the cells
     give its exact error. For any other line they can only understate the error, so the best line
     through the centres is both the next one to try and a floor under the true optimum. A tariff is
-    done when its error is within `tolerance` of that floor, usually on the second pass.
+    done when its error is within `tolerance` of that floor, usually on the second pass. One that
+    is not done after `max_passes` raises `UnfinishedFitError`.
     """
     points = paid_transfers(classified).select(
         *_TARIFF, F.col(AMOUNT).cast("double").alias("x"), F.col(FEE).cast("double").alias("y")
@@ -74,7 +74,7 @@ def fit_fee_schedule(
             break
         trying = lookup(points, unfinished, _TARIFF, "inner")
     else:
-        log.warning("some tariffs are not proven within tolerance after %d passes", max_passes)
+        raise UnfinishedFitError(f"some tariffs are not within tolerance after {max_passes} passes")
     return keep_first(stack(attempts), _TARIFF, ["error"]).select(
         *_TARIFF,
         "transferts",

@@ -95,11 +95,15 @@ def forecast_destination_demand(
     data_dir: str,
     start: date = date(2026, 11, 1),
     end: date = date(2026, 12, 31),
+    one_off_multiple: float = 4,
+    stray_share: float = 0.1,
 ) -> DataFrame:
     """Each destination's expected daily number of successful transfers, for payout planning."""
     countries = scan_table(spark, data_dir, "ref_pays")
     transfers = read_transfers(spark, data_dir)
-    return demand.forecast_destination_demand(transfers, countries, start, end)
+    return demand.forecast_destination_demand(
+        transfers, countries, start, end, one_off_multiple, stray_share
+    )
 
 
 def segment_transfers(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

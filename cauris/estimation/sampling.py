@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauris.operators.asof import asof_lookup
-from cauris.settings import SEED
+from cauris.settings import SEED, shuffle_partitions
 
 _DRAW_BITS = 48
 
@@ -42,17 +42,24 @@ def audit_sample(transfers: DataFrame, size: int = 50, seed: int = SEED) -> Data
     """Up to `size` ids from each destination and channel, every id being equally likely.
 
     The sample is the ids with the lowest draws. Spark trims each partition to its own lowest
-    before the window's shuffle, so a large stratum never gathers in one task.
+    before the window's shuffle, so a large stratum never gathers in one task. It does so only up
+    to a certain `size`; beyond that, slices of each stratum are trimmed first.
     """
     stratum = ["pays_cible", "canal"]
     members = transfers.select(*stratum, "transfert_id").distinct()
     sizes = members.groupBy(*stratum).agg(F.count("transfert_id").alias("stratum_size"))
-    lottery = Window.partitionBy(*stratum).orderBy("draw", "transfert_id")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
+
+    def lowest(rows: DataFrame, *slices: Column) -> DataFrame:
+        lottery = Window.partitionBy(*stratum, *slices).orderBy("draw", "transfert_id")
+        return rows.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= size)
+
+    drawn = members.withColumn("draw", _draw(seed, *stratum, "transfert_id"))
+    spark = transfers.sparkSession
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        drawn = lowest(drawn, F.col("draw") % shuffle_partitions(spark))
     return (
-        members.withColumn("draw", _draw(seed, *stratum, "transfert_id"))
-        .withColumn("place", F.row_number().over(lottery))
-        .where(F.col("place") <= size)
+        lowest(drawn)
         .join(sizes, stratum)
         .select(*stratum, "transfert_id", "stratum_size", weight.alias("weight"))
     )

@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauris.errors import UnfinishedFitError
 from cauris.functions.stats import log_bin
 from cauris.functions.transfers import AMOUNT, FEE, unrounded_fee_pct
 from cauris.plans.staging import paid_transfers
@@ -26,7 +27,8 @@ def segment_transfers(
 
     A transfer is the point (log amount, log of one plus its fee percentage), standardised.
     K-means depends on where it starts, so many starts are tried on a grid summary of all points.
-    The best is then refined on the points themselves until almost none changes segment.
+    The best is then refined on the points themselves until almost none changes segment. If that
+    takes over `max_passes`, `UnfinishedFitError` is raised.
     """
     priced = paid_transfers(transfers).where(F.col(FEE) >= 0).select("transfert_id", AMOUNT, FEE)
     points = _standardised(
@@ -42,6 +44,8 @@ def segment_transfers(
         if settled_share >= _SETTLED_SHARE and len(centres) == len(means):
             break
         centres, means = means, next_means
+    else:
+        raise UnfinishedFitError(f"the segments have not settled after {max_passes} passes")
     numbers = np.argsort(np.argsort([x for x, _ in means[: len(centres)]], kind="stable")) + 1
     segment = F.lit(numbers.tolist())[_nearest(centres)]
     return points.select(*priced.columns, segment.alias("segment"))

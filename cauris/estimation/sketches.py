@@ -21,6 +21,9 @@ _UNAMBIGUOUS_BELOW = 2**22
 # 2^16 registers give a standard error of 0.4% in a summary of 32 KB.
 _REGISTER_BITS = 16
 
+# Summaries that Spark can merge again go through this many tasks before they meet in one.
+_MERGERS = 1_024
+
 # A cluster that grows on demand may have few cores when a job is planned.
 _LEAST_TASKS = 1_024
 
@@ -58,12 +61,15 @@ def monthly_id_sketches(raw: DataFrame) -> DataFrame:
     """For each month of loading, its number of rows and a HyperLogLog summary of their ids."""
     month = F.trunc(utc_date("charge_le"), "month").alias("month_start")
     return (
-        _one_task_per_core(identified_transfers(raw))
-        .groupBy(month)
+        identified_transfers(raw)
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy(month, "merger")
         .agg(
-            F.count("*").alias("rows_loaded"),
-            F.hll_sketch_agg(F.xxhash64("transfert_id"), _REGISTER_BITS).alias("id_sketch"),
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg(F.xxhash64("transfert_id"), _REGISTER_BITS).alias("sketch"),
         )
+        .groupBy("month_start")
+        .agg(F.sum("rows").alias("rows_loaded"), F.hll_union_agg("sketch").alias("id_sketch"))
     )
 
 

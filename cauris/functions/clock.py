@@ -16,6 +16,21 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _TIME_OF_DAY = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
+def now() -> datetime:
+    """The present instant."""
+    return datetime.now(timezone.utc)
+
+
+def today() -> date:
+    """The present UTC date."""
+    return now().date()
+
+
+def this_year() -> int:
+    """The present UTC year."""
+    return now().year
+
+
 def micros(span: timedelta) -> int:
     """A duration in microseconds."""
     return span // timedelta(microseconds=1)

@@ -4,7 +4,7 @@ Left alone, Spark cuts the product or quotient of two decimal(38,9) values to si
 Computing at a finer scale and casting back would round twice. Instead, each operand is narrowed
 just enough for Spark's own typing rule to yield decimal(38,9), which has 29 whole digits.
 Amounts up to 10^15, totals up to 10^20 and rates up to 10^10 fit. An operand that does not fit
-raises an overflow error, as long as ANSI mode is on, which is Spark's default.
+raises an overflow error in ANSI mode, which reading any table of this library turns on.
 """
 
 from decimal import Decimal

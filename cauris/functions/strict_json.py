@@ -9,6 +9,9 @@ Fields whose JSON type matters are declared as variants. Declared as strings, nu
 through a double and lose digits; declared as decimals, "87,5" would be read as 875.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +45,18 @@ def _sealed(text: ColumnLike, element_type: str, seal_layout: str, *seal_path: s
     return F.get(F.transform(F.array(outcome), unwrap), 0)
 
 
+def with_quoted_numbers(text: ColumnLike, keys: Sequence[str]) -> Column:
+    """The text with quotes around those numbers under the keys that a variant cannot hold exactly.
+
+    These are the numbers with an exponent or very many decimals, which it would keep as doubles.
+    """
+    if not keys:
+        return as_column(text)
+    key = rf'"(?:{"|".join(map(re.escape, keys))})"\s*:\s*'
+    number = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d{10,}+)"
+    return F.regexp_replace(text, rf"({key})({number})(?=\s*[,}}])", '$1"$2"')
+
+
 def parse_object(text: ColumnLike, fields: str) -> Column:
     """The declared `fields` of a JSON object, or null if the text is anything else."""
     return _sealed(text, f"struct<{fields}, _seal: string>", '{"_seal":"#"}', "_seal")

@@ -79,10 +79,15 @@ def pending_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_received_range(
-    spark: SparkSession, data_dir: str, days: int = 30, coverage: float = 0.9
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 30,
+    coverage: float = 0.9,
+    method: str = "normal",
 ) -> DataFrame:
     """The range of what 100,000 XOF will deliver in each floating currency on the coming days."""
-    return risk.forecast_received_range(read_daily_rates(spark, data_dir), days, coverage)
+    rates = read_daily_rates(spark, data_dir)
+    return risk.forecast_received_range(rates, days, coverage, method=method)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:

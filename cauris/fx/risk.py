@@ -23,7 +23,6 @@ from cauris.settings import (
 from cauris.sources.scratch import materialize
 
 _CASE = ["devise_cible", "horizon_days"]
-_LEAST_SCENARIOS = 100
 
 
 def past_moves(rates: DataFrame, horizons: Sequence[int]) -> DataFrame:
@@ -99,14 +98,17 @@ def forecast_received_range(
     coverage: float = 0.9,
     amount_xof: int = COMPARISON_AMOUNT_XOF,
     currencies: Sequence[str] = FLOATING_CURRENCIES,
+    method: str = "normal",
 ) -> DataFrame:
     """The range that `amount_xof` should deliver on each of the `days` after the last quote.
 
-    Exchange rates are close to random walks, so the central forecast is the last rate. The range
-    is the size of move that `coverage` of the past moves over the same horizon stayed within,
-    either way: a past trend is not assumed to go on. With too few past moves, it is that of a
-    normal random walk with the currency's volatility. It never narrows as the horizon grows.
+    Exchange rates are close to random walks, so the central forecast is the last rate. By the
+    `method` "normal", the range is that of a random walk with the currency's volatility. By
+    "historical", which wants a long history, it is the size of move that `coverage` of the past
+    moves over the same horizon stayed within. It never narrows as the horizon grows.
     """
+    if method not in ("normal", "historical"):
+        raise ValueError(f"the method is 'normal' or 'historical', not {method!r}")
     if days < 1 or not 0 < coverage < 1:
         raise ValueError("the forecast needs at least one day and a coverage between 0 and 1")
     series = positive_rates(rates, currencies)
@@ -132,8 +134,7 @@ def forecast_received_range(
     normal_reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(
         F.col("daily_variance") * F.col("horizon_days")
     )
-    enough = F.col("scenarios") >= _LEAST_SCENARIOS
-    own_reach = F.when(enough, F.col("observed_reach")).otherwise(normal_reach)
+    own_reach = normal_reach if method == "normal" else F.col("observed_reach")
     reach = F.max(own_reach).over(Window.partitionBy("devise_cible").orderBy("horizon_days"))
     central = F.col("last_rate").cast("double") * (amount_xof / float(XOF_PER_EUR))
     return origins.join(observed, _CASE, "left").select(

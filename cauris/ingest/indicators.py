@@ -11,6 +11,7 @@ from cauris.ingest.responses import answered, rejection_reason, usable_responses
 from cauris.operators.joins import lookup
 from cauris.operators.latest import keep_latest, last_known_value
 from cauris.operators.reports import report_columns, share_of_total
+from cauris.session import pin_required_settings
 from cauris.settings import INDICATOR_COLUMNS
 
 MEASURES = tuple(INDICATOR_COLUMNS.values())
@@ -21,8 +22,10 @@ _OBSERVATIONS = "array<struct<countryiso3code: string, date: string, value: vari
 def screen_indicator_responses(responses: DataFrame) -> DataFrame:
     """Replace each body with its `observations`, and add the `reason`, if any, to reject it.
 
-    A body is a pair of paging details and observations. A page without observations is sound.
+    A body is a pair of paging details and observations. A page without observations is sound,
+    and so is one with a repeated key, whose last value counts.
     """
+    pin_required_settings(responses.sparkSession)
     envelope = strict_json.parse_array("body")
     observations = F.when(answered(), F.try_variant_get(F.get(envelope, 1), "$", _OBSERVATIONS))
     reason = rejection_reason(F.col("observations").isNotNull(), F.lit("no_observations"))

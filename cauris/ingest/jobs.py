@@ -1,15 +1,19 @@
 """Jobs that load, merge, inspect and export the landed data of a data folder."""
 
 from datetime import date
+from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cauris.functions.clock import this_year, today
 from cauris.ingest import indicators, loads, merges, rates, responses, transfers
 from cauris.schemas import TRANSFER_COLUMNS, TRANSFER_RECORD
 from cauris.settings import FIRST_INDICATOR_YEAR, HISTORY_END, HISTORY_START
 from cauris.sources import files
-from cauris.sources.inputs import has_input, scan_table, scan_tables
+from cauris.sources.inputs import scan_table, scan_tables
 from cauris.sources.scratch import materialize, new_folder
+from cauris.sources.tables import MAX_FILE_ROWS
 from cauris.sources.warehouse import Warehouse
 
 
@@ -18,7 +22,7 @@ def load_raw_tables(
     data_dir: str,
     warehouse_dir: str | None = None,
     start: date = HISTORY_START,
-    end: date = HISTORY_END,
+    end: Annotated[date, today] = HISTORY_END,
 ) -> DataFrame:
     """Bootstrap or rebuild the raw rates and transfers from landed data, and audit both loads."""
     landed = scan_tables(spark, data_dir, "rate_responses", "transfer_batches")
@@ -31,7 +35,7 @@ def ingest_daily_rates(
     """Append the daily responses, with the fixed XOF parity, to the raw rates and return them."""
     warehouse = _with_raw_rates(spark, data_dir, warehouse_dir)
     landed = scan_table(spark, data_dir, "rate_responses")
-    return loads.append_daily_rates(warehouse, landed, load_id).table.read()
+    return loads.append_daily_rates(warehouse, landed, load_id).table.read().drop("response_id")
 
 
 def backfill_rates(
@@ -39,12 +43,12 @@ def backfill_rates(
     data_dir: str,
     warehouse_dir: str | None = None,
     start: date = HISTORY_START,
-    end: date = HISTORY_END,
+    end: Annotated[date, today] = HISTORY_END,
 ) -> DataFrame:
     """Replace all raw rates with what the range responses quote between two dates."""
     warehouse = _with_raw_rates(spark, data_dir, warehouse_dir)
     landed = scan_table(spark, data_dir, "rate_responses")
-    return loads.backfill_rates(warehouse, landed, start, end).table.read()
+    return loads.backfill_rates(warehouse, landed, start, end).table.read().drop("response_id")
 
 
 def ingest_transfer_batches(
@@ -56,13 +60,42 @@ def ingest_transfer_batches(
 ) -> DataFrame:
     """Append the batches that fit the schema to the raw transfers, and report on each batch.
 
-    The batches are the JSON-lines files of `landing_dir`, or else the table of landed lines.
+    The batches are the JSON-lines files of `landing_dir`, or else the table of landed lines. In a
+    `warehouse_dir`, the raw table starts from the data folder's transfers; a trial starts empty.
     """
-    if landing_dir:
-        lines = files.read_landed_lines(spark, landing_dir)
-    else:
-        lines = scan_table(spark, data_dir, "transfer_batches")
-    return loads.append_transfer_batches(Warehouse(spark, warehouse_dir), lines, load_id)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir:
+        loads.adopt_history(warehouse.table(loads.RAW_TRANSFERS), data_dir)
+    lines = files.landed_lines(spark, data_dir, landing_dir)
+    return loads.append_transfer_batches(warehouse, lines, load_id)
+
+
+def read_typed_json(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, report_only: bool = True
+) -> DataFrame:
+    """Every landed line as a typed transfer, without loading it; invalid lines hold nulls.
+
+    Unless `report_only`, an invalid line raises `DataError`.
+    """
+    records = transfers.parse_lines(files.landed_lines(spark, data_dir, landing_dir))
+    if not report_only:
+        origin = F.format_string("batch %d, line %d", *transfers.ORIGIN)
+        records = files.require_valid(records, origin)
+    fields = (F.when(F.col("is_valid"), F.col(name)).alias(name) for name in TRANSFER_COLUMNS)
+    return records.select(*transfers.ORIGIN, "is_valid", *fields)
+
+
+def compact_raw_transfers(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_file_rows: int = MAX_FILE_ROWS,
+) -> DataFrame:
+    """Rewrite the scattered months of the raw transfers into few files, and measure every month."""
+    table = Warehouse(spark, warehouse_dir).table(loads.RAW_TRANSFERS)
+    loads.adopt_history(table, data_dir)
+    table.compact(max_file_rows)
+    return transfers.monthly_storage(table.read())
 
 
 def ingest_country_indicators(
@@ -70,7 +103,7 @@ def ingest_country_indicators(
     data_dir: str,
     warehouse_dir: str | None = None,
     first_year: int = FIRST_INDICATOR_YEAR,
-    last_year: int = HISTORY_END.year,
+    last_year: Annotated[int, this_year] = HISTORY_END.year,
 ) -> DataFrame:
     """Replace the yearly country table with the newest figures of the landed pages."""
     inputs = scan_tables(spark, data_dir, "indicator_responses", "ref_pays")
@@ -85,17 +118,17 @@ def merge_rates(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def merge_transfer_batches(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, grain: str = "month"
 ) -> DataFrame:
     """Upsert landed batches into each transfer's stored state, and say what each row underwent."""
     inputs = scan_tables(spark, data_dir, "transferts", "transfer_batches")
-    return merges.merge_transfer_batches(Warehouse(spark, warehouse_dir), *inputs)
+    return merges.merge_transfer_batches(Warehouse(spark, warehouse_dir), *inputs, grain)
 
 
 def export_transfers_csv(
     spark: SparkSession, data_dir: str, export_dir: str | None = None
 ) -> DataFrame:
-    """Export the raw transfers as CSV in place of any earlier export, and read them back."""
+    """Export the raw transfers as CSV to `export_dir`/current, and read them back from there."""
     folder = export_dir or new_folder(spark, "exports")
     files.export_csv(scan_table(spark, data_dir, "transferts").select(*TRANSFER_COLUMNS), folder)
     return files.read_csv_export(spark, folder, TRANSFER_RECORD)
@@ -122,7 +155,8 @@ def select_quotes(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Preview a load: the euro quotes of all responses between two dates, with the XOF parity."""
-    return rates.loadable_rates(materialize(_screened_rates(spark, data_dir)), start, end)
+    screened = materialize(_screened_rates(spark, data_dir))
+    return rates.loadable_rates(screened, start, end).drop("response_id")
 
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +173,7 @@ def indicator_revisions(
     spark: SparkSession,
     data_dir: str,
     first_year: int = FIRST_INDICATOR_YEAR,
-    last_year: int = HISTORY_END.year,
+    last_year: Annotated[int, this_year] = HISTORY_END.year,
 ) -> DataFrame:
     """What a refresh would change in the yearly country table: figures added, revised, removed."""
     stored, countries = scan_tables(spark, data_dir, "wb_remittances", "ref_pays")
@@ -164,7 +198,5 @@ def _screened_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_raw_rates(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse, whose raw rates start as a copy of the data folder's if it has none yet."""
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(loads.RAW_RATES)
-    if not table.exists() and has_input(spark, data_dir, "taux_change"):
-        table.replace(scan_table(spark, data_dir, "taux_change"))
+    loads.adopt_history(warehouse.table(loads.RAW_RATES), data_dir)
     return warehouse

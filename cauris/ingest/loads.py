@@ -1,6 +1,8 @@
 """Loads into the raw layer. Each screens its input, writes in one step and reports its rejects.
 
-A load that carries a `load_id` takes effect once, however often it is run.
+Raw rows name the response or batch that they came from, and they are written last. An append
+leaves out what the table already holds, so after a stop at any point it is simply run again. One
+that carries a `load_id` takes everything that it is given, once for each id.
 """
 
 import logging
@@ -9,13 +11,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cauris.errors import EmptyLoadError
+from cauris.functions.clock import at_instant, now
 from cauris.functions.transfers import AMOUNT
 from cauris.ingest import indicators, rates, transfers
 from cauris.ingest.responses import find_bad_responses
+from cauris.operators.joins import lookup
+from cauris.schemas import LOADED_RATE, LOADED_TRANSFER
 from cauris.session import run_together
-from cauris.sources.scratch import materialize, temporary_results
+from cauris.sources.inputs import has_input, scan_table
+from cauris.sources.scratch import materialize, stored_result, temporary_results
 from cauris.sources.tables import StoredTable
 from cauris.sources.warehouse import Warehouse
 
@@ -28,6 +35,19 @@ REJECTED_RESPONSES = "audit.rejected_responses"
 BATCH_VERDICTS = "audit.batch_verdicts"
 
 
+class _RawLayout(NamedTuple):
+    schema: StructType
+    day: str
+    origin: str
+    stamp: str
+
+
+_LAYOUTS = {
+    "taux_change": _RawLayout(LOADED_RATE, "date_taux", "response_id", "recupere_le"),
+    "transferts": _RawLayout(LOADED_TRANSFER, "date_transfert", "batch_id", "charge_le"),
+}
+
+
 class LoadAudit(NamedTuple):
     """How many rows a load wrote, and how many its table held afterwards."""
 
@@ -62,20 +82,54 @@ def load_audit(table: StoredTable, label: str) -> LoadAudit:
     return audit
 
 
+def as_raw(history: DataFrame, table: StoredTable) -> DataFrame:
+    """Rows that no load brought, in the shape of a raw table: with nulls for their origin."""
+    schema = _LAYOUTS[table.name].schema
+    absent = (field for field in schema if field.name not in history.columns)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return history.withColumns(nulls).select(*schema.fieldNames())
+
+
+def adopt_history(table: StoredTable, data_dir: str) -> None:
+    """Start a new raw table as a copy of the data folder's, so that loads hide no history."""
+    in_data_folder = StoredTable(table.spark, f"{data_dir}/raw/{table.name}")
+    has_history = has_input(table.spark, data_dir, table.name) or in_data_folder.exists()
+    if has_history and not table.exists():
+        history = as_raw(scan_table(table.spark, data_dir, table.name), table)
+        table.append(history, by=_date_column(table), kind="history")
+
+
+def create_raw(table: StoredTable) -> None:
+    """Start a raw table empty, unless it exists."""
+    table.create(_LAYOUTS[table.name].schema, _date_column(table))
+
+
+def append_raw(rows: DataFrame, table: StoredTable, load_id: str | None = None) -> str:
+    """Append the rows exactly once, repeats among them included, and return the write's label."""
+    if not load_id and table.name in _LAYOUTS and table.exists():
+        _, _, origin, stamp = _LAYOUTS[table.name]
+        loaded = table.read(table.periods_of(rows)).select(origin, stamp).dropna().distinct()
+        rows = lookup(rows, loaded, [origin, stamp], "left_anti")
+    return table.append(rows, load_id, _date_column(table))
+
+
 def append_batch(rows: DataFrame, table: StoredTable, load_id: str | None = None) -> LoadAudit:
-    """Append the rows, repeats included. An empty load is refused."""
-    return load_audit(table, table.append(require_rows(rows, table.name), load_id))
+    """Append the rows and audit the load. An empty load is refused."""
+    return load_audit(table, append_raw(require_rows(rows, table.name), table, load_id))
 
 
 def replace_table(rows: DataFrame, table: StoredTable) -> LoadAudit:
     """Replace everything that the table holds. An empty load is refused."""
-    return load_audit(table, table.replace(require_rows(rows, table.name)))
+    return load_audit(table, table.replace(require_rows(rows, table.name), by=_date_column(table)))
+
+
+def report(table: StoredTable, findings: DataFrame, load_id: str | None = None) -> None:
+    """Add findings to an audit log, stamped with the time."""
+    table.append(findings.withColumn("reported_at", at_instant(now())), load_id, "reported_at")
 
 
-def report(table: StoredTable, findings: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Add findings to an audit log, stamped with the time, and return them as stored."""
-    label = table.append(findings.withColumn("reported_at", F.current_timestamp()), load_id)
-    return table.written(label).select(*findings.columns)
+def _date_column(table: StoredTable) -> str | None:
+    return _LAYOUTS[table.name].day if table.name in _LAYOUTS else None
 
 
 def screen_rates(
@@ -106,16 +160,44 @@ def backfill_rates(warehouse: Warehouse, responses: DataFrame, start: date, end:
     return replace_table(rates.loadable_rates(screened, start, end), warehouse.table(RAW_RATES))
 
 
-@temporary_results()
+def load_batches(
+    warehouse: Warehouse, lines: DataFrame, load_id: str | None = None
+) -> transfers.ScreenedBatches:
+    """Log a verdict on every batch, then append the sound ones to the raw transfers."""
+    batches = transfers.screen_batches(lines)
+    report(warehouse.table(BATCH_VERDICTS), batches.verdicts, load_id)
+    append_raw(batches.rows, warehouse.table(RAW_TRANSFERS), load_id)
+    return batches
+
+
+@stored_result
 def append_transfer_batches(
     warehouse: Warehouse, lines: DataFrame, load_id: str | None = None
 ) -> DataFrame:
     """Append the sound batches to the raw transfers, and return a report on every batch."""
-    batches = transfers.screen_batches(lines)
-    table = warehouse.table(RAW_TRANSFERS)
-    loaded = table.written(table.append(batches.rows, load_id))
-    verdicts = report(warehouse.table(BATCH_VERDICTS), batches.verdicts, load_id)
-    return transfers.batch_report(verdicts, loaded)
+    batches = load_batches(warehouse, lines, load_id)
+    return transfers.batch_report(batches.verdicts, batches.rows)
+
+
+@temporary_results()
+def append_landed(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    lines: DataFrame,
+    backfill: tuple[date, date] | None = None,
+) -> None:
+    """The day-to-day loads in their order: an optional backfill, the daily rates, the transfers.
+
+    A rate feed that brought nothing does not hold up the transfers; the freshness check reports it.
+    """
+    if backfill:
+        backfill_rates(warehouse, responses, *backfill)
+    try:
+        append_daily_rates(warehouse, responses)
+    except EmptyLoadError as empty:
+        log.warning("%s", empty)
+        create_raw(warehouse.table(RAW_RATES))
+    load_batches(warehouse, lines)
 
 
 @temporary_results()

@@ -9,7 +9,6 @@ from cauris.operators.latest import keep_latest
 from cauris.plans.staging import QUOTE, clean_rates
 from cauris.schemas import TRANSFER_COLUMNS
 from cauris.settings import PENDING
-from cauris.sources.tables import grain_for
 from cauris.sources.upserts import merge_newer
 from cauris.sources.warehouse import Warehouse
 
@@ -36,11 +35,16 @@ def merge_rates(warehouse: Warehouse, raw: DataFrame, responses: DataFrame) -> D
     return merge_newer(table, candidates, QUOTE, version=["recupere_le", "taux"])
 
 
-def merge_transfer_batches(warehouse: Warehouse, raw: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert the sound batches into the current transfers, which start from `raw` if absent."""
+def merge_transfer_batches(
+    warehouse: Warehouse, raw: DataFrame, lines: DataFrame, grain: str = "month"
+) -> DataFrame:
+    """Upsert the sound batches into the current transfers, which start from `raw` if absent.
+
+    A new table is partitioned at the `grain`; a merge rewrites the partitions that it changes.
+    """
     table = warehouse.table(CURRENT_TRANSFERS)
     if not table.exists():
-        table.replace(current_transfers(raw), by="date_transfert", grain=grain_for(raw))
+        table.replace(current_transfers(raw), by="date_transfert", grain=grain)
     batches = screen_batches(lines)
     loads.report(warehouse.table(loads.BATCH_VERDICTS), batches.verdicts)
     candidates = keep_latest(batches.rows, _ID, ["charge_le", *ORIGIN]).drop(*ORIGIN)

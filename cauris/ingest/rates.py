@@ -96,7 +96,7 @@ def loadable_rates(
 ) -> DataFrame:
     """The rows that screened responses contribute to the raw rate table. Repeats stay."""
     wanted = select_quotes(decode_rate_payloads(screened), start=start, end=end)
-    return add_pegged_quotes(wanted).select(*RATE_COLUMNS)
+    return add_pegged_quotes(wanted).select(*RATE_COLUMNS, "response_id")
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:

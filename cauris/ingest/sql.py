@@ -242,3 +242,30 @@ CALIBRATION_TABLE = """
           FROM wb_remittances GROUP BY pays)
     WHERE coalesce(annee_volume, annee_cout) IS NOT NULL
 """
+
+TYPED_LINES = f"""
+    SELECT batch_id, line_no, is_bad IS NULL AS is_valid,
+           if(is_bad, NULL, COLUMNS('transfert|pays|devise|canal|_xof|statut'))
+    FROM ({_LINES})
+    LEFT JOIN (SELECT DISTINCT batch_id, line_no, true AS is_bad FROM ({_VIOLATIONS}))
+    USING (batch_id, line_no)
+"""
+
+# A month of under a million rows is compact in one file.
+MONTHLY_STORAGE = """
+    SELECT date_trunc('month', date_transfert)::DATE AS month_start, count(*) AS row_count,
+           count(DISTINCT transfert_id) AS distinct_ids, sum(montant_source_xof) AS volume_xof,
+           sum(frais_transaction_xof) AS frais_xof, 1::BIGINT AS data_files
+    FROM transferts GROUP BY ALL
+"""
+
+
+def after_recurring_loads(statement: str) -> str:
+    """The statement over the raw tables as they are once the landed data has been appended."""
+    return f"""
+        WITH loaded_transfers AS MATERIALIZED (
+            FROM transferts UNION ALL SELECT {_TRANSFER_FIELDS}, landed_at FROM ({_ACCEPTED})),
+        loaded_rates AS MATERIALIZED ({RATES_AFTER_DAILY_LOAD})
+        FROM (WITH transferts AS (FROM loaded_transfers), taux_change AS (FROM loaded_rates)
+              FROM ({statement}))
+    """

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cauris.functions.transfers import AMOUNT
+from cauris.functions.clock import month_start
+from cauris.functions.transfers import AMOUNT, FEE
 from cauris.operators.joins import lookup
 from cauris.operators.records import enforce_schema
 from cauris.schemas import TRANSFER_COLUMNS, TRANSFER_RECORD
@@ -75,3 +76,14 @@ def schema_violations(lines: DataFrame) -> DataFrame:
             F.min("batch_id").alias("first_batch_id"),
         )
     )
+
+
+def monthly_storage(stored: DataFrame) -> DataFrame:
+    """For each month of transfers read straight from files: control totals and the files used."""
+    return stored.groupBy(month_start("date_transfert")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("transfert_id").alias("distinct_ids"),
+        F.sum(AMOUNT).alias("volume_xof"),
+        F.sum(FEE).alias("frais_xof"),
+        F.count_distinct("_metadata.file_path").alias("data_files"),
+    )

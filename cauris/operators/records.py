@@ -19,7 +19,9 @@ def enforce_schema(lines: DataFrame, schema: StructType, text: str = "payload")
     """
     declared = ", ".join(f"`{field.name}`: {_json_type(field)}" for field in schema)
     others = [name for name in lines.columns if name != text]
-    record = evaluated_once(strict_json.parse_object(text, declared))
+    numeric = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    exact = strict_json.with_quoted_numbers(text, numeric)
+    record = evaluated_once(strict_json.parse_object(exact, declared))
     as_text = lines.select(*others, record.alias("_record")).select(
         *others,
         F.col("_record").isNotNull().alias("_is_object"),

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauris.operators.reports import stack
-from cauris.plans import dimensions, marts, staging, star
+from cauris.plans import dimensions, marts, staging, star, views
 from cauris.quality.checks import CheckResults, run_checks
 from cauris.quality.rules import WAREHOUSE_CHECKS
+from cauris.schemas import MONEY
 from cauris.session import run_together
 from cauris.sources.inputs import scan_table
 from cauris.sources.warehouse import TABLE, VIEW, Warehouse
@@ -23,6 +24,20 @@ Tables = dict[str, DataFrame]
 RAW_TABLES = ("transferts", "taux_change")
 MAINTAINED_LISTS = ("ref_pays", "ref_devises", "ref_canaux")
 CHECK_RESULTS_TABLE = "audit.quality_report"
+FRESHNESS_TABLE = "audit.rate_freshness"
+
+_AT_TRANSFER_GRAIN = ("fct_transferts", "obt_transferts")
+
+# The column whose exact sum vouches for each table's content. Dimensions have none.
+_CONTROL_COLUMNS = {
+    **dict.fromkeys(["taux_change", "stg_taux_change", "agg_taux_journalier"], "taux"),
+    **dict.fromkeys(["transferts", "stg_transferts"], "montant_source_xof"),
+    **dict.fromkeys(["int_transferts_avec_taux", "fct_transferts"], "taux_marche_eur"),
+    **dict.fromkeys(["agg_corridors", "agg_couts_canal"], "volume_xof"),
+    "obt_transferts": "montant_recu_devise_cible",
+    "agg_kpi_global": "volume_total_xof",
+    "agg_impact_change": "recu_moyen",
+}
 
 
 def _staging_layer(tables: Tables) -> Tables:
@@ -31,13 +46,14 @@ def _staging_layer(tables: Tables) -> Tables:
     return {
         "stg_transferts": transfers,
         "stg_taux_change": rates,
-        "int_transferts_avec_taux": star.attach_daily_rate(transfers, rates),
+        "int_transferts_avec_taux": views.rated_view(transfers, rates),
     }
 
 
 def _star_layer(tables: Tables) -> Tables:
+    rated = star.attach_daily_rate(tables["stg_transferts"], tables["stg_taux_change"])
     return {
-        "fct_transferts": star.transfer_facts(tables["int_transferts_avec_taux"]),
+        "fct_transferts": star.transfer_facts(rated),
         "dim_devises": dimensions.currency_dimension(tables["ref_devises"]),
         "dim_corridor": dimensions.country_dimension(tables["ref_pays"]),
         "dim_canaux": dimensions.channel_dimension(tables["ref_canaux"]),
@@ -91,11 +107,22 @@ class Build:
         )
 
 
-def read_sources(
-    spark: SparkSession, data_dir: str, names: tuple[str, ...] = RAW_TABLES + MAINTAINED_LISTS
-) -> Tables:
-    """The tables that the models start from."""
-    return {name: scan_table(spark, data_dir, name) for name in names}
+def control_totals(tables: Tables) -> DataFrame:
+    """Each table's number of rows, and the exact sum of the column that vouches for it."""
+    return stack(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.sum(_CONTROL_COLUMNS.get(name, F.lit(None))).cast(MONEY).alias("control_total"),
+        )
+        for name, rows in tables.items()
+    )
+
+
+def read_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Tables:
+    """The tables that the models start from: the warehouse's raw tables where it has them."""
+    names = RAW_TABLES + MAINTAINED_LISTS
+    return {name: scan_table(spark, data_dir, name, warehouse_dir) for name in names}
 
 
 def define_models(sources: Tables) -> Tables:
@@ -106,19 +133,33 @@ def define_models(sources: Tables) -> Tables:
     return models
 
 
-def build_models(sources: Tables, warehouse: Warehouse, report_only: bool = False) -> Build:
+def build_models(
+    sources: Tables,
+    warehouse: Warehouse,
+    report_only: bool = False,
+    grain: str = "month",
+    marks: dict | None = None,
+) -> Build:
     """Publish and check every model, and store the results of the checks.
 
     Each layer is checked before the next is built, and a failure raises `QualityError`, so bad
     data goes no further. With `report_only`, everything is built and then checked. Every table
     is replaced whole, so a build that was stopped is simply run again.
+
+    The fact and wide tables are partitioned by date at the `grain`. They are stored with `marks`,
+    from which a later refresh goes on.
     """
+
+    def publish(name: str, rows: DataFrame, kind: str) -> DataFrame:
+        layout = dict(by="date_id", grain=grain, notes=marks) if name in _AT_TRANSFER_GRAIN else {}
+        return warehouse.publish_model(rows, name, kind, **layout)
+
     models: Tables = {}
     kinds: dict[str, str] = {}
     results = CheckResults()
     for number, (kind, layer) in enumerate(_LAYERS, start=1):
         defined = layer(sources | models)
-        writes = [partial(warehouse.publish_model, defined[name], name, kind) for name in defined]
+        writes = [partial(publish, name, rows, kind) for name, rows in defined.items()]
         models.update(zip(defined, run_together(warehouse.spark, writes)))
         kinds.update(dict.fromkeys(defined, kind))
         log.info("published %s", ", ".join(defined))

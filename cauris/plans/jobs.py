@@ -1,33 +1,79 @@
 """Jobs that build the warehouse, or one model of it, from the tables of a data folder.
 
-A job that publishes stores its table under `warehouse_dir` and returns it as stored.
+A job that publishes stores its table under `warehouse_dir` and returns it as stored. Where the
+loads keep a raw table in that warehouse, the job reads it in place of the data folder's.
 """
 
+import logging
 from datetime import date, datetime, timezone
+from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cauris.functions.clock import now, today
 from cauris.functions.transfers import count_and_volume
 from cauris.ingest import loads
-from cauris.plans import build, dashboard, marts, refresh, staging, star
+from cauris.plans import build, dashboard, marts, refresh, staging, star, views
 from cauris.plans.dimensions import calendar_dimension
 from cauris.plans.staging import read_daily_rates, read_transfers
+from cauris.quality.freshness import check_freshness, require_fresh
+from cauris.quality.repair import REPAIRED_TRANSFERS
 from cauris.settings import HISTORY_END, HISTORY_START
+from cauris.sources.files import landed_lines
 from cauris.sources.inputs import scan_table, scan_tables
+from cauris.sources.scratch import temporary_results
 from cauris.sources.warehouse import Warehouse, publish_view
 
+log = logging.getLogger(__name__)
+
+
+def run_recurring_loads(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    backfill_start: date | None = None,
+    backfill_end: date | None = None,
+    as_of: datetime | None = None,
+    report_only: bool = True,
+    grain: str = "month",
+) -> DataFrame:
+    """Append what has landed to the history, then rebuild, check and total every model.
+
+    Given `backfill_start`, the rates are first replaced by a backfill up to `backfill_end` or
+    today. What an earlier run loaded is not loaded again. The rate feed's freshness at `as_of`, by
+    default now, is stored. Unless `report_only`, a failed check or dead feed is an error.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    raw = {name: warehouse.table(f"raw.{name}") for name in build.RAW_TABLES}
+    for table in raw.values():
+        loads.adopt_history(table, data_dir)
+    responses = scan_table(spark, data_dir, "rate_responses")
+    backfill = (backfill_start, backfill_end or today()) if backfill_start else None
+    loads.append_landed(warehouse, responses, landed_lines(spark, data_dir, landing_dir), backfill)
+
+    history = {name: table.read() for name, table in raw.items()}
+    freshness = warehouse.table(build.FRESHNESS_TABLE)
+    freshness.replace(check_freshness(history["taux_change"], "recupere_le", as_of or now()))
+    log.info("freshness of the rate feed: %s", freshness.read().first().status)
+    built = _build(warehouse, data_dir, report_only, grain)
+    if not report_only:
+        require_fresh(freshness.read())
+    return build.control_totals(history | built.models)
+
 
 def run_end_to_end(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     start: date = HISTORY_START,
-    end: date = HISTORY_END,
+    end: Annotated[date, today] = HISTORY_END,
     skip_load: bool = False,
     skip_build: bool = False,
     report_only: bool = True,
+    grain: str = "month",
 ) -> DataFrame:
-    """Load the landed rates and transfers, build and check every model, return the headlines.
+    """Replace the raw tables by what has landed, build and check every model, return the headlines.
 
     A skipped stage leaves in place what an earlier run stored; if no build has ever run, the
     audit of the raw tables is returned instead. Unless `report_only`, a failed check is an error.
@@ -39,21 +85,25 @@ def run_end_to_end(
         if skip_build and not warehouse.table("marts.agg_kpi_global").exists():
             return audit
     if not skip_build:
-        raw = {name: warehouse.table(f"raw.{name}").read() for name in build.RAW_TABLES}
-        lists = build.read_sources(spark, data_dir, build.MAINTAINED_LISTS)
-        build.build_models(raw | lists, warehouse, report_only)
+        _build(warehouse, data_dir, report_only, grain)
     return build.headline(warehouse)
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, report_only: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    report_only: bool = True,
+    grain: str = "month",
+    repaired: bool = False,
 ) -> DataFrame:
     """Publish and check the three views and eleven tables, and count the rows of each.
 
-    Unless `report_only`, the first layer that fails a check stops the build.
+    Unless `report_only`, the first layer that fails a check stops the build. With `repaired`, the
+    transfers are those that `repair_transfers` kept.
     """
-    sources = build.read_sources(spark, data_dir)
-    return build.build_models(sources, Warehouse(spark, warehouse_dir), report_only).inventory()
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _build(warehouse, data_dir, report_only, grain, repaired).inventory()
 
 
 def refresh_changed_days(
@@ -61,17 +111,19 @@ def refresh_changed_days(
     data_dir: str,
     warehouse_dir: str | None = None,
     cutoff: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc),
+    grain: str = "day",
 ) -> DataFrame:
-    """Redo the stored facts of the days touched since `cutoff`, and return daily control totals.
+    """Redo the published facts of the days touched since they were stored; return daily totals.
 
-    A warehouse without the table first gets the facts as they stood at the cutoff.
+    A warehouse without facts first gets them as they stood at `cutoff`, partitioned at the `grain`.
     """
-    raw = refresh.RawLayer(*scan_tables(spark, data_dir, "transferts", "taux_change"))
-    table = Warehouse(spark, warehouse_dir).table("current.fct_transferts")
-    if not table.exists():
-        refresh.store_facts(table, raw.loaded_before(cutoff))
-    changed_days = refresh.refresh_facts(table, raw, cutoff)
-    return refresh.daily_control_totals(table.read(), changed_days)
+    warehouse = Warehouse(spark, warehouse_dir)
+    raw, facts = refresh.RawLayer(warehouse, data_dir), warehouse.table(refresh.FACTS)
+    with temporary_results():
+        if not facts.exists():
+            raw.store_facts_as_of(facts, cutoff, grain)
+        changed_days = raw.refresh_facts(facts)
+    return refresh.daily_control_totals(publish_view(facts.read(), facts.name), changed_days)
 
 
 def clean_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,33 +139,41 @@ def clean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view int_transferts_avec_taux: each staged transfer with its day's rate."""
-    return publish_view(_rated(spark, data_dir), "int_transferts_avec_taux")
+    staged = read_transfers(spark, data_dir), read_daily_rates(spark, data_dir)
+    publish_view(views.rated_view(*staged), "int_transferts_avec_taux")
+    return star.attach_daily_rate(*staged)
 
 
 def transfer_facts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, grain: str = "month"
 ) -> DataFrame:
     """Publish fct_transferts: every transfer with its day's market rate and estimated margin."""
-    facts = star.transfer_facts(_rated(spark, data_dir))
-    return Warehouse(spark, warehouse_dir).publish_model(facts, "fct_transferts")
+    warehouse = Warehouse(spark, warehouse_dir)
+    marks = refresh.RawLayer(warehouse, data_dir).marks()
+    facts = star.transfer_facts(_rated(spark, data_dir, warehouse_dir))
+    return warehouse.publish_model(facts, "fct_transferts", by="date_id", grain=grain, notes=marks)
 
 
 def wide_transfers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, grain: str = "month"
 ) -> DataFrame:
     """Publish obt_transferts: the star schema flattened into one table for reporting tools."""
     lists = scan_tables(spark, data_dir, "ref_devises", "ref_pays", "ref_canaux")
-    facts = star.transfer_facts(_rated(spark, data_dir))
+    facts = star.transfer_facts(_rated(spark, data_dir, warehouse_dir))
     wide = star.wide_transfers(facts, *lists, calendar_dimension(spark))
-    return Warehouse(spark, warehouse_dir).publish_model(wide, "obt_transferts")
+    warehouse = Warehouse(spark, warehouse_dir)
+    return warehouse.publish_model(wide, "obt_transferts", by="date_id", grain=grain)
 
 
 def corridor_volumes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish agg_corridors: how much money moves through each corridor, at what mean fee."""
-    zoned = star.with_zone(_classified(spark, data_dir), scan_table(spark, data_dir, "ref_pays"))
-    volumes = marts.corridor_volumes(zoned)
+    volumes = (
+        _classified(spark, data_dir, warehouse_dir)
+        .transform(star.with_zone, scan_table(spark, data_dir, "ref_pays"))
+        .transform(marts.corridor_volumes)
+    )
     return Warehouse(spark, warehouse_dir).publish_model(volumes, "agg_corridors")
 
 
@@ -122,7 +182,7 @@ def channel_costs(
 ) -> DataFrame:
     """Publish agg_couts_canal: what each channel costs and earns, by corridor type and zone."""
     costs = (
-        _classified(spark, data_dir)
+        _classified(spark, data_dir, warehouse_dir)
         .transform(star.with_zone, scan_table(spark, data_dir, "ref_pays"))
         .transform(star.with_channel, scan_table(spark, data_dir, "ref_canaux"))
         .transform(star.with_margin)
@@ -133,20 +193,20 @@ def channel_costs(
 
 def fx_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish agg_impact_change: what 100,000 XOF net delivered, from the worst day to the best."""
-    impact = _fx_impact(spark, data_dir)
+    impact = _fx_impact(spark, data_dir, warehouse_dir)
     return Warehouse(spark, warehouse_dir).publish_model(impact, "agg_impact_change")
 
 
 def global_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish agg_kpi_global: counts, volume, fees and exposure to exchange risk, in one row."""
-    kpis = marts.global_kpis(_classified(spark, data_dir))
+    kpis = marts.global_kpis(_classified(spark, data_dir, warehouse_dir))
     return Warehouse(spark, warehouse_dir).publish_model(kpis, "agg_kpi_global")
 
 
 def rate_index(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish agg_taux_journalier: daily rates rebased to 100 at each currency's first quote."""
     currencies = scan_table(spark, data_dir, "ref_devises")
-    index = marts.rate_index(read_daily_rates(spark, data_dir), currencies)
+    index = marts.rate_index(read_daily_rates(spark, data_dir, warehouse_dir), currencies)
     return Warehouse(spark, warehouse_dir).publish_model(index, "agg_taux_journalier")
 
 
@@ -188,19 +248,34 @@ def dashboard_channel_fees(
     return dashboard.channel_fee_means(costs)
 
 
-def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    rates = read_daily_rates(spark, data_dir)
-    return star.attach_daily_rate(read_transfers(spark, data_dir), rates)
+@temporary_results()
+def _build(
+    warehouse: Warehouse, data_dir: str, report_only: bool, grain: str, repaired: bool = False
+) -> build.Build:
+    marks = None if repaired else refresh.RawLayer(warehouse, data_dir).marks()
+    sources = build.read_sources(warehouse.spark, data_dir, warehouse.root.path)
+    stored = dict(views.RAW_SOURCES)
+    if repaired:
+        stored["transferts"] = REPAIRED_TRANSFERS
+        sources["transferts"] = warehouse.table(REPAIRED_TRANSFERS).read()
+    warehouse.publish_views(views.STAGING_VIEWS, stored, data_dir)
+    return build.build_models(sources, warehouse, report_only, grain, marks)
+
+
+def _rated(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    rates = read_daily_rates(spark, data_dir, warehouse_dir)
+    return star.attach_daily_rate(read_transfers(spark, data_dir, warehouse_dir), rates)
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+def _classified(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    transfers = read_transfers(spark, data_dir, warehouse_dir)
     currencies = scan_table(spark, data_dir, "ref_devises")
-    return star.with_fee_pct(star.with_currency(read_transfers(spark, data_dir), currencies))
+    return star.with_fee_pct(star.with_currency(transfers, currencies))
 
 
-def _fx_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fx_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     return (
-        _rated(spark, data_dir)
+        _rated(spark, data_dir, warehouse_dir)
         .transform(star.with_currency, scan_table(spark, data_dir, "ref_devises"))
         .transform(star.with_net_amount)
         .transform(star.convert_via_peg)

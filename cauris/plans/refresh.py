@@ -1,66 +1,108 @@
-"""Keeping a fact table that is partitioned by day up to date without rebuilding it."""
+"""Keeping the published fact table up to date without rebuilding it.
 
+The facts are stored with a mark of how far they have read each raw table: its version if the
+warehouse holds it, otherwise its newest load instant. A refresh redoes the days that rows beyond
+the mark speak of, and moves the mark in the same write.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cauris.functions.clock import at_instant, one_of_days
+from cauris.functions.clock import at_instant, epoch_micros, one_of_days
 from cauris.functions.transfers import AMOUNT
 from cauris.plans import staging, star
+from cauris.sources.inputs import scan_table
 from cauris.sources.tables import StoredTable
+from cauris.sources.warehouse import Warehouse
 
+FACTS = "marts.fct_transferts"
 
-@dataclass(frozen=True)
-class RawLayer:
-    """The raw transfers and rates, each row stamped with when it was loaded."""
-
-    transfers: DataFrame
-    rates: DataFrame
-
-    def loaded_before(self, cutoff: datetime) -> "RawLayer":
-        """The layer as it stood at the cutoff."""
-        return RawLayer(
-            self.transfers.where(F.col("charge_le") < at_instant(cutoff)),
-            self.rates.where(F.col("recupere_le") < at_instant(cutoff)),
-        )
 
-    def days_changed_since(self, cutoff: datetime) -> list[date]:
-        """The days that later loads say something about. The calendar bounds their number."""
-        transfers = self.transfers.where(F.col("charge_le") >= at_instant(cutoff))
-        rates = self.rates.where(F.col("recupere_le") >= at_instant(cutoff))
-        sent = staging.identified_transfers(transfers).select("date_transfert")
-        quoted = staging.rate_fetches(rates).select("date_taux")
-        return sorted(row[0] for row in sent.union(quoted).distinct().collect())
-
-    def on_days(self, days: list[date]) -> "RawLayer":
-        """Everything ever loaded about the given days."""
-        return RawLayer(
-            self.transfers.where(one_of_days("date_transfert", days)),
-            self.rates.where(one_of_days("date_taux", days)),
-        )
+@dataclass(frozen=True)
+class _RawTable:
+    stored: StoredTable
+    rows: Callable[[], DataFrame]
+    day: str
+    stamp: str
+    staged: Callable[[DataFrame], DataFrame]
+
+    def mark(self) -> dict:
+        if self.stored.exists():
+            return {"version": self.stored.version}
+        return {"loaded": self.rows().agg(F.max(F.unix_micros(self.stamp))).first()[0]}
+
+    def beyond(self, mark: dict) -> DataFrame | None:
+        """At least the rows that came after the mark, or None if the mark no longer tells."""
+        if self.stored.exists():
+            return self.stored.written_after(mark["version"]) if "version" in mark else None
+        if mark.get("loaded") is None:
+            return None
+        return self.rows().where(F.col(self.stamp) >= F.timestamp_micros(F.lit(mark["loaded"])))
+
+    def on_days(self, days: list[date]) -> DataFrame:
+        rows = self.stored.read(days) if self.stored.exists() else self.rows()
+        return rows.where(one_of_days(self.day, days))
 
-    def facts(self) -> DataFrame:
-        """The facts that follow from this layer."""
-        transfers, rates = staging.clean_transfers(self.transfers), staging.daily_rates(self.rates)
-        return star.transfer_facts(star.attach_daily_rate(transfers, rates))
 
+class RawLayer:
+    """The raw transfers and rates of a warehouse, or of the data folder while it has none."""
 
-def store_facts(table: StoredTable, raw: RawLayer) -> None:
-    """Build the whole table, one partition per day."""
-    table.replace(raw.facts(), by="date_id", grain="day")
+    def __init__(self, warehouse: Warehouse, data_dir: str):
+        def table(name: str, *details) -> _RawTable:
+            def rows() -> DataFrame:
+                return scan_table(warehouse.spark, data_dir, name, warehouse.root.path)
 
+            return _RawTable(warehouse.table(f"raw.{name}"), rows, *details)
 
-def refresh_facts(table: StoredTable, raw: RawLayer, cutoff: datetime) -> list[date]:
-    """Recompute the days touched by rows loaded from the cutoff on, and return those days.
+        self._tables = (
+            table("transferts", "date_transfert", "charge_le", staging.identified_transfers),
+            table("taux_change", "date_taux", "recupere_le", staging.rate_fetches),
+        )
 
-    A fact depends only on the transfers and rates of its own day, so the outcome equals a full
-    rebuild. Days are replaced rather than added to, so a refresh can safely be repeated.
-    """
-    days = raw.days_changed_since(cutoff)
-    table.replace_periods(raw.on_days(days).facts(), days)
-    return days
+    def marks(self) -> dict:
+        """How far both tables reach now. Take this before reading them."""
+        return {table.stored.name: table.mark() for table in self._tables}
+
+    def store_facts_as_of(self, facts: StoredTable, cutoff: datetime, grain: str) -> None:
+        """Build the whole fact table from what had been loaded before the cutoff."""
+        earlier = (t.rows().where(F.col(t.stamp) < at_instant(cutoff)) for t in self._tables)
+        marks = {table.stored.name: {"loaded": epoch_micros(cutoff)} for table in self._tables}
+        facts.replace(_facts(*earlier), by="date_id", grain=grain, notes=marks)
+
+    def refresh_facts(self, facts: StoredTable) -> list[date]:
+        """Recompute the days touched by rows beyond the stored marks, and return those days.
+
+        A fact depends only on the transfers and rates of its own day, so the outcome equals a full
+        rebuild. Only the partitions of those days are read and written.
+        """
+        marks = self.marks()
+        days = self._changed_days(facts)
+        untouched = facts.read(days).where(~one_of_days("date_id", days))
+        facts.replace_periods(self.facts_on(days).unionByName(untouched), days, notes=marks)
+        return days
+
+    def facts_on(self, days: list[date]) -> DataFrame:
+        """The facts of the given days, from everything ever loaded about them."""
+        return _facts(*(table.on_days(days) for table in self._tables))
+
+    def _changed_days(self, facts: StoredTable) -> list[date]:
+        """The calendar bounds their number. Without a usable mark, every day counts as changed."""
+        days = facts.read([]).select("date_id")
+        for table in self._tables:
+            newer = table.beyond(facts.notes.get(table.stored.name, {}))
+            if newer is None:
+                newer, days = table.rows(), days.union(facts.read().select("date_id"))
+            days = days.union(table.staged(newer).select(table.day))
+        return sorted(row[0] for row in days.dropna().distinct().collect())
+
+
+def _facts(raw_transfers: DataFrame, raw_rates: DataFrame) -> DataFrame:
+    transfers, rates = staging.clean_transfers(raw_transfers), staging.daily_rates(raw_rates)
+    return star.transfer_facts(star.attach_daily_rate(transfers, rates))
 
 
 def daily_control_totals(facts: DataFrame, changed_days: list[date]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The warehouse models, stated in DuckDB SQL for the tests to compare the jobs with."""
 
 from cauris.functions.sql import FEE_PCT, NET, mean, product, quotient, received, rounded
+from cauris.ingest.sql import after_recurring_loads
 
 CLEAN_TRANSFERS = """
     SELECT * EXCLUDE (charge_le)
@@ -171,3 +172,30 @@ CHANNEL_FEE_MEANS = f"""
     SELECT libelle_canal, type_corridor, {mean("costs.frais_moyen_pct")} AS frais_moyen_pct
     FROM ({CHANNEL_COSTS}) costs WHERE libelle_canal IS NOT NULL GROUP BY ALL
 """
+
+_CONTROLLED = {
+    "transferts": ("FROM transferts", "montant_source_xof"),
+    "taux_change": ("FROM taux_change", "taux"),
+    "stg_transferts": (CLEAN_TRANSFERS, "montant_source_xof"),
+    "stg_taux_change": (CLEAN_RATES, "taux"),
+    "int_transferts_avec_taux": (RATED_TRANSFERS, "taux_marche_eur"),
+    "fct_transferts": (TRANSFER_FACTS, "taux_marche_eur"),
+    "obt_transferts": (WIDE_TRANSFERS, "montant_recu_devise_cible"),
+    "dim_devises": ("FROM ref_devises", "NULL"),
+    "dim_corridor": ("FROM ref_pays", "NULL"),
+    "dim_canaux": ("FROM ref_canaux", "NULL"),
+    "dim_temps": ("FROM range(1461)", "NULL"),
+    "agg_taux_journalier": (RATE_INDEX, "taux"),
+    "agg_corridors": (CORRIDOR_VOLUMES, "volume_xof"),
+    "agg_couts_canal": (CHANNEL_COSTS, "volume_xof"),
+    "agg_impact_change": (FX_IMPACT, "recu_moyen"),
+    "agg_kpi_global": (GLOBAL_KPIS, "volume_total_xof"),
+}
+
+CONTROL_TOTALS_AFTER_LOADS = after_recurring_loads(
+    " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, count(*) AS row_count,
+                   sum({column}::DECIMAL(38, 9)) AS control_total FROM ({rows})"""
+        for name, (rows, column) in _CONTROLLED.items()
+    )
+)

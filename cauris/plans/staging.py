@@ -70,11 +70,15 @@ def quoted_days(raw: DataFrame) -> DataFrame:
     return rate_fetches(raw).select(*QUOTE).distinct()
 
 
-def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged transfers of a data folder."""
-    return clean_transfers(scan_table(spark, data_dir, "transferts"))
-
-
-def read_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rates of a data folder."""
-    return daily_rates(scan_table(spark, data_dir, "taux_change"))
+def read_transfers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The staged transfers of a data folder, or of the warehouse once that holds them."""
+    return clean_transfers(scan_table(spark, data_dir, "transferts", warehouse_dir))
+
+
+def read_daily_rates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The daily rates of a data folder, or of the warehouse once that holds them."""
+    return daily_rates(scan_table(spark, data_dir, "taux_change", warehouse_dir))

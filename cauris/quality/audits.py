@@ -13,14 +13,21 @@ from cauris.operators.joins import lookup, lookup_dimension
 from cauris.plans import staging
 from cauris.plans.dimensions import calendar_dimension
 from cauris.plans.star import ON_QUOTE
+from cauris.quality.checks import check_unique
 from cauris.schemas import TRANSFER_COLUMNS
 from cauris.settings import CALENDAR_END, CALENDAR_START, STATUSES
+from cauris.sources.scratch import materialize
 
 
 def duplicate_transfer_ids(raw: DataFrame) -> DataFrame:
-    """The ids that repeat. One version means a harmless reload; more mean that they conflict."""
+    """The ids that repeat. One version means a harmless reload; more mean that they conflict.
+
+    Ids are counted first, so that only the rows of those that repeat are shuffled whole.
+    """
+    transfers = staging.identified_transfers(raw)
+    repeated = materialize(check_unique(transfers, "transfert_id").select("transfert_id"))
     versions = (
-        staging.identified_transfers(raw)
+        lookup(transfers, repeated, ["transfert_id"], "left_semi")
         .groupBy(*TRANSFER_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
@@ -28,13 +35,36 @@ def duplicate_transfer_ids(raw: DataFrame) -> DataFrame:
             F.max("charge_le").alias("last_loaded"),
         )
     )
-    ids = versions.groupBy("transfert_id").agg(
+    return versions.groupBy("transfert_id").agg(
         F.sum("copies").alias("occurrences"),
         F.count("*").alias("versions"),
         F.min("first_loaded").alias("first_loaded"),
         F.max("last_loaded").alias("last_loaded"),
     )
-    return ids.where(F.col("occurrences") > 1)
+
+
+def stale_facts(published: DataFrame, live: DataFrame) -> DataFrame:
+    """The days and currencies on which facts and rated transfers differ in count or rate."""
+    keys = ["date_id", "devise_cible"]
+
+    def totals(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count("*").alias(f"{side}_rows"),
+            F.sum(AMOUNT).alias(f"{side}_volume_xof"),
+            F.max("taux_marche_eur").alias(f"{side}_rate"),
+        )
+
+    sides = ("published", "live")
+    now = totals(live.withColumnRenamed("date_transfert", "date_id"), "live")
+    compared = totals(published, "published").join(now, keys, "full")
+    same_count = F.col("published_rows").eqNullSafe(F.col("live_rows"))
+    same_rate = F.col("published_rate").eqNullSafe(F.col("live_rate"))
+    return compared.where(~(same_count & same_rate)).select(
+        *keys,
+        *(F.zeroifnull(f"{side}_rows").alias(f"{side}_rows") for side in sides),
+        *(money.or_zero(f"{side}_volume_xof").alias(f"{side}_volume_xof") for side in sides),
+        *(f"{side}_rate" for side in sides),
+    )
 
 
 def unaccepted_statuses(transfers: DataFrame) -> DataFrame:

@@ -5,18 +5,19 @@ A null offends only `not_null`.
 
 import logging
 import operator
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauris.errors import QualityError
 from cauris.operators.joins import lookup
-from cauris.operators.reports import literal_table, stack
+from cauris.operators.reports import literal_table
 from cauris.session import run_together
 
 log = logging.getLogger(__name__)
@@ -47,16 +48,24 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: st
 
 
 @dataclass(frozen=True)
-class Check:
-    """A rule about one column of one model."""
+class Check(ABC):
+    """A rule about one column of one model.
+
+    `counted` says what a failure is: a suspect row, a suspect value, or one that repeats.
+    """
 
     name: ClassVar[str]
+    counted: ClassVar[str]
     model: str
     column: str
 
+    @abstractmethod
     def offenders(self, models: Models) -> DataFrame:
-        """One row for each failure."""
-        raise NotImplementedError
+        """One row for each failure, for looking into a check that failed."""
+
+    @abstractmethod
+    def suspects(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        """All the model's rows, with whatever is needed to tell the suspect ones, and that test."""
 
     def __str__(self) -> str:
         return f"{self.name}({self.model}.{self.column})"
@@ -65,43 +74,58 @@ class Check:
 class NotNull(Check):
     """The column is never null."""
 
-    name = "not_null"
+    name, counted = "not_null", "rows"
 
     def offenders(self, models: Models) -> DataFrame:
         return check_not_null(models[self.model], self.column)
 
+    def suspects(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        return rows, F.col(self.column).isNull()
+
 
 class Unique(Check):
     """No value of the column repeats."""
 
-    name = "unique"
+    name, counted = "unique", "repeats"
 
     def offenders(self, models: Models) -> DataFrame:
         return check_unique(models[self.model], self.column)
 
+    def suspects(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        return rows, F.col(self.column).isNotNull()
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
     """The column holds only the listed values."""
 
-    name = "accepted_values"
+    name, counted = "accepted_values", "values"
     values: tuple[str, ...]
 
     def offenders(self, models: Models) -> DataFrame:
         return check_accepted_values(models[self.model], self.column, self.values)
 
+    def suspects(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        return rows, ~F.col(self.column).isin(*self.values)
+
 
 @dataclass(frozen=True)
 class Relationship(Check):
     """Each value of the column is a key of another model."""
 
-    name = "relationships"
+    name, counted = "relationships", "rows"
     parent: str
     key: str
 
     def offenders(self, models: Models) -> DataFrame:
         return check_relationship(models[self.model], self.column, models[self.parent], self.key)
 
+    def suspects(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        known = f"_{self.column}_in_{self.parent}_{self.key}"
+        keys = models[self.parent].select(F.col(self.key).alias(self.column)).distinct()
+        flagged = lookup(rows, keys.withColumn(known, F.lit(True)), [self.column])
+        return flagged, F.col(self.column).isNotNull() & F.col(known).isNull()
+
 
 @dataclass(frozen=True)
 class CheckResults:
@@ -135,17 +159,36 @@ class CheckResults:
         )
 
 
-def _count_failures(models: Models, checks: Sequence[Check]) -> CheckResults:
-    tagged = stack(
-        check.offenders(models).select(F.lit(number).alias("check"))
-        for number, check in enumerate(checks)
+def tally_suspects(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """Each check's suspect rows, values and repeats, from one scan of the model they share."""
+    rows, cases = models[checks[0].model], []
+    for number, check in enumerate(checks):
+        rows, is_suspect = check.suspects(rows, models)
+        value = F.lit(None) if check.counted == "rows" else F.col(check.column)
+        suspect = F.struct(F.lit(number).alias("check"), value.cast("string").alias("value"))
+        cases.append(F.when(is_suspect, suspect))
+    return (
+        rows.select(F.inline(F.array(*cases)))
+        .where(F.col("check").isNotNull())
+        .groupBy("check", "value")
+        .count()
+        .groupBy("check")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("values"),
+            F.count_if(F.col("count") > 1).alias("repeats"),
+        )
     )
-    counts = dict(tagged.groupBy("check").count().collect())
-    return CheckResults({check: counts.get(number, 0) for number, check in enumerate(checks)})
+
+
+def _count_failures(models: Models, checks: Sequence[Check]) -> CheckResults:
+    tallies = {checks[tally.check]: tally for tally in tally_suspects(models, checks).collect()}
+    failures = {check: tally[check.counted] for check, tally in tallies.items()}
+    return CheckResults(dict.fromkeys(checks, 0) | failures)
 
 
 def run_checks(models: Models, checks: Sequence[Check]) -> CheckResults:
-    """Count the failures of all the checks: one query per model, each check reading one column."""
+    """Count the failures of all the checks: one scan per model, the models side by side."""
     if not checks:
         return CheckResults()
     by_model = defaultdict(list)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauris.errors import QualityError
 from cauris.functions import clock
 from cauris.functions.columns import ceil_div
 from cauris.operators.ordered import running_max, split_by_span
@@ -47,6 +48,14 @@ def check_freshness(
     return _judged(newest.withColumn("as_of", now), warn_after, error_after)
 
 
+def require_fresh(verdict: DataFrame) -> None:
+    """Raise `QualityError` if `check_freshness` found the feed past its error threshold."""
+    age, status = verdict.select("age_seconds", "status").first()
+    if status == "error":
+        span = "at all" if age is None else f"for {timedelta(seconds=age)}"
+        raise QualityError(f"no rate was fetched {span}")
+
+
 def freshness_history(
     rows: DataFrame,
     column: str,

@@ -1,27 +1,37 @@
 """Jobs that check and audit the tables of a data folder."""
 
 from datetime import date, datetime, timedelta, timezone
+from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cauris.errors import QualityError
+from cauris.functions.clock import now
 from cauris.plans import build
 from cauris.plans.dimensions import calendar_dimension
 from cauris.plans.staging import quoted_days, read_transfers
-from cauris.quality import audits, freshness
+from cauris.quality import audits, freshness, repair
 from cauris.quality.checks import run_checks
 from cauris.quality.rules import WAREHOUSE_CHECKS
-from cauris.settings import CALENDAR_END, CALENDAR_START, FRESHNESS_ERROR, FRESHNESS_WARN
+from cauris.settings import (
+    CALENDAR_END,
+    CALENDAR_START,
+    FRESHNESS_ERROR,
+    FRESHNESS_WARN,
+    HISTORY_CLOSE,
+)
 from cauris.sources.inputs import scan_table, scan_tables
+from cauris.sources.warehouse import Warehouse
 
 
-def quality_report(spark: SparkSession, data_dir: str, report_only: bool = True) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, report_only: bool = True, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count the failures of the 33 checks on the models, without publishing any model.
 
     All checks are evaluated. Unless `report_only`, a failure then raises `QualityError`.
     """
-    results = run_checks(build.define_models(build.read_sources(spark, data_dir)), WAREHOUSE_CHECKS)
+    models = build.define_models(build.read_sources(spark, data_dir, warehouse_dir))
+    results = run_checks(models, WAREHOUSE_CHECKS)
     if not report_only:
         results.require_passed()
     return results.report(spark)
@@ -30,23 +40,46 @@ def quality_report(spark: SparkSession, data_dir: str, report_only: bool = True)
 def check_freshness(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime | None = None,
+    as_of: Annotated[datetime, now] = HISTORY_CLOSE,
     warn_after: timedelta = FRESHNESS_WARN,
     error_after: timedelta = FRESHNESS_ERROR,
     report_only: bool = True,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Whether the rate feed was fresh at `as_of`, by default when transfers were last loaded.
+    """Whether the rate feed was fresh at `as_of`, which on the command line defaults to now.
 
     Unless `report_only`, a feed past the error threshold raises `QualityError`.
     """
-    fetches, transfers = scan_tables(spark, data_dir, "taux_change", "transferts")
-    at = as_of or transfers.agg(F.max("charge_le")).toArrow()[0][0].as_py()
-    verdict = freshness.check_freshness(fetches, "recupere_le", at, warn_after, error_after)
-    if not report_only and verdict.first().status == "error":
-        raise QualityError(f"no rate was fetched in the {error_after} up to {at or 'now'}")
+    fetches = scan_table(spark, data_dir, "taux_change", warehouse_dir)
+    verdict = freshness.check_freshness(fetches, "recupere_le", as_of, warn_after, error_after)
+    if not report_only:
+        freshness.require_fresh(verdict)
     return verdict
 
 
+def repair_transfers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Mend misspelt labels, keep one sound record per id, and quarantine all other rows.
+
+    `build_warehouse` reads the kept rows when told `repaired`. The raw table stays as it is.
+    """
+    raw = scan_table(spark, data_dir, "transferts", warehouse_dir)
+    lists = scan_tables(spark, data_dir, "ref_pays", "ref_devises", "ref_canaux")
+    return repair.store_repaired(Warehouse(spark, warehouse_dir), raw, *lists)
+
+
+def audit_stale_facts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The days and currencies whose published facts later loads have overtaken.
+
+    It only reads what a build published in `warehouse_dir`, by default the data folder itself.
+    """
+    warehouse = Warehouse(spark, warehouse_dir or data_dir)
+    return audits.stale_facts(*map(warehouse.model, ["fct_transferts", "int_transferts_avec_taux"]))
+
+
 def rate_freshness(
     spark: SparkSession,
     data_dir: str,

@@ -140,3 +140,42 @@ LOAD_LATENESS = f"""
           FROM transferts)
     GROUP BY load_date
 """
+
+
+def _mended(column: str, listed: str) -> str:
+    def key(value: str) -> str:
+        return f"translate(lower(strip_accents({value})), ' _', '')"
+
+    alike = f"FROM ({listed}) known (value) WHERE {key('value')} = {key(f'raw.{column}')}"
+    return f"coalesce((SELECT min(value) {alike} HAVING count(*) = 1), raw.{column}) AS {column}"
+
+
+_STATUSES = "VALUES ('SUCCESS'), ('FAILED'), ('PENDING')"
+
+JUDGED_TRANSFERS = f"""
+    WITH mended AS (
+        SELECT raw AS original, raw.* REPLACE (
+            {_mended("pays_source", "SELECT pays FROM ref_pays")},
+            {_mended("pays_cible", "SELECT pays FROM ref_pays")},
+            {_mended("devise_source", "SELECT code_devise FROM ref_devises")},
+            {_mended("devise_cible", "SELECT code_devise FROM ref_devises")},
+            {_mended("canal", "SELECT canal FROM ref_canaux")},
+            {_mended("statut", _STATUSES)})
+        FROM transferts raw)
+    SELECT * EXCLUDE (original),
+           [pays_source, pays_cible, devise_source, devise_cible, canal, statut] <> [
+               original.pays_source, original.pays_cible, original.devise_source,
+               original.devise_cible, original.canal, original.statut] AS repaired,
+           CASE WHEN transfert_id IS NULL THEN 'no_id'
+                WHEN row_number() OVER (
+                    PARTITION BY transfert_id
+                    ORDER BY charge_le DESC, statut = 'PENDING', date_transfert DESC,
+                             heure_transfert DESC NULLS LAST, original DESC) > 1 THEN 'superseded'
+                WHEN statut NOT IN ({_STATUSES}) THEN 'bad_status'
+                WHEN pays_cible NOT IN (SELECT pays FROM ref_pays)
+                  OR devise_cible NOT IN (SELECT code_devise FROM ref_devises)
+                  OR canal NOT IN (SELECT canal FROM ref_canaux) THEN 'unknown_label'
+                WHEN year(date_transfert) NOT BETWEEN 2024 AND 2027 THEN 'bad_date'
+                ELSE 'kept' END AS outcome
+    FROM mended
+"""

@@ -51,12 +51,13 @@ TRANSFER_RECORD = StructType(
 TRANSFER_COLUMNS = TRANSFER_RECORD.fieldNames()
 
 # A transfer as the loads store it, with when it landed and the line that it came from.
+# History that was not loaded here has no such line.
 LOADED_TRANSFER = StructType(
     [
         *TRANSFER_RECORD,
         _required("charge_le", TimestampType()),
-        _required("batch_id", LongType()),
-        _required("line_no", IntegerType()),
+        _optional("batch_id", LongType()),
+        _optional("line_no", IntegerType()),
     ]
 )
 
@@ -72,6 +73,9 @@ RATE_RECORD = StructType(
 )
 RATE_COLUMNS = RATE_RECORD.fieldNames()
 
+# A rate as the loads store it, with the response that it came from.
+LOADED_RATE = StructType([*RATE_RECORD, _optional("response_id", LongType())])
+
 # Required fields are enforced when data is loaded. Tables loaded by other means may still hold
 # nulls in them, and Spark reads every stored column as nullable.
 TABLES = {

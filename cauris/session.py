@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and helpers for running on it."""
 
+import logging
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +13,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULTS = {
+log = logging.getLogger(__name__)
+
+# Results depend on these. Without the first, an amount that overflows would silently become null.
+# Without the second, a repeated key anywhere in a JSON text would make all of it unreadable.
+REQUIRED = {"spark.sql.ansi.enabled": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+DEFAULTS = REQUIRED | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +27,8 @@ DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # One build of the warehouse compiles several times the 100 classes that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The few dozen monthly folders of a table are listed faster than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every expression slows the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +40,14 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def pin_required_settings(spark: SparkSession) -> None:
+    """Turn on the settings in `REQUIRED`, whoever built the session."""
+    for key, value in REQUIRED.items():
+        if spark.conf.get(key).lower() != value:
+            log.info("setting %s to %s", key, value)
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for one block."""

@@ -1,6 +1,6 @@
 """Business constants, and the session settings that tune the library for a cluster."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -25,9 +25,11 @@ SUCCESS, FAILED, PENDING = STATUSES = ("SUCCESS", "FAILED", "PENDING")
 ZONES = ("UEMOA", "ZMAO")
 NO_FX_RISK, FX_RISK = CORRIDOR_TYPES = ("Sans risque de change", "Avec risque de change")
 
-# The span of the calendar dimension, and the default spans of the loaded history.
+# The span of the calendar dimension, and the spans that jobs cover when called from Python without
+# dates, so that such a call is repeatable. On the command line they end at the present instead.
 CALENDAR_START, CALENDAR_END = date(2024, 1, 1), date(2027, 12, 31)
 HISTORY_START, HISTORY_END = date(2024, 1, 1), date(2026, 12, 31)
+HISTORY_CLOSE = datetime(2027, 1, 1, tzinfo=timezone.utc)
 FIRST_INDICATOR_YEAR = 2010
 
 # How long the rate feed may stay silent before it draws a warning, and an error.

@@ -1,13 +1,14 @@
 """Text files: JSON lines coming in, CSV going out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructType
 
 from cauris.errors import DataError
 from cauris.operators.joins import lookup
 from cauris.operators.records import enforce_schema
-from cauris.sources.folders import Folder
+from cauris.sources.drafts import DraftingFolder
+from cauris.sources.inputs import scan_table
 from cauris.sources.scratch import materialize
 
 # RFC 4180: inner quotes are doubled, and neither backslashes nor blanks are special.
@@ -20,8 +21,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_EXPORT_PREFIX = "export-"
-_COMPLETE = "_COMPLETE"
+_CURRENT_EXPORT = "current"
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +29,13 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(with_file_details(spark.read.text(folder)))
 
 
+def landed_lines(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    """The lines of the files in `landing_dir`, or else the data folder's table of landed lines."""
+    if landing_dir:
+        return read_landed_lines(spark, landing_dir)
+    return scan_table(spark, data_dir, "transfer_batches")
+
+
 def with_file_details(text: DataFrame) -> DataFrame:
     """Make each text file a batch, named by the hash of its path and landed when last modified."""
     return text.select(
@@ -59,42 +66,38 @@ def read_typed_json(spark: SparkSession, path: str, schema: StructType) -> DataF
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_file"), F.col("value").alias("payload")
     )
-    records = enforce_schema(lines, schema)
-    fault = records.where(~F.col("is_valid")).select("_file", F.inline("violations")).first()
-    if fault:
-        raise DataError(f"{fault['_file']}: {fault.column_name} is {fault.problem}")
+    records = require_valid(enforce_schema(lines, schema), F.col("_file"))
     return records.select(*schema.fieldNames())
 
 
-def _begun(exports: Folder) -> list[str]:
-    return [name for name in exports.names() if name.startswith(_EXPORT_PREFIX)]
+def require_valid(records: DataFrame, origin: Column) -> DataFrame:
+    """The records, stored so that no line is parsed twice, or `DataError` naming an invalid one."""
+    records = materialize(records)
+    invalid = records.where(~F.col("is_valid"))
+    if fault := invalid.select(origin.alias("origin"), F.inline("violations")).first():
+        raise DataError(f"{fault.origin}: {fault.column_name} is {fault.problem}")
+    return records
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write the rows as the folder's current export, and return where its files are.
+    """Write the rows to the folder's `current` subfolder in place of the last export; return it.
 
-    Each export gets the next numbered subfolder and takes over from the previous one only once
-    it is complete, so a failure never leaves consumers without an export or with half of one.
+    The files are swapped in only once all are complete, so nobody reads half an export and a
+    failed one leaves the last in place.
     """
-    exports = Folder(rows.sparkSession, folder)
-    begun = _begun(exports)
-    number = int(begun[-1].removeprefix(_EXPORT_PREFIX)) + 1 if begun else 1
-    name = f"{_EXPORT_PREFIX}{number:08d}"
+    exports = DraftingFolder(rows.sparkSession, folder)
     # The CSV writer would print a decimal zero as 0E-9, whereas a cast spells every digit out.
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     plain = rows.withColumns({column: F.col(column).try_cast("string") for column in decimals})
-    plain.write.options(**_CSV_DIALECT, emptyValue="").csv(f"{exports.path}/{name}")
-    exports.write_text(f"{name}/{_COMPLETE}", "")
-    return f"{exports.path}/{name}"
+    with exports.drafting() as draft:
+        plain.write.options(**_CSV_DIALECT, emptyValue="").csv(f"{exports.path}/{draft}")
+        exports.publish(draft, _CURRENT_EXPORT, replacing=True)
+    return f"{exports.path}/{_CURRENT_EXPORT}"
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the folder's current export. CSV cannot tell empty text from null; both are null."""
-    exports = Folder(spark, folder)
-    complete = [name for name in _begun(exports) if exports.has(f"{name}/{_COMPLETE}")]
-    if not complete:
-        raise FileNotFoundError(f"no export is stored at {folder}")
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine="true", mode="FAILFAST")
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    rows = reader.csv(f"{exports.path}/{complete[-1]}")
+    rows = reader.csv(f"{folder}/{_CURRENT_EXPORT}")
     return rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})

@@ -9,7 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, relative: str = ""):
@@ -55,5 +55,6 @@ class Folder:
 
     def rename(self, relative: str, to: str) -> None:
         """Give something in the folder a name that is not in use."""
+        self.create(to.rpartition("/")[0])
         if self.has(to) or not self._files.rename(self._at(relative), self._at(to)):
             raise OSError(f"could not create {self.path}/{to}")

@@ -1,24 +1,37 @@
 """The input tables of a data folder, each stored as NAME.parquet (one file or a folder)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cauris.operators.reports import literal_table
 from cauris.schemas import TABLES
+from cauris.session import pin_required_settings
 from cauris.sources.folders import Folder
 from cauris.sources.standard_lists import STANDARD_LISTS
 from cauris.sources.tables import StoredTable
 
+# Spark would skip a file that is a week older than the newest, as a moved or restored one can be.
+_ANY_FILE_AGE = "36500d"
+
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def scan_table(
+    spark: SparkSession, data_dir: str, name: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Read a whole input table under its declared schema.
 
-    The folder may also serve as the warehouse. A table that the loads have stored there is then
-    the one that is read, so every report sees what was loaded. A missing list of countries,
+    Once the loads keep the table in the warehouse, it is read from there, with its history and all
+    that was loaded. The data folder may itself be the warehouse. A missing list of countries,
     currencies or channels is replaced by the standard one.
     """
-    loaded = StoredTable(spark, f"{data_dir}/raw/{name}")
-    if loaded.exists():
-        return loaded.read().select(*TABLES[name].fieldNames())
+    pin_required_settings(spark)
+    for root in filter(None, (warehouse_dir, data_dir)):
+        loaded = StoredTable(spark, f"{root}/raw/{name}")
+        if loaded.exists():
+            return loaded.read().select(*TABLES[name].fieldNames())
     if name in STANDARD_LISTS and not has_input(spark, data_dir, name):
         return literal_table(spark, STANDARD_LISTS[name], TABLES[name].toDDL())
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -34,12 +47,43 @@ def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [scan_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, files_per_increment: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, however old its modification time is."""
+    pin_required_settings(spark)
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_increment:
+        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    return reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_increment: int | None = None
 ) -> DataFrame:
     """Follow an input table as a stream: each file that appears in it is read once."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    reader = file_stream(spark, files_per_increment).schema(TABLES[name])
     # A file stream wants a folder or a pattern. The braces make a pattern that also fits a file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+@contextmanager
+def following(
+    raw: StoredTable, data_dir: str, follower: str, files_per_increment: int | None = None
+) -> Iterator[DataFrame]:
+    """A raw table as a stream, to be run within the block: its history, then every later load.
+
+    The history is what the table held when `follower` first started, or the data folder's table if
+    it held nothing. Compaction adds no rows to the stream and takes none away.
+    """
+
+    def stored(pattern: str) -> DataFrame:
+        reader = file_stream(raw.spark, files_per_increment).schema(TABLES[raw.name])
+        return reader.parquet(pattern, recursiveFileLookup=True)
+
+    start, version = raw.follow(follower), raw.version
+    if start.version:
+        history = stored(start.parts)
+    else:
+        history = stream_table(raw.spark, data_dir, raw.name, files_per_increment)
+    written_at = F.regexp_extract("_metadata.file_path", r".*/(\d+)-append/", 1).cast("long")
+    yield history.union(stored(raw.pattern(["*-append"])).where(written_at > start.version))
+    raw.acknowledge(follower, version)

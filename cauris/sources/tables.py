@@ -1,215 +1,354 @@
 """Parquet tables whose writes take effect completely or not at all.
 
 Spark's overwrite mode deletes the old files before the new ones exist, and its append mode
-repeats the rows when a job is retried. Here every write goes to a new numbered subfolder and
-counts only once a marker file has been put beside its data:
+repeats the rows when a job is retried. Here every write is drafted out of sight and then renamed
+to the next numbered folder, together with a list of the parts that now make up the table:
 
-    fct_transferts/write=00000001-replace-3f2a/period=2024-01-01/part-0.parquet
-    fct_transferts/write=00000002-patch-9c1e/period=2024-01-01/part-0.parquet
+    fct_transferts/_data/00000001-replace/period=2024-01-01/part-0.parquet
+    fct_transferts/_data/00000002-patch/period=2024-01-01/part-0.parquet
 
-A failed write is therefore never seen, a job may read the table that it is rewriting, and a
-write repeated under the same label does nothing. A table has one writer at a time. Superseded
-files stay for readers that still use them; `superseded` lists them for a retention policy.
+A failed write is therefore never seen, a job may read the table that it is rewriting, and a write
+repeated under the same label does nothing. Replaced parts outlive one more write, for readers that
+still use them, and are then retired. The underscore keeps a plain Parquet read of the table's
+folder from mixing versions. A table has one writer at a time.
 """
 
 import json
 import logging
+import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from cauris.errors import DataError
 from cauris.functions.clock import utc_date
-from cauris.sources.folders import Folder
-from cauris.sources.scratch import estimated_bytes
+from cauris.operators.skew import row_scatter
+from cauris.sources.drafts import DraftingFolder
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_PUBLISHED"
-_PERIOD = "period"
-_DAILY_GRAIN_BYTES = 64 * 2**30
+MAX_FILE_ROWS = 1_000_000
 
+_DATA, _STATE, _FOLLOWERS, _PERIOD = "_data", "_STATE", "_followers", "period"
+_UNDATED = date(9999, 12, 1)
+_MOST_PARTS_PER_PERIOD = 48
+_REMEMBERED_LABELS = 10_000
 
-class _Write(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    label: str
 
-    @classmethod
-    def named(cls, folder: str) -> "_Write":
-        number, kind, label = folder.removeprefix("write=").split("-", 2)
-        return cls(folder, int(number), kind, label)
+class _State(NamedTuple):
+    schema: dict
+    date_column: str | None
+    grain: str
+    parts: list[str]
+    labels: dict[str, str]
+    notes: dict
+    version: int = 0
+    replaced_at: int = 0
 
 
-def grain_for(rows: DataFrame) -> str:
-    """Days for a table large enough to fill a file a day; months for a smaller one."""
-    return "day" if estimated_bytes(rows) >= _DAILY_GRAIN_BYTES else "month"
+class Start(NamedTuple):
+    """Where a stream began to follow a table: its version then, and a pattern of its parts."""
+
+    version: int
+    parts: str
+
+
+def _period_of(part: str) -> date:
+    return date.fromisoformat(part.rsplit("=", 1)[-1])
+
+
+def _version_of(part: str) -> int:
+    return int(part.split("-", 1)[0])
 
 
 class StoredTable:
     """A stored table, optionally partitioned by the day or month of one of its date columns."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        on_change: Callable[["StoredTable"], None] = lambda table: None,
+    ):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = DraftingFolder(spark, path)
         self.name = self.folder.path.rsplit("/", 1)[-1]
-        self._seen_published: set[str] = set()
+        self._on_change = on_change
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
-        return bool(self._published())
+        return self.version > 0
 
-    def holds(self, label: str) -> bool:
-        """Whether a write with this label has taken effect."""
-        return any(write.label == label for write in self._published())
+    @property
+    def version(self) -> int:
+        """How many writes have taken effect."""
+        return max(map(_version_of, self._writes()), default=0)
 
-    def read(self, periods: Iterable[date] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions."""
-        folders = [folder for folder, live in self._folders(periods is not None) if live]
-        if periods is not None:
-            wanted = {f"{_PERIOD}={period}" for period in periods}
-            folders = [folder for folder in folders if folder.rsplit("/", 1)[-1] in wanted]
-        return self._scan(folders)
+    @property
+    def date_column(self) -> str | None:
+        """The column that the table is partitioned on, if any."""
+        return self._state().date_column
 
-    def written(self, label: str) -> DataFrame:
-        """The rows that the write with this label stored."""
-        return self._scan([self._folder_of(label)])
+    @property
+    def notes(self) -> dict:
+        """What the writer stored along with the rows, such as how far they are up to date."""
+        return self._state().notes
 
-    def location(self, label: str) -> str:
-        """The plain Parquet folder that the write with this label filled."""
-        return f"{self.folder.uri}/{self._folder_of(label)}"
+    def holds(self, label: str) -> bool:
+        """Whether one of the last 10,000 writes had this label."""
+        return self.exists() and label in self._state().labels
 
-    def superseded(self) -> list[str]:
-        """The folders whose rows later writes have replaced."""
-        return [f"{self.folder.path}/{folder}" for folder, live in self._folders() if not live]
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The table's rows, or only those of the partitions in which the given days fall."""
+        state = self._state()
+        return self._scan(state, state.parts if days is None else self._parts_on(state, days))
 
-    def periods_of(self, rows: DataFrame) -> list[date]:
-        """The partitions that the rows belong in: at most one for each day of the calendar."""
-        period = self._period(self._layout())
-        return sorted(row[0] for row in rows.select(period).distinct().collect())
+    def written(self, label: str) -> DataFrame:
+        """The rows that the write with this label stored, until its files are retired."""
+        state = self._state()
+        return self._scan(state, {state.labels[label]} & set(self._writes()))
+
+    def written_after(self, version: int) -> DataFrame | None:
+        """At least the rows added since a version; None if the table has been replaced since."""
+        state = self._state()
+        newer = (part for part in state.parts if _version_of(part) > version)
+        return None if state.replaced_at > version else self._scan(state, newer)
+
+    def as_sql(self) -> str:
+        """A query for the present rows that any Spark session can run, without this library."""
+        state = self._state()
+        fields = StructType.fromJson(state.schema)
+        if not state.parts:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        return f"SELECT * FROM parquet.`{self.pattern(state.parts).replace('`', '``')}`"
+
+    def pattern(self, parts: Iterable[str]) -> str:
+        """One path pattern for several parts, or patterns of parts."""
+        return f"{self.folder.uri}/{_DATA}/{{{','.join(parts) or 'nothing'}}}"
 
     def periods(self) -> list[date]:
-        """The partitions that hold rows."""
-        names = {folder.rsplit("=", 1)[-1] for folder, live in self._folders(True) if live}
-        return sorted(map(date.fromisoformat, names))
+        """The partitions that hold rows, each named by its first day."""
+        return sorted(set(map(_period_of, self._state().parts)))
 
-    @property
-    def date_column(self) -> str | None:
-        """The column that the table is partitioned on, if any."""
-        return self._layout()["date_column"]
+    def periods_of(self, rows: DataFrame) -> list[date]:
+        """The partitions that the rows belong in: at most one for each day of the calendar."""
+        periods = rows.select(self._period(self._state())).distinct()
+        return sorted(row[0] for row in periods.collect())
 
     def create(self, schema: StructType, by: str | None = None, grain: str = "month") -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self._publish(self._next_folder("replace", "empty"), self._describe(schema, by, grain))
+            self._write(None, "create", None, self._emptied(schema, by, grain))
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, by: str | None = None, grain: str = "month"
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        by: str | None = None,
+        grain: str = "month",
+        notes: dict | None = None,
     ) -> str:
         """Make the rows the table's whole content, and return the label of that write.
 
-        `by` names a date or instant without nulls to partition on, at the grain "day" or "month".
+        `by` names a date or instant to partition on, at the grain "day" or "month".
         """
-        return self._write(rows, "replace", label, self._describe(rows.schema, by, grain))
+        state = self._emptied(rows.schema, by, grain)
+        state = state._replace(notes=notes or {}, replaced_at=state.version + 1)
+        return self._write(self._writer(rows, state), "replace", label, state)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> str:
-        """Add the rows to the table, creating it if need be, and return the label of the write."""
-        if not self.exists():
-            return self.replace(rows, label)
-        return self._write(rows, "append", label, self._layout() | {"periods": []})
+    def append(
+        self, rows: DataFrame, label: str | None = None, by: str | None = None, kind: str = "append"
+    ) -> str:
+        """Add the rows, and return the label of the write. A new table gets the months of `by`.
+
+        A partition that many appends have scattered is compacted, which bounds the folders.
+        """
+        state = self._state() if self.exists() else self._emptied(rows.schema, by, "month")
+        label = self._write(self._writer(rows, state), kind, label, state)
+        if state.date_column:
+            parts = Counter(map(_period_of, self._state().parts))
+            if crowded := [day for day in parts if parts[day] > _MOST_PARTS_PER_PERIOD]:
+                self._rewrite({size.period: size.rows for size in self._sizes(crowded)})
+        return label
 
     def replace_periods(
-        self, rows: DataFrame, periods: Iterable[date], label: str | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[date],
+        label: str | None = None,
+        notes: dict | None = None,
     ) -> None:
-        """Make the rows the whole content of the given partitions and leave the others alone."""
-        if names := [f"{_PERIOD}={period}" for period in periods]:
-            self._write(rows, "patch", label, self._layout() | {"periods": names})
+        """Make the rows the whole content of those days' partitions and leave the others alone."""
+        if days := list(days):
+            state = self._without(days)
+            state = state._replace(notes=notes or state.notes)
+            self._write(self._writer(rows, state), "patch", label, state)
 
-    def compact(self, beyond_writes: int = 1) -> None:
-        """Rewrite the table as a single write, if it takes more than `beyond_writes` to read it."""
-        if all(write.kind != "replace" for write in self._published()[-beyond_writes:]):
-            self.replace(self.read(), by=self.date_column, grain=self._layout()["grain"])
+    def compact(self, max_file_rows: int = MAX_FILE_ROWS) -> list[date]:
+        """Rewrite the partitions with an oversized file, or twice the files they need, or more.
 
-    @staticmethod
-    def _describe(schema: StructType, date_column: str | None, grain: str) -> dict:
+        The replaced files are retired at once. Returns the partitions that were rewritten.
+        """
+        scattered = {
+            size.period: size.rows
+            for size in self._sizes(self.periods())
+            if size.fullest > max_file_rows
+            or size.files >= 2 * math.ceil(size.rows / max_file_rows)
+        }
+        if scattered:
+            self._rewrite(scattered, max_file_rows)
+        self._retire_all_but(self._state().parts)
+        return sorted(scattered)
+
+    def follow(self, follower: str) -> Start:
+        """Register a stream, or find it again. Nothing that it has yet to read will be retired."""
+        state = self._state() if self.exists() else self._emptied(StructType(), None, "month")
+        if follower not in self._followers():
+            start = json.dumps([state.version, state.parts])
+            self.folder.write_text(f"{_FOLLOWERS}/{follower}@0", start)
+        version, parts = self._start(follower)
+        if state.replaced_at > version:
+            raise DataError(f"{self.name} was replaced, so {follower} cannot go on")
+        return Start(version, self.pattern(parts))
+
+    def acknowledge(self, follower: str, version: int) -> None:
+        """Record that a stream has read everything up to a version."""
+        if version > (seen := self._followers()[follower]):
+            self.folder.rename(*(f"{_FOLLOWERS}/{follower}@{number}" for number in (seen, version)))
+
+    def _writes(self) -> list[str]:
+        return [name for name in self.folder.names(_DATA) if re.fullmatch(r"\d{8}-[a-z]+", name)]
+
+    def _state(self) -> _State:
+        if not (writes := self._writes()):
+            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
+        return _State(**json.loads(self.folder.read_text(f"{_DATA}/{writes[-1]}/{_STATE}")))
+
+    def _emptied(self, schema: StructType, date_column: str | None, grain: str) -> _State:
         if grain not in ("day", "month"):
             raise ValueError(f"the grain is 'day' or 'month', not {grain!r}")
-        return dict(schema=schema.jsonValue(), date_column=date_column, grain=grain, periods=[])
+        labels = self._state().labels if self.exists() else {}
+        return _State(schema.jsonValue(), date_column, grain, [], labels, {}, self.version)
 
-    @staticmethod
-    def _period(layout: dict) -> Column:
-        field = StructType.fromJson(layout["schema"])[layout["date_column"]]
-        day = F.col(field.name) if field.dataType == DateType() else utc_date(field.name)
-        return day if layout["grain"] == "day" else F.trunc(day, "month")
-
-    def _begun(self) -> list[_Write]:
-        return [_Write.named(name) for name in self.folder.names() if name.startswith("write=")]
+    def _without(self, days: Iterable[date]) -> _State:
+        state = self._state()
+        return state._replace(parts=sorted(set(state.parts) - set(self._parts_on(state, days))))
 
-    def _published(self) -> list[_Write]:
-        begun = self._begun()
-        unsure = {write.folder for write in begun} - self._seen_published
-        self._seen_published |= {name for name in unsure if self.folder.has(f"{name}/{_MARKER}")}
-        return [write for write in begun if write.folder in self._seen_published]
-
-    def _folder_of(self, label: str) -> str:
-        return {write.label: write.folder for write in self._published()}[label]
+    @staticmethod
+    def _parts_on(state: _State, days: Iterable[date]) -> list[str]:
+        periods = {day if state.grain == "day" else day.replace(day=1) for day in days}
+        return [part for part in state.parts if _period_of(part) in periods]
 
-    def _layout(self, write: _Write | None = None) -> dict:
-        writes = [write] if write else self._published()
-        if not writes:
-            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        return json.loads(self.folder.read_text(f"{writes[-1].folder}/{_MARKER}"))
-
-    def _folders(self, per_period: bool = False) -> Iterator[tuple[str, bool]]:
-        """Every folder of data, newest first, and whether its rows still count."""
-        patched: set[str] = set()
-        replaced = False
-        for write in reversed(self._published()):
-            if replaced or not (patched or per_period):
-                yield write.folder, not replaced
-            else:
-                for name in self.folder.names(write.folder):
-                    if name.startswith(f"{_PERIOD}="):
-                        yield f"{write.folder}/{name}", name not in patched
-            if write.kind == "patch" and not replaced:
-                patched.update(self._layout(write)["periods"])
-            replaced = replaced or write.kind == "replace"
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._layout()["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*schema.fieldNames())
-
-    def _next_folder(self, kind: str, label: str) -> str:
+    @staticmethod
+    def _period(state: _State) -> Column:
+        field = StructType.fromJson(state.schema)[state.date_column]
+        day = F.col(field.name) if field.dataType == DateType() else utc_date(field.name)
+        period = day if state.grain == "day" else F.trunc(day, "month")
+        return F.coalesce(period, F.lit(_UNDATED)).alias(_PERIOD)
+
+    def _scan(self, state: _State, parts: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(state.schema))
+        paths = (f"{self.folder.path}/{_DATA}/{part}" for part in parts)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _sizes(self, periods: list[date]) -> list:
+        by_file = self.read(periods).groupBy(self._period(self._state()), "_metadata.file_path")
+        figures = F.sum("count"), F.count("*"), F.max("count")
+        sizes = by_file.count().groupBy(_PERIOD).agg(*figures)
+        return sizes.toDF(_PERIOD, "rows", "files", "fullest").collect()
+
+    def _rewrite(self, sizes: dict[date, int], max_file_rows: int = MAX_FILE_ROWS) -> None:
+        """Deal a partition that needs k files to k tasks, which then write fewer than 2k."""
+        rows, state = self.read(sizes), self._without(sizes)
+        needed = [math.ceil(count / max_file_rows) for count in sizes.values()]
+        files = F.map_from_arrays(F.lit(list(sizes)), F.lit(needed))[F.col(_PERIOD)]
+        dealt = (
+            rows.select("*", self._period(state))
+            .withColumn("_file", F.pmod(row_scatter(rows), files))
+            .repartition(sum(needed), _PERIOD, "_file")
+            .drop("_file")
+            .sortWithinPartitions(_PERIOD, state.date_column)
+        )
+        writer = dealt.write.option("maxRecordsPerFile", max_file_rows).partitionBy(_PERIOD)
+        self._write(writer, "compact", None, state)
+
+    def _writer(self, rows: DataFrame, state: _State) -> DataFrameWriter:
+        expected = StructType.fromJson(state.schema).simpleString()
+        if rows.schema.simpleString() != expected:
+            raise ValueError(f"{self.name} holds {expected}, not {rows.schema.simpleString()}")
+        if not state.date_column:
+            return rows.write
+        # Rebalancing gathers each period into few files and splits a period that is large.
+        by_period = rows.select("*", self._period(state)).hint("rebalance", _PERIOD)
+        return by_period.write.partitionBy(_PERIOD)
+
+    def _write(
+        self, writer: DataFrameWriter | None, kind: str, label: str | None, kept: _State
+    ) -> str:
+        """Publish what the writer stores beside the parts that are `kept`."""
+        label = label or uuid.uuid4().hex[:12]
         if not re.fullmatch(r"[\w.-]+", label, flags=re.ASCII):
             raise ValueError(f"a label holds letters, digits, '_', '.' and '-' only: {label!r}")
-        number = max((write.number for write in self._begun()), default=0) + 1
-        return f"write={number:08d}-{kind}-{label}"
-
-    def _publish(self, folder: str, layout: dict) -> None:
-        self.folder.write_text(f"{folder}/{_MARKER}", json.dumps(layout))
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None, layout: dict) -> str:
-        label = label or uuid.uuid4().hex[:12]
-        if self.holds(label):
+        before = self._state().parts if kept.version else []
+        if label in kept.labels:
             log.warning("%s already holds the write %s, so nothing is written", self.name, label)
+            self._on_change(self)
             return label
-        expected = StructType.fromJson(layout["schema"]).simpleString()
-        if rows.schema.simpleString() != expected:
-            raise ValueError(f"{self.name} holds {expected}, not {rows.schema.simpleString()}")
-        folder = self._next_folder(kind, label)
-        writer = rows.write
-        if layout["date_column"]:
-            # Rebalancing gathers each period into few files and splits a period that is large.
-            by_period = rows.withColumn(_PERIOD, self._period(layout)).hint("rebalance", _PERIOD)
-            writer = by_period.write.partitionBy(_PERIOD)
-        writer.parquet(f"{self.folder.path}/{folder}")
-        self._publish(folder, layout)
+        write = f"{kept.version + 1:08d}-{kind}"
+        with self.folder.drafting() as draft:
+            added = []
+            if writer:
+                writer.parquet(f"{self.folder.path}/{draft}")
+                periods = [f"{write}/{name}" for name in self._period_names(draft)]
+                added = periods if kept.date_column else [write]
+            labels = dict([*kept.labels.items(), (label, write)][-_REMEMBERED_LABELS:])
+            state = kept._replace(parts=kept.parts + added, labels=labels, version=kept.version + 1)
+            self._publish(draft, write, state)
+        self._on_change(self)
+        self._retire_all_but(before + state.parts)
         return label
+
+    def _publish(self, draft: str, write: str, state: _State) -> None:
+        if self.version >= state.version:
+            raise OSError(f"{self.name} was changed by another writer in the meantime")
+        self.folder.write_text(f"{draft}/{_STATE}", json.dumps(state._asdict()))
+        self.folder.publish(draft, f"{_DATA}/{write}")
+
+    def _period_names(self, relative: str) -> list[str]:
+        return [name for name in self.folder.names(relative) if name.startswith(f"{_PERIOD}=")]
+
+    def _retire_all_but(self, parts: list[str]) -> None:
+        older = self._writes()[:-1]
+        needed = {*parts, *self._awaited(older)}
+        in_use = {part.split("/")[0] for part in needed}
+        for write in older:
+            if write not in in_use:
+                self.folder.retire(f"{_DATA}/{write}")
+            elif write not in needed:
+                for name in self._period_names(f"{_DATA}/{write}"):
+                    if f"{write}/{name}" not in needed:
+                        self.folder.retire(f"{_DATA}/{write}", name)
+
+    def _followers(self) -> dict[str, int]:
+        entries = (re.fullmatch(r"(.+)@(\d+)", name) for name in self.folder.names(_FOLLOWERS))
+        return {entry[1]: int(entry[2]) for entry in entries if entry}
+
+    def _start(self, follower: str) -> tuple[int, list[str]]:
+        entry = f"{_FOLLOWERS}/{follower}@{self._followers()[follower]}"
+        return json.loads(self.folder.read_text(entry))
+
+    def _awaited(self, writes: list[str]) -> Iterator[str]:
+        for follower, seen in self._followers().items():
+            version, parts = self._start(follower)
+            if seen < version:
+                yield from parts
+            appends = (write for write in writes if write.endswith("-append"))
+            yield from (write for write in appends if _version_of(write) > max(seen, version))

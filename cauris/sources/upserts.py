@@ -1,4 +1,8 @@
-"""Upserts into a partitioned table of one row per key, rewriting only the partitions touched."""
+"""Upserts into a partitioned table of one row per key, rewriting only the partitions touched.
+
+The changes are brought to the stored rows by `lookup`, so those stay where they are for as long as
+the keys of one increment fit a broadcast.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cauris.operators.joins import lookup
 from cauris.sources.scratch import materialize
 from cauris.sources.tables import StoredTable
 
@@ -23,7 +28,7 @@ def overwrite_rows(
     """
     periods = table.periods_of(rows) if periods is None else periods
     stored = table.read(periods)
-    untouched = stored.join(rows.select(*keys), list(keys), "left_anti")
+    untouched = lookup(stored, rows.select(*keys), keys, "left_anti")
     table.replace_periods(untouched.unionByName(rows).select(*stored.columns), periods, label)
 
 
@@ -39,8 +44,8 @@ def merge_newer(
     candidates = materialize(candidates)
     rivals = (
         table.read()
-        .join(candidates.select(*keys), keys, "left_semi")
         .select(*keys, F.struct(*version).alias("_version"), F.col(day).alias("_day"))
+        .transform(lookup, candidates.select(*keys), keys, "left_semi")
     )
     is_new = F.col("_version").isNull()
     changes = materialize(
@@ -54,5 +59,5 @@ def merge_newer(
     overwrite_rows(table, changes.select(*candidates.columns), keys, periods=periods)
 
     merged = table.read()
-    labelled = merged.join(changes.select(*keys, "action"), keys, "left")
+    labelled = lookup(merged, changes.select(*keys, "action"), keys)
     return labelled.select(*merged.columns, F.coalesce("action", F.lit("kept")).alias("action"))

@@ -1,14 +1,21 @@
 """The folder that holds everything the jobs store, as NAMESPACE/TABLE."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cauris import settings
+from cauris.session import pin_required_settings
+from cauris.sources.drafts import DraftingFolder
 from cauris.sources.folders import Folder
+from cauris.sources.inputs import scan_table
 from cauris.sources.scratch import new_folder
 from cauris.sources.tables import StoredTable
 
 VIEW, TABLE = "view", "table"
 
+_VIEWS = "views"
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Let SQL in this session select from the rows by name, and return them."""
@@ -17,44 +24,109 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """Stored tables in four namespaces.
+    """Stored tables in four namespaces, and the definitions of the views over them.
 
     `raw` holds data as loaded, `current` the tables that merges and streams keep up to date,
     `marts` the published models and `audit` the rejects and check results. Without a `root`, the
     warehouse is a new one in the cluster's shared checkpoint folder, which suits a trial run.
+
+    Any session finds the models by name through `model` or `attach`. If `spark.cauris.database` is
+    set, they are also kept current in that catalog database, for tools that only speak SQL.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        pin_required_settings(spark)
         self.spark = spark
-        self.root = Folder(spark, root or new_folder(spark, "warehouse"))
+        self.root = DraftingFolder(spark, root or new_folder(spark, "warehouse"))
 
     def table(self, qualified_name: str) -> StoredTable:
-        """The table named like "raw.transferts". Its namespace is created if it is missing."""
+        """The table named like "raw.transferts". Its first write creates the namespace too."""
         namespace, name = qualified_name.split(".")
-        self.root.create(namespace)
-        return StoredTable(self.spark, f"{self.root.path}/{namespace}/{name}")
+
+        def announce(table: StoredTable) -> None:
+            if namespace == "marts" and settings.database(self.spark):
+                self._define_in_catalog(name, table.as_sql())
+            if qualified_name in self._definitions()["sources"].values():
+                self._announce_views()
+
+        return StoredTable(self.spark, f"{self.root.path}/{namespace}/{name}", announce)
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress and state: beside the tables that it writes."""
         return f"{self.root.path}/checkpoints/{stream_name}"
 
-    def publish_model(self, rows: DataFrame, name: str, kind: str = TABLE) -> DataFrame:
-        """Publish a model as a view or as a fully replaced table, and return what was published.
+    def publish_model(self, rows: DataFrame, name: str, kind: str = TABLE, **layout) -> DataFrame:
+        """Publish a model as a view of this session or as a fully replaced table, and return it.
 
-        Either way, SQL in this session can then select from it by name. If
-        `spark.cauris.database` is set, a lasting view there follows a table's newest version.
+        Either way, SQL in this session can then select from it by name. A table takes the
+        `layout` options of `StoredTable.replace`.
         """
         if kind not in (VIEW, TABLE):
             raise ValueError(f"a model is a {VIEW} or a {TABLE}, not {kind!r}")
         if kind == TABLE:
             table = self.table(f"marts.{name}")
-            label = table.replace(rows)
-            self._point_catalog_at(name, table.location(label))
-            rows = table.written(label)
+            rows = table.written(table.replace(rows, **layout))
         return publish_view(rows, name)
 
-    def _point_catalog_at(self, name: str, location: str) -> None:
+    def publish_views(self, views: dict[str, str], sources: dict[str, str], data_dir: str) -> None:
+        """Store views that outlast the session and always show their sources' present rows.
+
+        Each view is a query that names sources and earlier views in braces. `sources` maps an input
+        table to the stored table that stands for it; until that exists, the data folder's is read.
+        """
+        definitions = dict(views=views, sources=sources, data_dir=Folder(self.spark, data_dir).uri)
+        if definitions != self._definitions():
+            with self.root.drafting() as draft:
+                self.root.write_text(f"{draft}/_STATE", json.dumps(definitions, indent=2))
+                self.root.publish(draft, _VIEWS, replacing=True)
+        self._announce_views()
+
+    def model(self, name: str) -> DataFrame:
+        """A published view or table by its name, as it is now."""
+        if name in self._definitions()["views"]:
+            return self._views()[name]
+        return self.table(f"marts.{name}").read()
+
+    def attach(self) -> None:
+        """Let SQL in this session select from every published view and table by name."""
+        tables = (self.table(f"marts.{name}") for name in self.root.names("marts"))
+        models = self._views() | {table.name: table.read() for table in tables if table.exists()}
+        for name, rows in models.items():
+            publish_view(rows, name)
+
+    def _definitions(self) -> dict:
+        if not self.root.has(f"{_VIEWS}/_STATE"):
+            return dict(views={}, sources={})
+        return json.loads(self.root.read_text(f"{_VIEWS}/_STATE"))
+
+    def _stored_source(self, name: str, definitions: dict) -> StoredTable | None:
+        own = self.table(definitions["sources"][name])
+        in_data_folder = StoredTable(self.spark, f"{definitions['data_dir']}/raw/{name}")
+        return next((table for table in (own, in_data_folder) if table.exists()), None)
+
+    def _views(self) -> dict[str, DataFrame]:
+        definitions, known = self._definitions(), {}
+        for name in definitions["sources"]:
+            table, data_dir = self._stored_source(name, definitions), definitions["data_dir"]
+            known[name] = table.read() if table else scan_table(self.spark, data_dir, name)
+        for name, query in definitions["views"].items():
+            known[name] = self.spark.sql(query, **known)
+        return {name: known[name] for name in definitions["views"]}
+
+    def _announce_views(self) -> None:
+        for name, rows in self._views().items():
+            publish_view(rows, name)
         if database := settings.database(self.spark):
-            files = f"parquet.`{location.replace('`', '``')}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM {files}")
+            definitions, known = self._definitions(), {}
+            for name in definitions["sources"]:
+                table = self._stored_source(name, definitions)
+                files = f"{definitions['data_dir']}/{name}.parquet".replace("`", "``")
+                known[name] = f"({table.as_sql()})" if table else f"parquet.`{files}`"
+            for name, query in definitions["views"].items():
+                self._define_in_catalog(name, query.format(**known))
+                known[name] = f"{database}.`{name}`"
+
+    def _define_in_catalog(self, name: str, query: str) -> None:
+        database = settings.database(self.spark)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {query}")

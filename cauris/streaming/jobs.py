@@ -2,17 +2,19 @@
 
 Each works through the files that have landed since its last run in the same `warehouse_dir`, then
 returns the table that it maintains. Given `every`, such as "4 hours", it keeps running instead.
+Streams over the transfers and rates also see every load into that warehouse.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cauris.ingest.loads import RAW_RATES, RAW_TRANSFERS
+from cauris.ingest.loads import RAW_RATES, RAW_TRANSFERS, adopt_history
 from cauris.ingest.transfers import ORIGIN
 from cauris.schemas import TRANSFER_COLUMNS
-from cauris.sources.inputs import scan_table, stream_table
-from cauris.sources.tables import grain_for
+from cauris.sources.inputs import following, scan_table, stream_table
 from cauris.sources.warehouse import Warehouse
-from cauris.streaming import conversion, loads, monitors, status
+from cauris.streaming import conversion, load_quality, loads, monitors, status
 
 # A long backlog is worked off in steps, so that a stop costs at most one of them.
 _FILES_PER_INCREMENT = 10_000
@@ -21,11 +23,16 @@ _FILES_PER_INCREMENT = 10_000
 def stream_ingest_rates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load newly landed rate responses into the raw rates, with the fixed XOF parity added."""
+    """Load newly landed rate responses into the raw rates, with the fixed XOF parity added.
+
+    In a `warehouse_dir` they join the data folder's rates. Only loaded rows are returned.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    responses = _follow(spark, data_dir, "rate_responses")
+    if warehouse_dir:
+        adopt_history(warehouse.table(RAW_RATES), data_dir)
+    responses = stream_table(spark, data_dir, "rate_responses", _FILES_PER_INCREMENT)
     loads.start_rate_ingest(responses, warehouse, every).awaitTermination()
-    return warehouse.table(RAW_RATES).read()
+    return warehouse.table(RAW_RATES).read().dropna(subset="response_id").drop("response_id")
 
 
 def stream_ingest_transfers(
@@ -37,16 +44,20 @@ def stream_ingest_transfers(
 ) -> DataFrame:
     """Append newly landed batches that fit the schema to the raw transfers, exactly once.
 
-    The batches are the JSON-lines files of `landing_dir`, or else the table of landed lines.
+    The batches are the JSON-lines files of `landing_dir`, or else the table of landed lines. In a
+    `warehouse_dir` they join the data folder's transfers. Only loaded rows are returned.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir:
+        adopt_history(warehouse.table(RAW_TRANSFERS), data_dir)
     if landing_dir:
         loads.start_landing_ingest(landing_dir, warehouse, every).awaitTermination()
     else:
         # All new files make one increment, as the lines of a batch may be spread over several.
         lines = stream_table(spark, data_dir, "transfer_batches")
         loads.start_transfer_ingest(lines, warehouse, every).awaitTermination()
-    return warehouse.table(RAW_TRANSFERS).read().select(*ORIGIN, *TRANSFER_COLUMNS)
+    loaded = warehouse.table(RAW_TRANSFERS).read().dropna(subset="batch_id")
+    return loaded.select(*ORIGIN, *TRANSFER_COLUMNS)
 
 
 def stream_dedup_transfers(
@@ -54,8 +65,8 @@ def stream_dedup_transfers(
 ) -> DataFrame:
     """Remove retried loads from the transfers, passing each distinct record on exactly once."""
     warehouse = Warehouse(spark, warehouse_dir)
-    transfers = _follow(spark, data_dir, "transferts")
-    loads.start_deduplication(transfers, warehouse, every).awaitTermination()
+    with _following(warehouse, data_dir, "transferts", loads.DISTINCT_TRANSFERS) as transfers:
+        loads.start_deduplication(transfers, warehouse, every).awaitTermination()
     return warehouse.table(loads.DISTINCT_TRANSFERS).read()
 
 
@@ -64,8 +75,8 @@ def stream_current_rates(
 ) -> DataFrame:
     """Keep the daily rates current as fetches and corrections arrive; the newest always wins."""
     warehouse = Warehouse(spark, warehouse_dir)
-    fetches = _follow(spark, data_dir, "taux_change")
-    monitors.start_current_rates(fetches, warehouse, every).awaitTermination()
+    with _following(warehouse, data_dir, "taux_change", monitors.LIVE_RATES) as fetches:
+        monitors.start_current_rates(fetches, warehouse, every).awaitTermination()
     return warehouse.table(monitors.LIVE_RATES).read()
 
 
@@ -74,8 +85,8 @@ def stream_corridor_daily(
 ) -> DataFrame:
     """Keep each corridor's daily counts, volume and fees."""
     warehouse = Warehouse(spark, warehouse_dir)
-    transfers = _follow(spark, data_dir, "transferts")
-    monitors.start_corridor_daily(transfers, warehouse, every).awaitTermination()
+    with _following(warehouse, data_dir, "transferts", monitors.CORRIDOR_DAILY) as transfers:
+        monitors.start_corridor_daily(transfers, warehouse, every).awaitTermination()
     return warehouse.table(monitors.CORRIDOR_DAILY).read()
 
 
@@ -84,8 +95,8 @@ def stream_channel_health(
 ) -> DataFrame:
     """Watch each channel's failure rate over sliding 24-hour windows, and raise alerts."""
     warehouse = Warehouse(spark, warehouse_dir)
-    transfers = _follow(spark, data_dir, "transferts")
-    monitors.start_channel_health(transfers, warehouse, every).awaitTermination()
+    with _following(warehouse, data_dir, "transferts", monitors.CHANNEL_HEALTH) as transfers:
+        monitors.start_channel_health(transfers, warehouse, every).awaitTermination()
     return warehouse.table(monitors.CHANNEL_HEALTH).read()
 
 
@@ -94,8 +105,8 @@ def stream_rate_feed_silences(
 ) -> DataFrame:
     """Watch the rate feed for silences beyond the 26-hour and 48-hour freshness limits."""
     warehouse = Warehouse(spark, warehouse_dir)
-    fetches = _follow(spark, data_dir, "taux_change")
-    monitors.start_feed_silences(fetches, warehouse, every).awaitTermination()
+    with _following(warehouse, data_dir, "taux_change", monitors.FEED_SILENCES) as fetches:
+        monitors.start_feed_silences(fetches, warehouse, every).awaitTermination()
     return warehouse.table(monitors.FEED_SILENCES).read()
 
 
@@ -104,21 +115,44 @@ def stream_transfer_status(
 ) -> DataFrame:
     """Track each transfer's current status, and keep live totals per channel and status."""
     warehouse = Warehouse(spark, warehouse_dir)
-    transfers = _follow(spark, data_dir, "transferts")
-    status.start_status_tracking(transfers, warehouse, every).awaitTermination()
+    with _following(warehouse, data_dir, "transferts", status.STATUS_TOTALS) as transfers:
+        status.start_status_tracking(transfers, warehouse, every).awaitTermination()
     return warehouse.table(status.STATUS_TOTALS).read()
 
 
 def stream_convert_transfers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    every: str | None = None,
+    grain: str = "day",
 ) -> DataFrame:
     """Convert transfers as they arrive, restating them when their rate comes late or changes."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    streams = _follow(spark, data_dir, "transferts"), _follow(spark, data_dir, "taux_change")
-    grain = grain_for(scan_table(spark, data_dir, "transferts"))
-    conversion.start_conversion(*streams, warehouse, every, grain).awaitTermination()
-    return warehouse.table(conversion.CONVERTED_TRANSFERS).read().drop("net_xof")
+    warehouse, converted = Warehouse(spark, warehouse_dir), conversion.CONVERTED_TRANSFERS
+    with (
+        _following(warehouse, data_dir, "transferts", converted) as transfers,
+        _following(warehouse, data_dir, "taux_change", converted) as fetches,
+    ):
+        conversion.start_conversion(transfers, fetches, warehouse, every, grain).awaitTermination()
+    return warehouse.table(converted).read().drop("net_xof")
 
 
-def _follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, data_dir, name, _FILES_PER_INCREMENT)
+def stream_load_quality(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Count, for each day of loading, the raw transfers that will fail the data checks."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    parents = {
+        "devise_cible": scan_table(spark, data_dir, "ref_devises").select("code_devise"),
+        "pays_cible": scan_table(spark, data_dir, "ref_pays").select("pays"),
+        "canal": scan_table(spark, data_dir, "ref_canaux").select("canal"),
+    }
+    with _following(warehouse, data_dir, "transferts", load_quality.LOAD_QUALITY) as transfers:
+        load_quality.start_load_quality(transfers, parents, warehouse, every).awaitTermination()
+    return warehouse.table(load_quality.LOAD_QUALITY).read()
+
+
+def _following(
+    warehouse: Warehouse, data_dir: str, name: str, follower: str
+) -> AbstractContextManager[DataFrame]:
+    return following(warehouse.table(f"raw.{name}"), data_dir, follower, _FILES_PER_INCREMENT)

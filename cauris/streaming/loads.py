@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cauris.ingest import loads, rates
 from cauris.plans.staging import clean_transfers
-from cauris.schemas import LOADED_TRANSFER, RATE_RECORD
 from cauris.sources import files
+from cauris.sources.inputs import file_stream
 from cauris.sources.warehouse import Warehouse
+from cauris.streaming.changes import with_increment
 from cauris.streaming.runner import large_state, start_stream
 
 DISTINCT_TRANSFERS = "current.distinct_transferts"
@@ -21,7 +22,7 @@ def start_rate_ingest(
 ) -> StreamingQuery:
     """Append each usable 'latest' response to the raw rates, and report the unusable ones."""
     table = warehouse.table(loads.RAW_RATES)
-    table.create(RATE_RECORD)
+    loads.create_raw(table)
 
     def load(increment: DataFrame, label: str) -> None:
         screened = loads.screen_rates(warehouse, increment, rates.LATEST, label)
@@ -34,8 +35,8 @@ def start_transfer_ingest(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each sound batch to the raw transfers. A batch must arrive within one increment."""
-    warehouse.table(loads.RAW_TRANSFERS).create(LOADED_TRANSFER)
-    load = partial(loads.append_transfer_batches, warehouse)
+    loads.create_raw(warehouse.table(loads.RAW_TRANSFERS))
+    load = partial(loads.load_batches, warehouse)
     return start_stream(lines, warehouse, loads.RAW_TRANSFERS, load, every)
 
 
@@ -43,12 +44,12 @@ def start_landing_ingest(
     landing_dir: str, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each sound JSON-lines file that appears in a folder to the raw transfers."""
-    warehouse.table(loads.RAW_TRANSFERS).create(LOADED_TRANSFER)
+    loads.create_raw(warehouse.table(loads.RAW_TRANSFERS))
 
     def load(increment: DataFrame, label: str) -> None:
-        loads.append_transfer_batches(warehouse, files.number_lines(increment), label)
+        loads.load_batches(warehouse, files.number_lines(increment), label)
 
-    lines = files.with_file_details(warehouse.spark.readStream.text(landing_dir))
+    lines = files.with_file_details(file_stream(warehouse.spark).text(landing_dir))
     return start_stream(lines, warehouse, f"{loads.RAW_TRANSFERS}.files", load, every)
 
 
@@ -63,7 +64,7 @@ def start_deduplication(
     """
     records = clean_transfers(raw)
     table = warehouse.table(DISTINCT_TRANSFERS)
-    table.create(records.schema)
+    table.create(records.schema, by="date_transfert")
 
     def append(unseen: DataFrame, label: str) -> None:
         if table.holds(label):
@@ -72,9 +73,8 @@ def start_deduplication(
         else:
             table.append(unseen, label)
 
-    # In a stream, the current time names the increment, and is the same when that is replayed.
     unseen = (
-        records.withColumn("increment", F.current_timestamp())
+        with_increment(records)
         .groupBy(*records.columns)
         .agg((F.min("increment") == F.max("increment")).alias("is_new"))
         .where("is_new")

@@ -13,7 +13,6 @@ from cauris.sources.warehouse import Warehouse
 
 Handler = Callable[[DataFrame, str], object]
 
-_WRITES_BETWEEN_COMPACTIONS = 50
 _MOST_SMALL_STATE_PARTITIONS = 200
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -84,7 +83,6 @@ def start_upserts(
 
     def upsert(changed: DataFrame, label: str) -> None:
         overwrite_rows(table, materialize(changed), keys, label)
-        table.compact(beyond_writes=_WRITES_BETWEEN_COMPACTIONS)
 
     config = small_state(warehouse.spark)
     return start_stream(totals, warehouse, table_name, upsert, every, config=config)

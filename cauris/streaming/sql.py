@@ -1,7 +1,7 @@
 """What each stream's table holds in the end, stated in DuckDB SQL for the tests to compare with."""
 
 from cauris.flows.sql import ACTIVITY_TOTALS
-from cauris.functions.sql import SENT_AT, micros_between
+from cauris.functions.sql import SENT_AT, micros_between, utc_date
 from cauris.plans.sql import CLEAN_TRANSFERS, RATE_FETCHES, WIDE_SUCCESSES
 
 DISTINCT_TRANSFERS = f"SELECT DISTINCT * FROM ({CLEAN_TRANSFERS})"
@@ -48,3 +48,19 @@ CONVERTED_TRANSFERS = f"""
            montant_recu_devise_cible AS received
     FROM ({WIDE_SUCCESSES})
 """
+
+LOAD_QUALITY = f"""
+    SELECT {utc_date("charge_le")} AS load_date, count(*) AS rows_loaded,
+           count(*) - count(transfert_id) AS null_ids,
+           count(transfert_id) FILTER (turn > 1) AS repeated_rows,
+           count(transfert_id) FILTER (statut NOT IN ('SUCCESS', 'FAILED', 'PENDING'))
+               AS bad_statuses,
+           count(transfert_id) FILTER (
+               upper(devise_cible) NOT IN (SELECT code_devise FROM ref_devises)
+               OR pays_cible NOT IN (SELECT pays FROM ref_pays)
+               OR canal NOT IN (SELECT canal FROM ref_canaux)
+               OR year(date_transfert) NOT BETWEEN 2024 AND 2027) AS orphan_rows
+    FROM (SELECT *, row_number() OVER (PARTITION BY transfert_id ORDER BY charge_le) AS turn
+          FROM transferts)
+    GROUP BY load_date
+"""

@@ -10,7 +10,8 @@ from cauris.plans.staging import identified_transfers
 from cauris.settings import PENDING
 from cauris.sources.scratch import materialize
 from cauris.sources.warehouse import Warehouse
-from cauris.streaming.runner import start_stream
+from cauris.streaming.changes import best_so_far, create_log, log_changes, with_increment
+from cauris.streaming.runner import large_state, start_stream
 
 STATUS_CHANGES = "current.status_changes"
 STATUS_TOTALS = "current.status_totals"
@@ -19,39 +20,23 @@ STATUS_TOTALS = "current.status_totals"
 def start_status_tracking(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Log each change of a transfer's current record, and apply it to the totals per status.
-
-    Ids are random, so an upsert would rewrite every file of a table of current records. The log
-    is only appended to: an id's current record is its greatest entry, and each entry names the
-    record that it displaced, which is all that the totals need.
-    """
+    """Keep each transfer's current record, and apply every change of it to the totals."""
     # The fields are in order of precedence, so the greater of two records is the current one.
     record = F.struct(
         "charge_le", (F.col("statut") != PENDING).alias("is_outcome"), "statut", "canal", AMOUNT
     )
-    records = identified_transfers(raw).select("transfert_id", record.alias("record"))
+    records = with_increment(identified_transfers(raw))
+    updates = records.groupBy("transfert_id").agg(*best_so_far(record))
     log, totals = warehouse.table(STATUS_CHANGES), warehouse.table(STATUS_TOTALS)
-    log.create(records.withColumn("displaced", F.col("record")).schema)
-    totals.create(_movements(log.read()).schema)
+    create_log(log, updates)
+    totals.create(_movements(log.read([])).schema)
 
     def track(increment: DataFrame, label: str) -> None:
-        arrivals = materialize(current_records(increment))
-        changes = log.written(log.append(_changes(arrivals, log.read()), label))
+        changes = log_changes(log, materialize(increment), label)
         totals.replace(_summed(totals.read().unionByName(_movements(changes))), label)
 
-    return start_stream(records, warehouse, STATUS_TOTALS, track, every)
-
-
-def current_records(log: DataFrame) -> DataFrame:
-    """Each transfer's current record among those given, such as the log of changes."""
-    return log.groupBy("transfert_id").agg(F.max("record").alias("record"))
-
-
-def _changes(arrivals: DataFrame, log: DataFrame) -> DataFrame:
-    concerned = log.join(arrivals.select("transfert_id"), "transfert_id", "left_semi")
-    standing = current_records(concerned).withColumnRenamed("record", "displaced")
-    compared = arrivals.join(standing, "transfert_id", "left")
-    return compared.where(F.col("displaced").isNull() | (F.col("record") > F.col("displaced")))
+    config = large_state(warehouse.spark)
+    return start_stream(updates, warehouse, STATUS_TOTALS, track, every, config=config)
 
 
 def _movements(changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cauris import settings
 from cauris.schemas import TABLES
@@ -52,10 +53,19 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """The DataFrame has the statement's columns, in order, and its rows."""
+    """The DataFrame has the statement's columns, in order and of the same kinds, and its rows."""
     expected = run_sql(statement, data_dir)
     assert rows.columns == expected.column_names, f"{rows.columns} != {expected.column_names}"
-    assert_same_rows(tuples(rows), (tuple(record.values()) for record in expected.to_pylist()))
+    actual = rows.toArrow()
+    for got, wanted in zip(actual.schema, expected.schema):
+        assert _kind(got.type) == _kind(wanted.type), f"{got} != {wanted}"
+    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+
+
+def assert_result(rows: DataFrame, columns: str, expected: Iterable[tuple]) -> None:
+    """The DataFrame has exactly the columns and types of the DDL text, and the expected rows."""
+    assert rows.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    assert_same_rows(tuples(rows), expected)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -63,6 +73,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type up to its width, which DuckDB chooses by rules of its own."""
+    if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type):
+        return f"exact number with {getattr(data_type, 'scale', 0)} decimals"
+    return str(data_type).split("[")[0]
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted with nulls first, and by doubles last since those may differ in their last digits."""
 

@@ -1,8 +1,9 @@
 """Builders of small input tables. Every row is made up for the tests."""
 
 import json
+import os
 import uuid
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -110,14 +111,23 @@ def figures(
     return code, country, year, received, None, cost, None, instant("2025-05-01 00:00")
 
 
-def land(data_dir: str | Path, name: str, rows: list[tuple] | pa.Table) -> None:
-    """Add one file to an input table."""
+def backdate(file: Path, age: timedelta) -> None:
+    modified = (datetime.now() - age).timestamp()
+    os.utime(file, (modified, modified))
+
+
+def land(
+    data_dir: str | Path, name: str, rows: list[tuple] | pa.Table, age: timedelta = timedelta()
+) -> None:
+    """Add one file to an input table, last modified `age` ago."""
     if not isinstance(rows, pa.Table):
         schema = pa.schema(field.with_nullable(True) for field in to_arrow_schema(TABLES[name]))
         rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(rows, file)
+    backdate(file, age)
 
 
 def write_tables(data_dir: Path, **tables: list[tuple]) -> str:

@@ -16,6 +16,11 @@ from cauris.streaming import jobs as streaming
 from cauris.streaming import sql as streaming_sql
 
 STATEMENTS = {
+    plans.run_recurring_loads: plans_sql.CONTROL_TOTALS_AFTER_LOADS,
+    ingest.read_typed_json: ingest_sql.TYPED_LINES,
+    ingest.compact_raw_transfers: ingest_sql.MONTHLY_STORAGE,
+    quality.repair_transfers: quality_sql.JUDGED_TRANSFERS,
+    streaming.stream_load_quality: streaming_sql.LOAD_QUALITY,
     plans.run_end_to_end: quality_sql.END_TO_END_HEADLINE,
     plans.build_warehouse: plans_sql.MODEL_INVENTORY,
     plans.refresh_changed_days: plans_sql.DAILY_CONTROL_TOTALS,

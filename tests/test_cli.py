@@ -3,9 +3,10 @@
 import pytest
 
 from cauris.cli import all_jobs, main
+from cauris.functions.clock import today
 from cauris.session import session_settings
 from tests.helpers import tuples
-from tests.rows import fetch, transfer
+from tests.rows import fetch, quote, response, transfer
 
 
 @pytest.fixture(autouse=True)
@@ -37,3 +38,14 @@ def test_bad_data_fails_the_command_unless_it_only_reports(make_data, capsys):
     assert "Atlantis" in capsys.readouterr().err
     assert main(["currency_for_country", data, "--report-only"]) == 0
     assert "unknown_country" in capsys.readouterr().out
+
+
+def test_a_backfill_reaches_today_by_default(spark, make_data, tmp_path):
+    data = make_data(rate_responses=[response(1, [quote(today().isoformat())], "range")])
+    assert main(["backfill_rates", data, "--output", str(tmp_path / "out")]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "date_taux") == [(today(),)] * 2
+
+
+def test_a_pipeline_that_stalled_altogether_fails_the_freshness_check(make_data):
+    data = make_data(taux_change=[fetch("2024-01-02", "NGN", 1)], transferts=[transfer("t1")])
+    assert main(["check_freshness", data]) == 1

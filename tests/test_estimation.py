@@ -12,8 +12,12 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from cauris.estimation import jobs
+from cauris.errors import UnfinishedFitError
+from cauris.estimation import demand, fees, jobs
+from cauris.estimation.segments import segment_transfers
+from cauris.plans.staging import read_transfers
 from cauris.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, records, tuples
 from tests.odd_tables import odd_tables
@@ -284,6 +288,32 @@ def test_a_few_days_of_history_are_not_extrapolated_wildly(spark, make_data):
     assert max(tuples(forecast, "forecast")) < (2 * 2_700,)
 
 
+def test_stray_and_one_off_days_are_learnt_from_without_bending_the_forecast(
+    spark, make_data, monkeypatch
+):
+    steady = [transfer("t", str(day("2026-10-31") - timedelta(days=n))) for n in range(120)] * 20
+    odd = [transfer("t", "2019-05-05"), *[transfer("t", "2026-09-09")] * 2_000]
+    fit, learnt_from = demand.Pipeline.fit, []
+
+    def watched(model, history):
+        learnt_from.extend(tuples(history.where("pays_cible = 'Nigeria'"), "actual"))
+        return fit(model, history)
+
+    monkeypatch.setattr(demand.Pipeline, "fit", watched)
+    forecast = jobs.forecast_destination_demand(spark, make_data(transferts=steady + odd))
+    assert (len(learnt_from), np.sum(learnt_from)) == (121, len(steady + odd))
+    expected = tuples(forecast.where("pays_cible = 'Nigeria'"), "forecast")
+    assert np.ravel(expected) == pytest.approx(20, rel=0.05)
+
+
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, sample_data):
+    transfers = read_transfers(spark, str(sample_data / "sf0.001"))
+    with pytest.raises(UnfinishedFitError):
+        fees.fit_fee_schedule(transfers.withColumn("type_corridor", F.lit("any")), max_passes=1)
+    with pytest.raises(UnfinishedFitError):
+        segment_transfers(transfers, max_passes=0)
+
+
 def assert_segments_are_sound(spark, data, expected_segments):
     kept = paid(data).query(f"{FEE} >= 0")
     rows = jobs.segment_transfers(spark, data).toPandas().astype({AMOUNT: float, FEE: float})

@@ -15,6 +15,7 @@ from tests.rows import (
     day,
     fetch,
     figures,
+    land,
     page,
     payload,
     quote,
@@ -76,7 +77,31 @@ def test_an_empty_load_is_refused_and_keeps_the_table(spark, tmp_path, warehouse
     assert before and tuples(stored.read()) == before
 
 
-@pytest.mark.parametrize("stop, rows_held", [((1, False), 2), ((1, True), 4), ((2, True), 4)])
+@pytest.mark.parametrize("stop", [(nth, after) for nth in (1, 2, 3) for after in (False, True)])
+def test_a_retry_with_default_options_holds_each_row_once(
+    spark, make_data, warehouse_dir, stopping_at, stop
+):
+    data = make_data(
+        transferts=[transfer("history")],
+        transfer_batches=batch(1, payload("a"), payload("a")),
+        taux_change=[fetch("2024-01-02", "NGN", "1500.5")],
+        rate_responses=[response(1, [quote()])],
+    )
+    for job in (jobs.ingest_transfer_batches, jobs.ingest_daily_rates):
+        with stopping_at(*stop):
+            job(spark, data, warehouse_dir)
+    land(data, "transfer_batches", batch(2, payload("b")))
+    report = jobs.ingest_transfer_batches(spark, data, warehouse_dir)
+    assert tuples(report, "batch_id", "rows_loaded") == [(1, 2), (2, 1)]
+    stored = Warehouse(spark, warehouse_dir).table(loads.RAW_TRANSFERS).read()
+    assert tuples(stored, "transfert_id") == [("a",), ("a",), ("b",), ("history",)]
+    rates = jobs.ingest_daily_rates(spark, data, warehouse_dir)
+    assert tuples(rates, "devise_cible") == [("NGN",), ("NGN",), ("XOF",)]
+
+
+@pytest.mark.parametrize(
+    "stop, rows_held", [((1, False), 2), ((1, True), 2), ((2, False), 2), ((2, True), 4)]
+)
 def test_a_stopped_append_is_retried_without_repeats(
     spark, make_data, warehouse_dir, stopping_at, stop, rows_held
 ):
@@ -166,3 +191,22 @@ def test_calibration_takes_each_series_at_its_own_last_year(spark, make_data):
 def test_calibration_fails_without_volume(spark, make_data):
     with pytest.raises(DataError):
         jobs.calibration_table(spark, make_data(wb_remittances=[figures("Mali", 2020, 0.0, 3.0)]))
+
+
+def test_amounts_with_an_exponent_or_many_decimals_keep_every_digit(spark, make_data):
+    spellings = ["1.23456789123456789e8", "123456789123456789E-9", "123456789.123456789" + "0" * 30]
+    lines = [payload(montant_source_xof=text) for text in [*spellings, "01e2", "1e2e3"]]
+    data = make_data(transfer_batches=batch(7, *lines))
+    typed = tuples(jobs.read_typed_json(spark, data), "is_valid", "montant_source_xof")
+    assert typed == [(False, None)] * 2 + [(True, Decimal("123456789.123456789"))] * 3
+    with pytest.raises(DataError, match="batch 7, line [45]: payload is malformed"):
+        jobs.read_typed_json(spark, data, report_only=False)
+
+
+def test_a_repeated_key_does_not_reject_a_page(spark, make_data):
+    observation = '{"countryiso3code": "MLI", "date": "2021", "value": 1, "value": 4.2}'
+    body = f'[{{"page": 1, "page": 1}}, [{observation}]]'
+    data, plain = make_data(indicator_responses=[response(1, body, RECEIVED)]), spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert tuples(jobs.decode_indicator_payloads(plain, data)) == [(RECEIVED, "MLI", 2021, 4.2)]
+    assert jobs.find_bad_responses(plain, data).isEmpty()

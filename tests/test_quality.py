@@ -6,11 +6,12 @@ import pytest
 
 from cauris.errors import DataError, QualityError
 from cauris.operators.reports import literal_table
+from cauris.plans.jobs import build_warehouse
 from cauris.quality import jobs
 from cauris.quality.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
 from cauris.quality.freshness import check_freshness, freshness_history
 from tests.helpers import tuples
-from tests.rows import fetch, instant, transfer
+from tests.rows import fetch, instant, transfer, write_tables
 
 FETCHED = instant("2024-01-01 00:00")
 
@@ -31,6 +32,7 @@ def test_each_kind_of_check_counts_its_own_offenders(spark):
     }
     results = run_checks(models, list(expected))
     assert results.failures == expected
+    assert {check: check.offenders(models).count() for check in expected} == expected
     with pytest.raises(QualityError, match="5 data checks failed"):
         results.require_passed()
 
@@ -62,11 +64,11 @@ def test_freshness_turns_just_after_each_threshold(spark, age, status):
     assert tuples(check_freshness(fetches, "at", FETCHED + age), "status") == [(status,)]
 
 
-def test_a_feed_that_lags_the_transfers_can_stop_a_run(spark, make_data):
+def test_a_silent_feed_can_stop_a_run(spark, make_data):
     data = make_data(
         taux_change=[fetch("2024-01-01", "NGN", 1)], transferts=[transfer("t1", "2024-01-03")]
     )
-    assert tuples(jobs.check_freshness(spark, data)) == [
+    assert tuples(jobs.check_freshness(spark, data, instant("2024-01-03 20:00"))) == [
         (instant("2024-01-03 20:00"), instant("2024-01-01 07:00"), 61 * 3_600, "error")
     ]
     with pytest.raises(QualityError, match="no rate was fetched"):
@@ -84,3 +86,52 @@ def test_the_history_of_freshness_repeats_the_single_check(spark):
     singly = [tuples(check_freshness(fetches, "at", at, *limits))[0] for at in checks]
     assert tuples(history) == singly
     assert {status for *_, status in singly} == {"pass", "warn", "error"}
+
+
+def test_repair_mends_labels_keeps_one_row_per_id_and_passes_the_checks(
+    spark, make_data, warehouse_dir, tmp_path
+):
+    misspelt = dict(source="Se\u0301ne\u0301gal", to="CÔTE D'IVOIRE", channel="Mobile Money")
+    rows = [
+        transfer("mended", currency=" xof", status="success ", **misspelt),
+        *[transfer("copied")] * 2,
+        transfer("settled", status="pending"),
+        transfer("settled", status="FAILED"),
+        transfer("cancelled"),
+        transfer("cancelled", status="CANCELLED", to="Atlantis", loaded="2024-02-01 00:00"),
+        transfer("lost", "2029-01-01", to="Atlantis"),
+        transfer("early", "2023-12-31"),
+        transfer("odd sender", source="Atlantis"),
+        transfer(None, status="failed"),
+    ]
+    data = make_data(transferts=rows)
+    judged = jobs.repair_transfers(spark, data, warehouse_dir)
+    assert tuples(judged, "transfert_id", "statut", "repaired", "outcome") == [
+        (None, "FAILED", True, "no_id"),
+        ("cancelled", "CANCELLED", False, "bad_status"),
+        ("cancelled", "SUCCESS", False, "superseded"),
+        ("copied", "SUCCESS", False, "kept"),
+        ("copied", "SUCCESS", False, "superseded"),
+        ("early", "SUCCESS", False, "bad_date"),
+        ("lost", "SUCCESS", False, "unknown_label"),
+        ("mended", "SUCCESS", True, "kept"),
+        ("odd sender", "SUCCESS", False, "kept"),
+        ("settled", "FAILED", False, "kept"),
+        ("settled", "PENDING", True, "superseded"),
+    ]
+    built = build_warehouse(spark, data, warehouse_dir, report_only=False, repaired=True)
+    assert ("fct_transferts", "table", 4) in tuples(built)
+
+    kept = tuples(judged.where("outcome = 'kept'").drop("repaired", "outcome"))
+    assert transfer("mended", to="Cote d'Ivoire", currency="XOF") in kept
+    again = jobs.repair_transfers(spark, write_tables(tmp_path / "kept", transferts=kept))
+    assert tuples(again) == [(*row, False, "kept") for row in kept]
+
+
+def test_a_label_that_fits_several_listed_values_stays(spark, make_data):
+    data = make_data(
+        transferts=[transfer("vague", channel="CASH"), transfer("listed", channel="Cash")],
+        ref_canaux=[("cash", "Notes"), ("Cash", "Coins")],
+    )
+    judged = tuples(jobs.repair_transfers(spark, data), "canal", "repaired", "outcome")
+    assert judged == [("CASH", False, "unknown_label"), ("Cash", False, "kept")]

@@ -8,9 +8,16 @@ from cauris.estimation import jobs as estimation
 from cauris.flows import jobs as flows
 from cauris.fx import jobs as fx
 from cauris.ingest import jobs as ingest
+from cauris.ingest import loads
 from cauris.plans import build
+from cauris.plans.refresh import RawLayer
+from cauris.quality import jobs as quality
+from cauris.quality.checks import tally_suspects
+from cauris.quality.rules import WAREHOUSE_CHECKS
 from cauris.session import session_settings
-from tests.helpers import physical_plan
+from cauris.sources.warehouse import Warehouse
+from tests.helpers import physical_plan, tuples
+from tests.rows import day
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +75,36 @@ def test_a_landed_line_is_parsed_once(spark, data):
 def test_the_sample_is_trimmed_before_its_strata_are_gathered(spark, data):
     plan = physical_plan(estimation.audit_sample(spark, data))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_sample_too_large_for_spark_to_trim_is_trimmed_in_slices(spark, data):
+    expected = tuples(estimation.audit_sample(spark, data))
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+        sliced = estimation.audit_sample(spark, data)
+        assert physical_plan(sliced).count("Window [") == 2 and tuples(sliced) == expected
+
+
+@pytest.mark.parametrize("model", ["stg_transferts", "fct_transferts", "obt_transferts"])
+def test_all_checks_of_a_model_share_one_scan(models, model):
+    checks = [check for check in WAREHOUSE_CHECKS if check.model == model]
+    plan = physical_plan(tally_suspects(models, checks))
+    assert plan.count("FileScan parquet [transfert_id") == 1
+
+
+def test_only_the_rows_of_repeated_ids_are_shuffled_whole(spark, data):
+    steps = steps_above_the_transfers(physical_plan(quality.duplicate_transfer_ids(spark, data)))
+    assert "LeftSemi" in steps.rsplit("Exchange", 1)[-1]
+
+
+def test_a_merge_leaves_the_stored_rows_in_place(spark, data):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(ingest.merge_transfer_batches(spark, data))
+    assert "Exchange" not in steps_above_the_transfers(plan)
+
+
+def test_refreshing_a_day_opens_only_that_month_of_the_raw_tables(spark, data):
+    warehouse = Warehouse(spark)
+    for name in (loads.RAW_TRANSFERS, loads.RAW_RATES):
+        loads.adopt_history(warehouse.table(name), data)
+    files = RawLayer(warehouse, data).facts_on([day("2025-03-27")]).inputFiles()
+    assert files and all("period=2025-03-01" in file for file in files)

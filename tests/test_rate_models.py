@@ -41,8 +41,10 @@ def test_regimes_are_the_best_of_all_splits(spark, make_data):
     assert split_cost(logs, ends[:-1]) == pytest.approx(best)
 
 
-@pytest.mark.parametrize("history_days", [60, 500])
-def test_the_forecast_range_holds_about_its_share_of_later_days(spark, history_days):
+@pytest.mark.parametrize(
+    "history_days, method", [(60, "normal"), (500, "normal"), (500, "historical")]
+)
+def test_the_forecast_range_holds_about_its_share_of_later_days(spark, history_days, method):
     draw = np.random.default_rng(9)
     steps = draw.normal(0, 0.01, (150, history_days + 30))
     walks = {f"C{n}": 900 * np.exp(moves.cumsum()) for n, moves in enumerate(steps)}
@@ -52,7 +54,7 @@ def test_the_forecast_range_holds_about_its_share_of_later_days(spark, history_d
         for n, rate in enumerate(walk[:history_days])
     ]
     rates = literal_table(spark, past, "date_taux date, devise_cible string, taux decimal(38,9)")
-    forecast = records(risk.forecast_received_range(rates, currencies=list(walks)))
+    forecast = records(risk.forecast_received_range(rates, currencies=list(walks), method=method))
     assert len(forecast) == 30 * len(walks)
 
     def held(row: dict) -> bool:

@@ -1,10 +1,11 @@
 """Stored tables, scratch space and text files."""
 
 import csv
+import math
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from cauris.errors import DataError
 from cauris.operators.reports import literal_table
 from cauris.schemas import TRANSFER_RECORD
 from cauris.session import run_together, session_settings
-from cauris.sources import files
+from cauris.sources import drafts, files
 from cauris.sources.scratch import materialize, new_folder, temporary_results
 from cauris.sources.tables import StoredTable
 from cauris.sources.upserts import merge_newer
@@ -31,6 +32,20 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "some place" / "things"))
 
 
+def stored_files(table: StoredTable) -> list[Path]:
+    return list(Path(table.folder.path).rglob("part-*.parquet"))
+
+
+def live_files(table: StoredTable) -> list[Path]:
+    return [Path(unquote(urlparse(uri).path)) for uri in table.read().inputFiles()]
+
+
+@pytest.fixture
+def later_run(monkeypatch):
+    """Call it to make everything written so far the work of an earlier run."""
+    return lambda: monkeypatch.setattr(drafts, "_MADE_IN_THIS_RUN", "_RUN-later")
+
+
 @pytest.fixture
 def things(spark):
     return lambda *rows: literal_table(spark, rows, "id string, on date, version int")
@@ -67,21 +82,73 @@ def test_replacing_periods_leaves_the_files_of_the_others(table, things):
     assert tuples(table.read(), "id", "version") == [("a", 2), ("c", 1), ("d", 1)]
     assert table.read([MARCH]).inputFiles() == untouched
     assert table.periods() == [JANUARY, MARCH]
-    assert [folder[-10:] for folder in table.superseded()] == ["2024-01-01", "2024-02-01"]
+    assert set(stored_files(table)) == set(live_files(table))
 
 
 def test_compaction_keeps_the_rows_and_remembers_the_labels(table, things):
     table.create(things().schema, by="on")
     for label in "abc":
         table.append(things((label, JANUARY, 1)), label)
-    table.compact(beyond_writes=4)
+    assert table.compact(max_file_rows=2) == []
     assert len(table.read().inputFiles()) == 3
-    table.compact(beyond_writes=3)
+    assert table.compact() == [JANUARY]
+    assert stored_files(table) == live_files(table)
     table.append(things(("c", JANUARY, 1)), "c")
     assert len(table.read([JANUARY]).inputFiles()) == 1
     assert tuples(table.read(), "id") == [("a",), ("b",), ("c",)]
 
 
+@pytest.mark.parametrize("rows, limit", [(10, 10), (11, 10), (95, 10), (7, 1)])
+def test_compaction_splits_large_months_and_spares_compact_ones(table, things, rows, limit):
+    table.replace(things(*[("copy", JANUARY, 1)] * rows, ("alone", MARCH, 1)), by="on")
+    before, untouched = tuples(table.read()), table.read([MARCH]).inputFiles()
+    table.compact(limit)
+    sizes = tuples(table.read([JANUARY]).groupBy("_metadata.file_path").count(), "count")
+    needed = math.ceil(rows / limit)
+    assert needed <= len(sizes) < 2 * needed and max(sizes) <= (limit,)
+    assert tuples(table.read()) == before and table.read([MARCH]).inputFiles() == untouched
+    assert table.compact(limit) == []
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stopped_compaction_leaves_every_row_once(table, things, stopping_at, after):
+    for name in "abc":
+        table.append(things((name, JANUARY, 1)), by="on")
+    with stopping_at(1, after):
+        table.compact()
+    assert tuples(table.read(), "id") == [("a",), ("b",), ("c",)]
+    table.compact()
+    assert len(stored_files(table)) == 1 and table.read().count() == 3
+
+
+def test_folders_stay_few_however_many_writes_come(table, things, monkeypatch):
+    monkeypatch.setattr("cauris.sources.tables._MOST_PARTS_PER_PERIOD", 3)
+    for number in [*range(12), *range(12)]:
+        table.append(things(("a", JANUARY, number)), f"increment-{number}", by="on")
+        assert len(table.folder.names("_data")) <= 5
+    assert tuples(table.read(), "version") == [(number,) for number in range(12)]
+
+
+def test_a_plain_read_of_the_folder_fails_rather_than_mixing_versions(spark, table):
+    for _ in range(2):
+        table.replace(spark.range(2))
+    with pytest.raises(PySparkException):
+        spark.read.parquet(table.folder.path, recursiveFileLookup=True)
+
+
+def test_files_of_earlier_runs_and_of_others_are_set_aside_not_removed(spark, table, later_run):
+    table.replace(spark.range(1, numPartitions=1))
+    (first,) = live_files(table)
+    later_run()
+    table.replace(spark.range(2, numPartitions=1))
+    (live_files(table)[0].parent / "notes.txt").write_text("mine")
+    for rows in (3, 4):
+        table.replace(spark.range(rows))
+    retired = {file.name for file in Path(table.folder.path, drafts.RETIRED).rglob("*")}
+    assert {first.name, "notes.txt"} <= retired
+    assert len(table.folder.names("_data")) == 2 and table.read().count() == 4
+
+
 def test_rows_of_another_shape_and_unsafe_labels_are_refused(spark, table, things):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -185,3 +252,23 @@ def test_an_export_takes_over_only_once_it_is_complete(spark, tmp_path):
     assert files.read_csv_export(spark, str(tmp_path), numbers.schema).count() == 4
     files.export_csv(numbers.limit(1), str(tmp_path))
     assert files.read_csv_export(spark, str(tmp_path), numbers.schema).count() == 1
+
+
+def test_other_tools_find_each_row_once_at_one_path(spark, tmp_path, later_run):
+    def exported(folder: Path) -> list[str]:
+        parts = (part.read_text().splitlines() for part in folder.rglob("*.csv"))
+        return sorted(row["id"] for lines in parts for row in csv.DictReader(lines))
+
+    paths = {files.export_csv(spark.range(rows), str(tmp_path)) for rows in (3, 2)}
+    assert exported(tmp_path) == ["0", "1"]
+    later_run()
+    (path,) = paths | {files.export_csv(spark.range(1), str(tmp_path))}
+    assert exported(Path(path)) == ["0"]
+
+
+def test_an_export_does_not_replace_a_folder_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current" / "mine.csv").write_text("id\n7\n")
+    with pytest.raises(OSError):
+        files.export_csv(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.rglob("*.csv")] == ["mine.csv"]

@@ -1,18 +1,35 @@
 """Streams end at the batch result whatever the order of arrival, and wherever they are stopped."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
+from cauris.errors import DataError
+from cauris.ingest import jobs as ingest
 from cauris.ingest import loads
 from cauris.sources.inputs import stream_table
+from cauris.sources.tables import StoredTable
 from cauris.sources.warehouse import Warehouse
 from cauris.streaming import jobs, monitors
 from tests.helpers import assert_matches_sql, tuples
 from tests.odd_tables import odd_tables
-from tests.rows import batch, fetch, instant, land, payload, quote, response, transfer
+from tests.rows import (
+    backdate,
+    batch,
+    day,
+    fetch,
+    instant,
+    land,
+    payload,
+    quote,
+    response,
+    transfer,
+)
 from tests.statements import STATEMENTS
 
+A_YEAR = timedelta(days=365)
+
 WRITES_PER_INCREMENT = {
     jobs.stream_ingest_rates: 2,
     jobs.stream_ingest_transfers: 2,
@@ -23,6 +40,7 @@ WRITES_PER_INCREMENT = {
     jobs.stream_rate_feed_silences: 1,
     jobs.stream_transfer_status: 2,
     jobs.stream_convert_transfers: 3,
+    jobs.stream_load_quality: 2,
 }
 
 
@@ -41,6 +59,7 @@ def shuffled_deliveries(count: int) -> list[dict[str, list[tuple]]]:
 def test_a_stop_around_any_write_loses_and_repeats_nothing(
     spark, make_data, warehouse_dir, stopping_at, job
 ):
+    """The later files look a year older than the first, as files that were moved can."""
     writes = WRITES_PER_INCREMENT[job]
     stops = [(nth, False) for nth in range(1, writes + 1)] + [(writes, True)]
     first, *later = shuffled_deliveries(len(stops) + 1)
@@ -48,7 +67,7 @@ def test_a_stop_around_any_write_loses_and_repeats_nothing(
     assert_matches_sql(job(spark, data, warehouse_dir), STATEMENTS[job], data)
     for delivery, stop in zip(later, stops):
         for name, rows in delivery.items():
-            land(data, name, rows)
+            land(data, name, rows, age=A_YEAR)
         with stopping_at(*stop):
             job(spark, data, warehouse_dir)
         assert_matches_sql(job(spark, data, warehouse_dir), STATEMENTS[job], data)
@@ -81,7 +100,8 @@ def test_each_file_of_a_landing_folder_is_loaded_once(spark, tmp_path, warehouse
     (landing / "broken.jsonl").write_text(f"{payload('c')}\n{{\n")
     assert loaded() == [("a", 1), ("b", 2)]
     (landing / "second.jsonl").write_text(payload("d"))
-    with stopping_at(1, after=True):
+    backdate(landing / "second.jsonl", A_YEAR)
+    with stopping_at(2, after=True):
         loaded()
     assert loaded() == [("a", 1), ("b", 2), ("d", 1)]
 
@@ -134,3 +154,67 @@ def test_rejects_are_reported_and_do_not_stop_a_stream(spark, make_data, warehou
     assert tuples(rejected, "response_id", "reason") == [(2, "http_error")]
     verdicts = warehouse.table(loads.BATCH_VERDICTS).read().drop("reported_at")
     assert tuples(verdicts) == [(1, 1, 0, True), (2, 2, 1, False)]
+
+
+@pytest.mark.parametrize("starts_before_any_load", [True, False])
+def test_a_monitor_counts_history_and_loads_once_across_compactions(
+    spark, make_data, warehouse_dir, starts_before_any_load
+):
+    data = make_data(transferts=[transfer(f"t{n}") for n in range(5)])
+
+    def load_and_compact(*batch_ids: int) -> None:
+        for batch_id in batch_ids:
+            land(data, "transfer_batches", batch(batch_id, payload(f"landed {batch_id}")))
+            ingest.ingest_transfer_batches(spark, data, warehouse_dir)
+        ingest.compact_raw_transfers(spark, data, warehouse_dir)
+
+    def counted():
+        return tuples(jobs.stream_corridor_daily(spark, data, warehouse_dir), "transferts_total")
+
+    if starts_before_any_load:
+        assert counted() == [(5,)]
+    land(data, "transfer_batches", batch(1, payload("landed 1")))
+    ingest.ingest_transfer_batches(spark, data, warehouse_dir)
+    assert counted() == [(6,)]
+    load_and_compact(2, 3)
+    assert counted() == [(8,)]
+    load_and_compact()
+    raw = Warehouse(spark, warehouse_dir).table(loads.RAW_TRANSFERS)
+    assert len(raw.folder.names("_data")) == 1
+    assert counted() == [(8,)]
+
+
+def test_a_monitor_refuses_to_go_on_once_its_table_was_replaced(spark, make_data, warehouse_dir):
+    data = make_data(rate_responses=[response(1, [quote()], "range")])
+    jobs.stream_current_rates(spark, data, warehouse_dir)
+    ingest.backfill_rates(spark, data, warehouse_dir)
+    with pytest.raises(DataError, match="was replaced"):
+        jobs.stream_current_rates(spark, data, warehouse_dir)
+
+
+def test_a_first_load_that_arrives_last_turns_the_earlier_rows_into_repeats(
+    spark, make_data, warehouse_dir
+):
+    faulty = transfer("t1", "2024-01-05", status="?", to="Atlantis", channel="")
+    data, earlier, later = make_data(transferts=[faulty]), day("2024-01-02"), day("2024-01-05")
+    counts = jobs.stream_load_quality(spark, data, warehouse_dir)
+    assert tuples(counts) == [(later, 1, 0, 0, 1, 1)]
+    land(data, "transferts", [transfer("t1", "2024-01-02"), transfer(None, status="?")])
+    counts = jobs.stream_load_quality(spark, data, warehouse_dir)
+    assert tuples(counts) == [(earlier, 2, 1, 0, 0, 0), (later, 1, 0, 1, 1, 1)]
+
+
+def test_new_ids_read_nothing_from_the_log_of_changes(spark, make_data, warehouse_dir, monkeypatch):
+    data = make_data(transferts=[transfer("t1")])
+    jobs.stream_transfer_status(spark, data, warehouse_dir)
+    read, files_read = StoredTable.read, []
+
+    def watched(table, *days):
+        rows = read(table, *days)
+        files_read.extend(rows.inputFiles() if table.name == "status_changes" else [])
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", watched)
+    land(data, "transferts", [transfer("t1"), transfer("t2")])
+    assert tuples(jobs.stream_transfer_status(spark, data, warehouse_dir), "transferts") == [(2,)]
+    assert not files_read

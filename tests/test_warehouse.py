@@ -175,7 +175,7 @@ def test_a_refresh_rewrites_changed_days_only_and_equals_a_rebuild(
     land(data, "transferts", [transfer("t9", loaded=late), transfer(None, FIRST, loaded=late)])
     with stopping_at(2):
         jobs.refresh_changed_days(spark, data, warehouse_dir)
-    table = Warehouse(spark, warehouse_dir).table("current.fct_transferts")
+    table = Warehouse(spark, warehouse_dir).table("marts.fct_transferts")
     assert table.read().count() == 8
     untouched = table.read([day(FIRST)]).inputFiles()
 
