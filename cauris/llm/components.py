@@ -29,15 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if parents.where(F.col("links") > 1).isEmpty():
             return forest
-        above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
+        hooks = parents.select("node", F.col("parent").alias("root"))
+        rivals = forest.join(parents, "node").where(F.col("root") != F.col("parent"))
         links = (
-            forest.join(parents, "node")
-            .join(above, "root", "left")
-            .select(
-                F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent")),
-                F.coalesce("above", "root"),
-            )
-            .toDF("node", "other")
+            hooks.union(rivals.select("parent", "root"))
+            .join(hooks.toDF("root", "above"), "root", "left")
+            .select("node", F.coalesce("above", "root").alias("root"))
         )
 
 
