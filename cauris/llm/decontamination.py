@@ -84,11 +84,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap())
     items = materialize(_item_windows(benchmark, rule))
     widths = [row[0] for row in items.select(F.size("expected")).distinct().collect()]
     texts = with_template(docs.select(*document_key(), "text"))
-    keys = F.array(F.xxhash64("words"), F.xxhash64("template"))
-    windows = _windows(texts, widths or [rule.window]).select(
-        *DOCUMENT_KEY, "start", "words", F.explode(keys).alias("key")
-    )
-    hits = _screened(windows, items).join(items, "key")
+    keys = F.explode(F.array("words_key", "template_key"))
+    windows = _screened(_windows(texts, widths or [rule.window]).withColumn("key", keys), items)
+    hits = windows.select(*DOCUMENT_KEY, "start", "key", _in_window("words")).join(items, "key")
 
     def compared(found: Column, at: Column) -> Column:
         return F.struct(
@@ -162,15 +160,25 @@ def _is_slot(token: Column) -> Column:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int | Column]) -> DataFrame:
-    """Cut `words` and `template` to every window of each width, and add its `start`."""
+    """A row for every window of each width: its `start`, `words_key` and `template_key`.
+
+    Tokens are hashed once each, so that a window costs a hash of a few numbers and copies no text.
+    """
+    forms = {"words_key": "words", "template_key": "template"}
+    hashes = {key: F.transform(form, lambda one: F.xxhash64(one)) for key, form in forms.items()}
     last_start = F.size("words") - F.col("width") + 1
     return (
-        texts.withColumn("width", F.explode(F.array(*map(F.lit, widths))))
+        texts.withColumns(hashes)
+        .withColumn("width", F.explode(F.array(*map(F.lit, widths))))
         .withColumn("start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-        .withColumns({name: F.slice(name, "start", "width") for name in ("words", "template")})
+        .withColumns({key: F.xxhash64(_in_window(key)) for key in forms})
     )
 
 
+def _in_window(column: str) -> Column:
+    return F.slice(column, "start", "width").alias(column)
+
+
 def _item_windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     """Each window under the hash of its words and, with enough anchors, that of its template."""
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -179,14 +187,14 @@ def _item_windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     windows = _windows(
         items.withColumn("item", item), [F.least(F.size("words"), F.lit(rule.window))]
     )
-    anchors = F.size(F.filter("template", lambda token: ~_is_slot(token)))
-    general = F.when(anchors >= rule.min_anchors, F.col("template")).otherwise(F.col("words"))
+    anchors = F.size(F.filter(_in_window("template"), lambda token: ~_is_slot(token)))
+    general = F.when(anchors >= rule.min_anchors, F.col("template_key"))
     return windows.select(
-        F.explode(F.array_distinct(F.array(F.xxhash64("words"), F.xxhash64(general)))).alias("key"),
+        F.explode(F.array_distinct(F.array_compact(F.array("words_key", general)))).alias("key"),
         "item",
         F.col("start").alias("item_start"),
-        F.col("words").alias("expected"),
-        "template",
+        _in_window("words").alias("expected"),
+        _in_window("template"),
     )
 
 
