@@ -6,13 +6,13 @@ its successor. True records are those that the chain from offset 0 reaches. Poin
 them: first within a range, then between ranges in a logarithmic number of joins.
 
 Spark lists the files; tasks read them with PyArrow, which covers local and mounted folders, HDFS,
-S3, GCS and Azure. The files are uncompressed.
+S3, GCS and Azure. Records are plain, or compressed one by one as in the .warc.gz files of crawls.
 """
 
 import io
 import re
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauris.errors import DataError
+from cauris.llm.warc_records import possible_starts, record_at
 from cauris.session import ship_with_tasks
 from cauris.sources.scratch import materialize, stored_result
 
 ship_with_tasks(__name__)
 
-_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_MAGIC_BYTES = len(b"WARC/1.1\r\n")
-_BLANK_LINE = b"\r\n\r\n"
-_MAX_FIELDS = 256
 _RANGES_PER_TASK = 8
 
 _RECORDS = "file string, offset long, headers map<string, string>, payload binary"
@@ -43,16 +40,6 @@ _ARROW_RECORDS = pa.schema(
 )
 
 
-class _Header(NamedTuple):
-    fields: dict[str, str]
-    block_start: int
-    block_bytes: int
-
-    @property
-    def successor(self) -> int:
-        return self.block_start + self.block_bytes + len(_BLANK_LINE)
-
-
 def read_archives(spark: SparkSession, path: str, range_bytes: int = 8 * 2**20) -> DataFrame:
     """One row per record under `path`: file, offset, headers (names in lower case) and payload.
 
@@ -106,29 +93,6 @@ def _open(uri: str) -> BinaryIO:
     return io.BufferedReader(files.open_input_file(path), 2**20)
 
 
-def _header_at(stream: BinaryIO, offset: int, length: int) -> _Header | None:
-    """The header at the offset, if it is well formed and its record ends as a record must."""
-    stream.seek(offset + _MAGIC_BYTES)
-    fields: dict[str, str] = {}
-    name = ""
-    for _ in range(_MAX_FIELDS):
-        line = stream.readline().decode(errors="replace")
-        if fields and line.startswith((" ", "\t")):
-            fields[name] += " " + line.strip()
-        elif ":" in line:
-            label, value = line.split(":", 1)
-            fields[name := label.lower()] = value.strip()
-        else:
-            break
-    if line != "\r\n" or not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
-        return None
-    header = _Header(fields, stream.tell(), int(fields["content-length"]))
-    if header.successor > length:
-        return None
-    stream.seek(header.block_start + header.block_bytes)
-    return header if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
-
-
 def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
     """Where each candidate's chain first leaves the given candidates, by pointer jumping."""
     target = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
@@ -146,11 +110,11 @@ def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
 def _propose_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, length, start, size in _rows(batches, "file", "length", "start", "size"):
         with _open(file) as stream:
-            stream.seek(start)
-            marks = _MAGIC.finditer(stream.read(size + _MAGIC_BYTES - 1))
-            places = (start + mark.start() for mark in marks)
-            headers = ((place, _header_at(stream, place, length)) for place in places)
-            links = [(place, header.successor) for place, header in headers if header]
+            links = [
+                (place, record.successor)
+                for place in possible_starts(stream, start, size)
+                if (record := record_at(stream, place, length, skip_block=True))
+            ]
         if links:
             offsets, successors = np.array(links).T
             yield pa.record_batch(
@@ -165,14 +129,11 @@ def _propose_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, length, offset, end in _rows(batches, "file", "length", "offset", "exit"):
-        records = []
+        rows = []
         with _open(file) as stream:
             while offset < end:
-                header = _header_at(stream, offset, length)
-                stream.seek(header.block_start)
-                block = stream.read(header.block_bytes)
-                if header.fields.get("content-type", "").startswith("application/http"):
-                    block = block.partition(_BLANK_LINE)[2]
-                records.append(dict(file=file, offset=offset, headers=header.fields, payload=block))
-                offset = header.successor
-        yield pa.RecordBatch.from_pylist(records, _ARROW_RECORDS)
+                record = record_at(stream, offset, length)
+                values = file, offset, record.fields, record.payload
+                rows.append(dict(zip(_ARROW_RECORDS.names, values)))
+                offset = record.successor
+        yield pa.RecordBatch.from_pylist(rows, _ARROW_RECORDS)

@@ -1,6 +1,8 @@
 """WARC archives: the round trip, the bytes on disk, and records quoted inside payloads."""
 
+import gzip
 import hashlib
+import random
 import re
 
 import pytest
@@ -90,8 +92,26 @@ def test_records_inside_payloads_are_rejected_wherever_ranges_start(spark, tmp_p
     assert [row[2:] for row in found] == [(block, "resource") for block in [*blocks, b"other file"]]
 
 
+def test_compressed_records_are_read_and_members_inside_them_rejected(spark, tmp_path):
+    # Made up to mislead: at level 0, a downloaded archive stands in the file byte for byte.
+    noise = random.Random(1).randbytes(40_000)
+    levels = {b"": 9, gzip.compress(record(b"inner")) * 2: 0, b"z" * 3_000_000: 9, noise: 9}
+    members = (gzip.compress(record(block), level) for block, level in levels.items())
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    found = tuples(read_archives(spark, str(tmp_path), 12_000), "offset", "payload")
+    assert [payload for _, payload in found] == list(levels)
+
+
 @pytest.mark.parametrize(
-    "content", [record(b"a") + record(b"cut")[:-5], b"junk" + record(b"a"), record(b"abc", 2) * 2]
+    "content",
+    [
+        pytest.param(record(b"a") + record(b"cut")[:-5], id="cut off"),
+        pytest.param(b"junk" + record(b"a"), id="late start"),
+        pytest.param(record(b"abc", 2) * 2, id="wrong length"),
+        pytest.param(gzip.compress(record(b"a"))[:-3], id="member cut off"),
+        pytest.param(gzip.compress(record(b"a", 10**17)), id="member too short"),
+        pytest.param(gzip.compress(record(b"a") * 2), id="compressed as a whole"),
+    ],
 )
 def test_a_broken_chain_is_an_error(spark, tmp_path, content):
     (tmp_path / "broken.warc").write_bytes(content)
