@@ -5,7 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauris.llm.arrays import let
 from cauris.llm.corpus import DOCUMENT_KEY, document_key, with_findings
+from cauris.operators.joins import lookup
 from cauris.sources.scratch import materialize, stored_result
 
 MIN_SITES = 10
@@ -43,9 +45,10 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> D
     )
     is_sure = F.col("sites") > min_sites + doubt
     recounted = (
-        sited.join(estimates.where(~is_sure), "line", "left_semi")
+        sited.distinct()
+        .join(estimates.where(~is_sure), "line", "left_semi")
         .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"))
+        .agg(F.count("*").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
     return estimates.where(is_sure).unionByName(recounted).select("line")
@@ -59,7 +62,8 @@ def remove_boilerplate(
     A document that loses no line is returned as it came, also if its text is null or empty. Blank
     lines are never removed. A null or empty site is no evidence of spread, but its documents are
     cleaned too. Repeated rows add no spread and are all returned, as are all other columns. With
-    `drop_emptied`, a document that held nothing but boilerplate goes.
+    `drop_emptied`, a document that held nothing but boilerplate goes; so does every copy of a text
+    that `min_sites` sites carry whole.
     """
     cleaned = _cleaned(docs, min_sites, site)
     changed = F.col("lines_removed") > 0
@@ -89,15 +93,17 @@ def _lines(text: str) -> Column:
 def _cuts(docs: DataFrame, min_sites: int, site: str) -> DataFrame:
     """The positions of the lines that each document loses. No line's text is ever shuffled."""
     lines = materialize(hashed_lines(docs, site))
-    doomed = lines.join(materialize(widespread_lines(lines, min_sites)), "line", "left_semi")
+    doomed = lookup(lines, widespread_lines(lines, min_sites), ["line"], "left_semi")
     return doomed.groupBy(*DOCUMENT_KEY).agg(F.collect_set("at").alias("cuts"))
 
 
 def _cleaned(docs: DataFrame, min_sites: int, site: str) -> DataFrame:
-    cut = with_findings(docs, _cuts(docs, min_sites, site)).withColumn("lines", _lines("doc.text"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cuts")
-    rest = F.array_join(F.transform(staying, lambda at: F.col("lines")[at]), "\n")
-    return cut.select(
+    def uncut(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cuts")
+        return F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
+
+    rest = let(_lines("doc.text"), uncut)
+    return with_findings(docs, _cuts(docs, min_sites, site)).select(
         "doc",
         "doc_id",
         F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long").alias("lines_removed"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauris.llm import spans
+from cauris.llm.arrays import let
 from cauris.llm.corpus import text_or_empty
 from cauris.sources.scratch import materialize, stored_result
 
@@ -159,7 +160,7 @@ def _mentions(docs: DataFrame, context_words: int) -> DataFrame:
             return (
                 spans.span(match, kind)
                 .withField("identifier", F.unhex(F.md5(F.lower(match["value"]))))
-                .withField("patterns", spans.let(F.reverse(words), patterns))
+                .withField("patterns", let(F.reverse(words), patterns))
             )
 
         matches = spans.find(text_or_empty(), pattern)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cauris.functions.columns import any_of
 from cauris.llm import spans
+from cauris.llm.arrays import let
 from cauris.llm.corpus import text_or_empty
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
@@ -122,12 +123,12 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
         return F.aggregate(
             F.transform(symbols, lambda _, at: at),
             state(zeros, F.lit(0.0), F.lit(None).cast("double")),
-            lambda old, at: spans.let(counted(old, symbols[at], 1), lambda new: leave(new, at)),
+            lambda old, at: let(counted(old, symbols[at], 1), lambda new: leave(new, at)),
         )["least"]
 
     letters = F.regexp_extract_all(value, F.lit("."), 0)
     symbols = F.transform(letters, lambda one: F.position(one, F.lit(characters.alphabet)) - 1)
-    return math.log2(window) - spans.let(symbols, least_total) / window
+    return math.log2(window) - let(symbols, least_total) / window
 
 
 def _known(text: Column, kind: str, pattern: str, required: str) -> Column:

@@ -54,3 +54,11 @@ def test_all_columns_stay_and_lengths_are_corrected(spark, drop_emptied):
     assert cleaned.dtypes == rows.dtypes
     expected = table(document(1, "story", "a"), *emptied, *untouched)
     assert_same_rows(tuples(cleaned), tuples(expected))
+
+
+def test_dropping_emptied_documents_copes_with_very_many_lines(spark):
+    own = [f"line {number}" for number in range(200_000)]
+    rows = [document(1, "\nmenu\n".join(own), "a"), document(2, "menu", "b")]
+    table = literal_table(spark, rows, TABLES["documents"])
+    cleaned = line_dedup.remove_boilerplate(table, min_sites=2, drop_emptied=True)
+    assert tuples(cleaned, "doc_id", "text") == [(1, "\n".join(own))]
