@@ -10,7 +10,7 @@ import heapq
 import json
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -19,13 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cauris.llm.batches import list_array, offsets_of, pieces
-from cauris.llm.corpus import text_or_empty
+from cauris.llm.corpus import readable_text
 from cauris.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -76,8 +75,11 @@ def encode(
     text gives an empty list. Every row is answered on its own, whatever its id and however often
     it repeats. A column named `into` is replaced and all others are kept.
     """
-    texts, kind = F.make_valid_utf8(text_or_empty(text)), ArrayType(IntegerType())
-    return _convert(docs, texts, into, kind, _PIECE_BYTES, lambda: _Encoder(vocabulary).encode)
+
+    def encode_all(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(_Encoder(vocabulary).encode, _in_pieces(texts, _PIECE_BYTES))
+
+    return docs.withColumn(into, F.arrow_udf(encode_all, "array<int>")(readable_text(text)))
 
 
 def decode(
@@ -89,20 +91,22 @@ def decode(
     become U+FFFD. A column named `into` is replaced and all others are kept.
     """
 
-    def decoder() -> Callable[[pa.Array], pa.Array]:
-        unknown = len(vocabulary.tokens)
-        spellings = pa.array([*vocabulary.tokens, b""], pa.binary())
+    def decode_all(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(_Decoder(vocabulary).decode, _in_pieces(lists, _PIECE_TOKENS))
+
+    return rows.withColumn(into, F.arrow_udf(decode_all, "string")(F.col(ids).cast("array<int>")))
 
-        def spell(lists: pa.Array) -> pa.Array:
-            numbers = lists.flatten().fill_null(unknown).to_numpy()
-            parts = spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            joined = pc.binary_join(list_array(parts, lengths), b"").to_pylist()
-            return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-        return spell
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add `token_ids` and `decoded` as `encode` and `decode` would, in a single Python worker."""
 
-    return _convert(rows, F.col(ids).cast("array<int>"), into, StringType(), _PIECE_TOKENS, decoder)
+    def there_and_back(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+        for ids in map(encoder.encode, _in_pieces(texts, _PIECE_BYTES)):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "text"])
+
+    both = F.arrow_udf(there_and_back, "ids array<int>, text string")(readable_text(text))
+    return docs.withColumns({"token_ids": both["ids"], "decoded": both["text"]})
 
 
 def split_words(text: str) -> list[str]:
@@ -117,27 +121,24 @@ def split_words(text: str) -> list[str]:
     return [text[start:end] for _, (start, end) in places]
 
 
-def _convert(
-    rows: DataFrame,
-    source: Column,
-    into: str,
-    kind: DataType,
-    piece_size: int,
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
-) -> DataFrame:
-    """Add a column by passing `source`, piece by piece, to a function prepared once per task."""
-    named = rows.withColumn(into, source)
-    position = named.columns.index(into)
-    # Columns travel under their positions, as `mapInArrow` cannot take a name with a dot in it.
-    numbered, own = named.toDF(*(f"_{n}" for n in range(len(named.columns)))), f"_{position}"
-
-    def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = prepare()
-        for piece in pieces(batches, own, piece_size):
-            yield piece.set_column(position, own, convert(piece[own]))
-
-    schema = numbered.withColumn(own, F.lit(None).cast(kind)).schema
-    return numbered.mapInArrow(convert_all, schema).toDF(*named.columns)
+def _in_pieces(arrays: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
+    batches = (pa.record_batch({"values": values}) for values in arrays)
+    return (piece["values"] for piece in pieces(batches, "values", limit))
+
+
+class _Decoder:
+    """Joins the bytes of each list's tokens."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.unknown = len(vocabulary.tokens)
+        self.spellings = pa.array([*vocabulary.tokens, b""], pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        parts = self.spellings.take(np.where((ids < 0) | (ids > self.unknown), self.unknown, ids))
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        joined = pc.binary_join(list_array(parts, lengths), b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
 class _Encoder:

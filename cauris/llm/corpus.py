@@ -26,6 +26,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def readable_text(column: str = "text") -> Column:
+    """`text_or_empty` as Python can take it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def document_key() -> list[Column]:
     """The columns named in `DOCUMENT_KEY`."""
     return [F.col("doc_id"), F.unhex(F.sha2(text_or_empty(), 256)).alias("text_key")]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cauris.llm.batches import pieces
-from cauris.llm.corpus import text_or_empty
+from cauris.llm.corpus import readable_text, text_or_empty
 from cauris.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -104,8 +104,7 @@ def restore_texts(docs: DataFrame, character_model: np.ndarray) -> DataFrame:
 
 def readable_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, text), with every text valid UTF-8 and none null."""
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text)
+    return docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
 
 
 class Restorer(dict):

@@ -62,13 +62,11 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of both forms."""
-    vocabulary = load_vocabulary(tokenizer)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.col("text").alias("ids"))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, text="ids", into="ids"), vocabulary, "ids")
-    return decoded.select(
+    docs, ids = read_table(spark, data_dir, "documents"), F.col("token_ids")
+    return bpe.round_trip(docs, load_vocabulary(tokenizer)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

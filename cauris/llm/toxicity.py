@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauris.llm.batches import pieces
-from cauris.llm.corpus import text_or_empty
+from cauris.llm.corpus import readable_text
 from cauris.llm.deobfuscation import Restorer, fit_character_model, readable_texts
 from cauris.session import ship_with_tasks
 from cauris.sources.scratch import materialize, temporary_results
@@ -103,7 +103,7 @@ def toxic_chance(model: ToxicityModel, text: str = "text") -> Column:
             features = [model.lexicon.features(restore(one.as_py())) for one in texts]
             yield pa.array(_logistic(np.reshape(features, (-1, 3)), model.coefficients))
 
-    return F.arrow_udf(score_all, "double")(F.make_valid_utf8(text_or_empty(text)))
+    return F.arrow_udf(score_all, "double")(readable_text(text))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

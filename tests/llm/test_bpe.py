@@ -14,7 +14,7 @@ from cauris.llm import bpe, jobs
 from cauris.llm.models import DEFAULT_TOKENIZER, load_vocabulary
 from cauris.operators.reports import literal_table
 from cauris.session import session_settings
-from tests.helpers import assert_result, tuples
+from tests.helpers import assert_result, physical_plan, records, tuples
 from tests.llm.texts import odd_documents, read_rows, with_clashing_columns
 
 COLUMNS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
@@ -96,3 +96,10 @@ def test_other_columns_are_kept_and_one_of_the_same_name_is_replaced(docs, vocab
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_a_round_trip_equals_its_two_steps_and_encodes_once(docs, vocabulary):
+    texts = docs("Hello, wörld!", None, "", "a" * 5_000)
+    fused = bpe.round_trip(texts, vocabulary)
+    assert physical_plan(fused).count("there_and_back") == 1
+    assert records(fused) == records(bpe.decode(bpe.encode(texts, vocabulary), vocabulary))
