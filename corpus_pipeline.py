@@ -45,9 +45,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
