@@ -79,13 +79,16 @@ def find_secrets(
     repeated rows and null ids are answered like any others, and other columns are ignored.
     """
     text = F.col("text")
-    known = (_known(text, kind, *patterns) for kind, patterns in KNOWN_SHAPES.items())
-    found = docs.select("doc_id", text_or_empty().alias("text")).withColumn(
-        "spans", F.concat(*known)
+    known = F.concat(*(_known(text, kind, *patterns) for kind, patterns in KNOWN_SHAPES.items()))
+    has_candidates = text.rlike(_candidate_pattern(*classes)) if classes else F.lit(False)
+    found = docs.select("doc_id", text_or_empty().alias("text")).withColumns(
+        {"spans": known, "has_candidates": has_candidates}
     )
+    # One class at a time, as Spark cannot resolve lambdas that are nested much more deeply.
     for characters in classes:
-        more = spans.outside(_random_runs(text, characters, allowed), F.col("spans"))
-        found = found.withColumn("spans", F.concat("spans", more))
+        runs = F.when(F.col("has_candidates"), _random_runs(text, characters, allowed))
+        found = found.withColumn("runs", runs.otherwise(F.array()))
+        found = found.withColumn("spans", spans.extended(F.col("spans"), F.col("runs")))
     kinds = F.lit([*KNOWN_SHAPES, ENTROPY_KIND])
     ordered = spans.sorted_by(
         F.col("spans"), lambda one: [one["start"], F.array_position(kinds, one["kind"])]
@@ -136,12 +139,19 @@ def _known(text: Column, kind: str, pattern: str, required: str) -> Column:
     return F.transform(matches, lambda one: spans.span(one, kind))
 
 
+def _candidate_pattern(*classes: CharacterClass) -> str:
+    """Matches each whole run of the classes' characters that fills a window and holds a digit."""
+    alphabet = sorted({one for characters in classes for one in characters.alphabet})
+    member = "[" + "".join(f"\\x{{{ord(one):x}}}" for one in alphabet) + "]"
+    window = min(characters.window for characters in classes)
+    return f"(?<!{member})(?={member}{{{window}}})(?={member}*?[0-9]){member}++"
+
+
 def _random_runs(text: Column, characters: CharacterClass, allowed: AllowList) -> Column:
     def is_secret(match: Column) -> Column:
         value = match["value"]
-        is_candidate = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~allowed.allows(match)
+        is_candidate = value.rlike("[A-Za-z]") & ~allowed.allows(match)
         return is_candidate & (peak_entropy(value, characters) >= characters.min_bits)
 
-    member = "[" + "".join(f"\\x{{{ord(one):x}}}" for one in characters.alphabet) + "]"
-    runs = spans.find(text, f"(?<!{member}){member}{{{characters.window},}}")
+    runs = spans.find(text, _candidate_pattern(characters))
     return F.transform(F.filter(runs, is_secret), lambda one: spans.span(one, ENTROPY_KIND))

@@ -76,6 +76,11 @@ def outside(candidates: Column, taken: Column) -> Column:
     return let(candidates, swept)
 
 
+def extended(found: Column, more: Column) -> Column:
+    """The spans `found`, followed by those of `more` that overlap none of them."""
+    return let(found, lambda taken: F.concat(taken, outside(more, taken)))
+
+
 def sorted_by(spans: Column, order: Callable[[Column], list[Column]]) -> Column:
     """The spans in ascending order of the given expressions."""
     keyed = F.transform(spans, lambda one: F.struct(*order(one), one.alias("span")))
