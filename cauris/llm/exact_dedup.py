@@ -71,10 +71,14 @@ class DigestIndex:
         return arriving.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
 
     def append(self, digests: DataFrame) -> None:
-        """Add the texts that are new, each under the least id that brings it."""
+        """Add the texts that are new, each under the least id that brings it.
+
+        Every task writes a file for each bucket that it holds, so the rows are gathered by bucket
+        first: a segment has one sorted file per bucket, however Spark ran the join.
+        """
         segment = uuid.uuid4().hex
         with self.opened() as table:
-            new = self.unseen(digests, table)
+            new = self.unseen(digests, table).repartition(F.pmod(F.hash("digest"), self.buckets))
             new.withColumn("segment", F.lit(segment)).write.insertInto(table)
         if self.folder.has(f"segment={segment}"):
             self.folder.write_text(f"segment={segment}/{_MARKER}", "")

@@ -1,5 +1,6 @@
 """Exact deduplication, and the index that carries it from one load to the next."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from cauris.llm import jobs, sql
@@ -58,3 +59,9 @@ def test_the_anti_join_merges_and_shuffles_only_the_new_data(spark, docs, tmp_pa
     index_side = [line for line in plan.splitlines() if not line.lstrip().startswith(":")]
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert not any("Exchange" in line for line in index_side)
+
+
+def test_a_segment_has_one_sorted_file_per_bucket(spark, docs, tmp_path, as_if_large):
+    DigestIndex(spark, str(tmp_path), buckets=4).append(text_digests(docs(*map(str, range(200)))))
+    files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("*/*.parquet")]
+    assert len(files) == 4 and all(digests == sorted(digests) for digests in files)
