@@ -1,15 +1,17 @@
 """Forecasting how many transfers each destination will have to pay out each day."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauris.errors import UnfinishedFitError
 from cauris.functions.clock import one_of_days
 from cauris.operators.joins import lookup
 from cauris.plans.staging import successful_transfers
@@ -17,6 +19,7 @@ from cauris.sources.scratch import materialize
 
 _DAY = "date_transfert"
 _CELL = ["pays_cible", _DAY]
+_MAX_STEPS = 100
 
 
 def forecast_destination_demand(
@@ -36,7 +39,8 @@ def forecast_destination_demand(
     Every observed day is learnt from. Two indicators keep odd days from bending the forecast: one
     for days over `one_off_multiple` times the 90th percentile, such as promotions, and one for
     stray days before business began, at a pace under `stray_share` of the later one. Days without
-    transfers count as zero only from that beginning on.
+    transfers count as zero only from that beginning on. A one-off day enters in proportion to its
+    total, so that it weighs as one day however large it was.
     """
     if start > end:
         raise ValueError(f"the forecast cannot start on {start}, after its end on {end}")
@@ -48,23 +52,24 @@ def forecast_destination_demand(
         .transform(lookup, destinations, ["pays_cible"], "left_semi")
     )
 
-    def cells(days: Column, is_stray: Column, is_one_off: Column) -> DataFrame:
+    def cells(days: Column) -> DataFrame:
         grid = destinations.withColumn(_DAY, F.explode(days))
-        filled = lookup(grid, counts, _CELL).fillna(0, ["actual"])
-        return filled.withColumn("calendar", _calendar_features(start, is_stray, is_one_off))
+        return lookup(grid, counts, _CELL).fillna(0, ["actual"])
 
-    horizon = cells(F.sequence(F.lit(start), F.lit(end)), F.lit(False), F.lit(False))
+    horizon = cells(F.sequence(F.lit(start), F.lit(end)))
     earlier = counts.where(F.col(_DAY) < start).groupBy(_DAY).agg(F.sum("actual"))
     if totals := dict(sorted(earlier.collect())):
-        ceiling = np.percentile(list(totals.values()), 90) * one_off_multiple
+        busy = float(np.percentile(list(totals.values()), 90))
+        ceiling = busy * one_off_multiple
+        one_offs = {day: total / busy for day, total in totals.items() if total > ceiling}
         began = _business_start(totals, start, ceiling, stray_share)
         strays = F.lit([day for day in totals if day < began]).cast("array<date>")
-        history = cells(
-            F.concat(strays, F.sequence(F.lit(began), F.lit(start - timedelta(days=1)))),
-            F.col(_DAY) < began,
-            one_of_days(_DAY, [day for day in totals if totals[day] > ceiling]),
-        )
-        horizon = _model().fit(materialize(history)).transform(horizon)
+        days = F.concat(strays, F.sequence(F.lit(began), F.lit(start - timedelta(days=1))))
+        sizes = (F.when(F.col(_DAY) == day, size) for day, size in one_offs.items())
+        demand = F.col("actual") / F.coalesce(*sizes, F.lit(1.0))
+        calendar = _calendar_features(began, one_offs)
+        history = materialize(cells(days).withColumns({"demand": demand, "calendar": calendar}))
+        horizon = _fitted(history).transform(horizon.withColumn("calendar", calendar))
     else:
         horizon = horizon.withColumn("forecast", F.lit(0.0))
 
@@ -89,24 +94,28 @@ def _business_start(totals: dict[date, int], end: date, ceiling: float, stray_sh
     return days[1 + steps[likelihood[steps].argmax()]] if len(steps) else days[0]
 
 
-def _calendar_features(origin: date, is_stray: Column, is_one_off: Column) -> Column:
-    """A stray day's date is not to be trusted, so it has its indicator and no calendar effects."""
-    cycles = ((F.dayofweek(_DAY), 7), (F.dayofmonth(_DAY), 31), (F.month(_DAY), 12))
-    flags = ((part == n).cast("double") for part, length in cycles for n in range(1, length + 1))
-    years = F.datediff(_DAY, F.lit(origin)) / 365.25
-    dated = F.transform(F.array(years, *flags), lambda own: F.when(is_stray, 0.0).otherwise(own))
-    return array_to_vector(F.concat(dated, F.array(is_stray, is_one_off).cast("array<double>")))
+def _calendar_features(began: date, one_offs: Iterable[date]) -> Column:
+    """A stray day's date is not to be trusted, so only its indicator tells it from `began`."""
+    day = F.greatest(_DAY, F.lit(began))
+    cycles = ((F.dayofweek(day), 7), (F.dayofmonth(day), 31), (F.month(day), 12))
+    flags = [part == n for part, length in cycles for n in range(1, length + 1)]
+    flags += [F.col(_DAY) < began, one_of_days(_DAY, list(one_offs))]
+    years = F.datediff(day, F.lit(began)) / 365.25
+    return array_to_vector(F.array(years, *(flag.cast("double") for flag in flags)))
 
 
-def _model() -> Pipeline:
+def _fitted(history: DataFrame) -> PipelineModel:
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="actual", predictionCol="forecast", regParam=1e-3, tol=1e-3
+        family="poisson", labelCol="demand", predictionCol="forecast", regParam=1e-3, tol=1e-3
     )
-    return Pipeline(
+    model = Pipeline(
         stages=[
             StringIndexer(inputCol="pays_cible", outputCol="country_no"),
             OneHotEncoder(inputCol="country_no", outputCol="country", dropLast=False),
             VectorAssembler(inputCols=["country", "calendar"], outputCol="features"),
-            regression,
+            regression.setMaxIter(_MAX_STEPS),
         ]
-    )
+    ).fit(history)
+    if model.stages[-1].summary.numIterations >= _MAX_STEPS:
+        raise UnfinishedFitError(f"the demand model did not settle in {_MAX_STEPS} steps")
+    return model
