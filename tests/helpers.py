@@ -33,11 +33,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(record.values()) for record in records(chosen))
 
 
-def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+def run_sql(statement: str, data_dir: str | Path, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
@@ -52,9 +52,11 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(
+    rows: DataFrame, statement: str, data_dir: str | Path, tables: Iterable[str] = TABLES
+) -> None:
     """The DataFrame has the statement's columns, in order and of the same kinds, and its rows."""
-    expected = run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir, tables)
     assert rows.columns == expected.column_names, f"{rows.columns} != {expected.column_names}"
     actual = rows.toArrow()
     for got, wanted in zip(actual.schema, expected.schema):
