@@ -13,9 +13,21 @@ from cauris.llm.corpus import read_table, text_or_empty
 from cauris.llm.models import load_vocabulary, train_toxicity
 from cauris.sources.scratch import materialize, stored_result
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2 MB at a time, unless the session chose a size of its own.
+
+    Batches are buffered outside the heap and in the workers, and executors hold on to that memory
+    from one stage to the next. The setting stays, as a stage runs only when its result is written.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "2m"))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that score as toxic. Null and empty texts and repeated rows stay."""
+    _use_small_batches(spark)
     return toxicity.drop_toxic(docs, train_toxicity(spark, sf_dir))
 
 
@@ -32,6 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows become one. Texts without words are like no other and stay.
     """
+    _use_small_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -45,6 +58,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
+    _use_small_batches(spark)
     return bpe.round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "token_ids",
