@@ -18,6 +18,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterat
     """Cut batches between rows, to about `limit` bytes or list elements of one column each.
 
     Working memory then follows the limit and the longest row, not the size of Spark's batches.
+    What Arrow has freed goes back to the system after each piece, as workers outlive their tasks.
     """
     for batch in filter(len, batches):
         values = batch[column]
@@ -26,6 +27,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterat
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
