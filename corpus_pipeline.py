@@ -17,12 +17,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 2 MB at a time, unless the session chose a size of its own.
+    """Send texts to Python 1 MB at a time, unless the session chose a size of its own.
 
     Batches are buffered outside the heap and in the workers, and executors hold on to that memory
     from one stage to the next. The setting stays, as a stage runs only when its result is written.
     """
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "2m"))
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "1m"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
