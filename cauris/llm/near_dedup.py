@@ -115,12 +115,14 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     verdicts = materialize(
         group_near_duplicates(docs, rule).groupBy(*DOCUMENT_KEY, "group_key", "kept").count()
     )
-    winners = materialize(
-        verdicts.where("kept").groupBy("group_key").agg(F.min("text_key").alias("winner"))
-    )
+    # Only the rows with their group's least id contend, so a huge group is no hot key here.
+    contends = F.col("kept") & F.col("group_key").isNotNull()
+    contenders = verdicts.where(contends)
+    winners = materialize(contenders.groupBy("group_key").agg(F.min("text_key").alias("winner")))
     stays = F.col("kept") & (F.coalesce("winner", "text_key") == F.col("text_key"))
     exceptions = materialize(
-        verdicts.join(winners, "group_key", "left")
+        contenders.join(winners, "group_key")
+        .unionByName(verdicts.where(~contends), allowMissingColumns=True)
         .where(~stays | (F.col("count") > 1))
         .select(*DOCUMENT_KEY, stays.alias("stays"))
     )
