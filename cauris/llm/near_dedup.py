@@ -148,7 +148,7 @@ def _forest(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
         return forest
     unsettled = placed.join(divided, "bucket").select("node", "group").distinct()
     possible = _possible_links(node_texts.join(unsettled, "node"), rule)
-    more = materialize(_verified(possible, node_texts, rule))
+    more = _verified(possible, node_texts, rule)
     return forest if more.isEmpty() else connected_components(forest.union(more))
 
 
@@ -221,9 +221,13 @@ def _possible_links(unsettled: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, node_texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs (node, other) whose full shingle sets reach the threshold."""
+    """The pairs (node, other) whose full shingle sets reach the threshold.
+
+    They are stored before union-find reads them. A task that ran both steps would need two Python
+    workers at once, and its executor would keep both, with their memory, for all later jobs.
+    """
     both = pairs.join(node_texts, "node").join(node_texts.toDF("other", "other_text"), "other")
-    return both.mapInArrow(partial(_keep_similar, rule=rule), "node long, other long")
+    return materialize(both.mapInArrow(partial(_keep_similar, rule=rule), "node long, other long"))
 
 
 def _sets(texts: pa.Array, rule: Similarity) -> Iterator[np.ndarray]:

@@ -6,13 +6,14 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from cauris.llm import jobs, superminhash
+from cauris.llm import components, jobs, near_dedup, superminhash
 from cauris.llm.components import connected_components
 from cauris.llm.corpus import TABLES
 from cauris.llm.near_dedup import Similarity, drop_near_duplicates
 from cauris.operators.reports import literal_table
 from cauris.session import session_settings
-from tests.helpers import assert_result, assert_same_rows, tuples
+from cauris.sources.scratch import materialize
+from tests.helpers import assert_result, assert_same_rows, physical_plan, tuples
 from tests.llm.texts import document, odd_documents, prose, read_rows, with_clashing_columns, words
 
 COLUMNS = "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean"
@@ -85,6 +86,20 @@ def test_exactly_one_row_of_a_group_stays_with_all_its_columns(spark, as_if_larg
     assert_same_rows(tuples(kept.where("NOT doc_id <=> 9")), tuples(table(staying)))
 
 
+def test_no_task_needs_two_python_workers(docs, monkeypatch):
+    python_steps = []
+
+    def counting(rows):
+        python_steps.append(physical_plan(rows).count("MapInArrow"))
+        return materialize(rows)
+
+    for module in (near_dedup, components):
+        monkeypatch.setattr(module, "materialize", counting)
+    groups = near_dedup.group_near_duplicates(docs(prose(1, 60), prose(1, 59)))
+    assert tuples(groups, "doc_id", "component_id") == [(0, 0), (1, 0)]
+    assert max(python_steps) == 1
+
+
 def test_components_span_batches_and_repeated_links(spark):
     order = random.Random(2).sample(range(100), 100)
     links = [*pairwise(order), *((500, spoke) for spoke in range(400, 430)), (7, 7)] * 2
