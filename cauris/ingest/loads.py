@@ -19,6 +19,7 @@ from cauris.functions.transfers import AMOUNT
 from cauris.ingest import indicators, rates, transfers
 from cauris.ingest.responses import find_bad_responses
 from cauris.operators.joins import lookup
+from cauris.operators.spread import spread_if_small
 from cauris.schemas import LOADED_RATE, LOADED_TRANSFER
 from cauris.session import run_together
 from cauris.sources.inputs import has_input, scan_table
@@ -136,6 +137,7 @@ def screen_rates(
     warehouse: Warehouse, responses: DataFrame, kind: str, load_id: str | None = None
 ) -> DataFrame:
     """Parse the responses of one kind once, and add the unusable ones to the audit table."""
+    responses = spread_if_small(responses, "response_id")
     screened = materialize(rates.screen_rate_responses(responses, kind))
     report(warehouse.table(REJECTED_RESPONSES), find_bad_responses(screened, "rates"), load_id)
     return screened
@@ -233,6 +235,7 @@ def replace_indicators(
     last_year: int,
 ) -> LoadAudit:
     """Replace the yearly country table. It is never appended to, as past years get revised."""
+    responses = spread_if_small(responses, "response_id")
     screened = materialize(indicators.screen_indicator_responses(responses))
     report(warehouse.table(REJECTED_RESPONSES), find_bad_responses(screened, "indicators"))
     figures = materialize(indicators.yearly_figures(screened, countries, first_year, last_year))

@@ -9,6 +9,7 @@ from cauris.functions.clock import month_start
 from cauris.functions.transfers import AMOUNT, FEE
 from cauris.operators.joins import lookup
 from cauris.operators.records import enforce_schema
+from cauris.operators.spread import spread_if_small
 from cauris.schemas import TRANSFER_COLUMNS, TRANSFER_RECORD
 from cauris.sources.scratch import materialize
 
@@ -50,7 +51,7 @@ def screen_batches(lines: DataFrame) -> ScreenedBatches:
     A batch is judged by an aggregate and rejected by a join, so its lines never have to meet in
     one task, however many they are.
     """
-    records = materialize(parse_lines(lines).drop("violations"))
+    records = materialize(parse_lines(spread_if_small(lines, *ORIGIN)).drop("violations"))
     verdicts = materialize(batch_verdicts(records))
     return ScreenedBatches(accepted_rows(records, verdicts), verdicts)
 

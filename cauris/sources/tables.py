@@ -30,6 +30,7 @@ from pyspark.sql.types import DateType, StructType
 from cauris.errors import DataError
 from cauris.functions.clock import utc_date
 from cauris.operators.skew import row_scatter
+from cauris.operators.spread import is_small, spread
 from cauris.sources.drafts import DraftingFolder
 
 log = logging.getLogger(__name__)
@@ -286,8 +287,10 @@ class StoredTable:
             raise ValueError(f"{self.name} holds {expected}, not {rows.schema.simpleString()}")
         if not state.date_column:
             return rows.write
-        # Rebalancing gathers each period into few files and splits a period that is large.
-        by_period = rows.select("*", self._period(state)).hint("rebalance", _PERIOD)
+        # Rebalancing gathers each period into few files and splits a period that is large, but it
+        # would leave all the periods of a small write to one task.
+        dated = rows.select("*", self._period(state))
+        by_period = spread(dated, _PERIOD) if is_small(rows) else dated.hint("rebalance", _PERIOD)
         return by_period.write.partitionBy(_PERIOD)
 
     def _write(
