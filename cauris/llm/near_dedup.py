@@ -34,7 +34,8 @@ from cauris.sources.scratch import materialize, stored_result
 
 ship_with_tasks(__name__)
 
-_PIECE_BYTES = 2**19
+# Signing takes about a hundred times the memory of its texts, as each shingle shuffles all slots.
+_PIECE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
