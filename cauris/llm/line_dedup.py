@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cauris.llm.arrays import let
 from cauris.llm.corpus import DOCUMENT_KEY, document_key, with_findings
+from cauris.llm.near_dedup import Similarity, group_near_duplicates
 from cauris.operators.joins import lookup
 from cauris.sources.scratch import materialize, stored_result
 
@@ -55,17 +56,23 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> D
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", drop_emptied: bool = False
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    drop_emptied: bool = False,
+    copies: Similarity | None = None,
 ) -> DataFrame:
     """The documents without their widespread lines, with `n_chars`, if there is one, corrected.
 
     A document that loses no line is returned as it came, also if its text is null or empty. Blank
     lines are never removed. A null or empty site is no evidence of spread, but its documents are
     cleaned too. Repeated rows add no spread and are all returned, as are all other columns. With
-    `drop_emptied`, a document that held nothing but boilerplate goes; so does every copy of a text
-    that `min_sites` sites carry whole.
+    `drop_emptied`, a document that held nothing but boilerplate goes.
+
+    With `copies`, each group of exact or near copies under that rule speaks for a single site, so
+    a widely copied document keeps its own lines. Without it, every copy speaks for its own site.
     """
-    cleaned = _cleaned(docs, min_sites, site)
+    cleaned = _cleaned(docs, min_sites, site, copies)
     changed = F.col("lines_removed") > 0
     if drop_emptied:
         cleaned = cleaned.where(~changed | F.col("text").rlike(r"\S"))
@@ -90,20 +97,47 @@ def _lines(text: str) -> Column:
 
 
 @stored_result
-def _cuts(docs: DataFrame, min_sites: int, site: str) -> DataFrame:
-    """The positions of the lines that each document loses. No line's text is ever shuffled."""
+def _votes(docs: DataFrame, lines: DataFrame, copies: Similarity) -> DataFrame:
+    """For each of the `lines`, one site per group of copies: that of the least id to hold it.
+
+    Only the documents that hold one of the lines are compared.
+    """
+    sited = lines.where(F.col("site") != "")
+    holders = sited.select(*DOCUMENT_KEY).distinct()
+    texts = docs.select(*document_key(), "text")
+    voters = lookup(texts, holders, DOCUMENT_KEY, "left_semi", match_nulls=True)
+    groups = group_near_duplicates(voters, copies).select(*DOCUMENT_KEY, "group_key").distinct()
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "site")
+    return (
+        lookup(sited, groups, DOCUMENT_KEY, match_nulls=True)
+        .groupBy("line", "group_key")
+        .agg(F.min_by("site", first).alias("site"))
+        .drop("group_key")
+    )
+
+
+@stored_result
+def _cuts(docs: DataFrame, min_sites: int, site: str, copies: Similarity | None) -> DataFrame:
+    """The positions of the lines that each document loses. Lines are shuffled as hashes only."""
     lines = materialize(hashed_lines(docs, site))
     doomed = lookup(lines, widespread_lines(lines, min_sites), ["line"], "left_semi")
+    if copies:
+        # Counting copies once can only lower a line's spread, so no other line needs a recount.
+        suspects = materialize(doomed)
+        confirmed = widespread_lines(_votes(docs, suspects, copies), min_sites)
+        doomed = lookup(suspects, confirmed, ["line"], "left_semi")
     return doomed.groupBy(*DOCUMENT_KEY).agg(F.collect_set("at").alias("cuts"))
 
 
-def _cleaned(docs: DataFrame, min_sites: int, site: str) -> DataFrame:
+def _cleaned(
+    docs: DataFrame, min_sites: int, site: str, copies: Similarity | None = None
+) -> DataFrame:
     def uncut(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cuts")
         return F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
 
     rest = let(_lines("doc.text"), uncut)
-    return with_findings(docs, _cuts(docs, min_sites, site)).select(
+    return with_findings(docs, _cuts(docs, min_sites, site, copies)).select(
         "doc",
         "doc_id",
         F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long").alias("lines_removed"),

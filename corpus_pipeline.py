@@ -15,6 +15,9 @@ from cauris.sources.scratch import materialize, stored_result
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Copies edited too much to be near duplicates still share many lines with their original.
+_MOSTLY_THE_SAME = near_dedup.Similarity(threshold=0.5, band_rows=3)
+
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Send texts to Python 1 MB at a time, unless the session chose a size of its own.
@@ -34,9 +37,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that held nothing else.
 
-    Texts that came in null or empty stay as they are, and so do repeated rows.
+    Texts that are mostly the same count as one source, so a widely copied document keeps its own
+    lines. Texts that came in null or empty stay as they are, and so do repeated rows.
     """
-    return line_dedup.remove_boilerplate(docs, drop_emptied=True)
+    _use_small_batches(spark)
+    return line_dedup.remove_boilerplate(docs, drop_emptied=True, copies=_MOSTLY_THE_SAME)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

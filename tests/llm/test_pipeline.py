@@ -43,6 +43,37 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, make_corpus):
     assert tuples(tokens, "doc_id") == [(doc_id,) for doc_id in CLEAN]
 
 
+def test_one_whole_document_stays_of_copies_on_many_sites(spark, make_corpus):
+    def article(seed: int) -> str:
+        return "\n".join(prose(seed + line, 30) for line in range(6))
+
+    exact, near, mixed = article(1_000), article(2_000), article(3_000)
+    families = {
+        1_000: [exact] * 12,
+        2_000: [near, *(near.replace(word, "edited") for word in near.split()[::12])],
+        3_000: [mixed] * 6 + [f"{mixed}\nreposted {n}" for n in range(6)],
+    }
+    texts = CLEAN | {
+        first + n: text for first, family in families.items() for n, text in enumerate(family)
+    }
+    data = make_corpus(
+        documents=[
+            document(doc_id, f"Accept all cookies\n{text}", f"site {doc_id % 16}")
+            for doc_id, text in texts.items()
+        ]
+    )
+    cleaned = corpus_pipeline.remove_boilerplate(spark, read_table(spark, data, "documents"), data)
+    kept = corpus_pipeline.drop_near_duplicates(spark, materialize(cleaned), data)
+    assert dict(tuples(kept, "doc_id", "text")) == CLEAN | {1_000: exact, 2_000: near, 3_000: mixed}
+
+
+def test_heavily_edited_copies_take_no_lines_from_each_other(spark, make_corpus):
+    rows = [document(n, f"{prose(1, 90)}\n{prose(10 + n, 30)}", f"site {n}") for n in range(12)]
+    data = make_corpus(documents=rows)
+    cleaned = corpus_pipeline.remove_boilerplate(spark, read_table(spark, data, "documents"), data)
+    assert tuples(cleaned) == rows
+
+
 @pytest.mark.parametrize(
     "rows, kept",
     [(odd_documents(), [None, None, -8, 1, 2, 3, 4, 6, 7, 7, 10, 2**62]), ([], [])],
