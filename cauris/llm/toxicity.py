@@ -4,11 +4,14 @@ Labelled texts yield a lexicon: the words and word stems that lean towards toxic
 its log odds. A text's evidence is that of the lexicon words in its restored form, less a little for
 its length, since a long text meets any word by chance more easily. A logistic curve over the total
 and the strongest evidence gives the score. Without any such word, length changes nothing.
+
+So that harmless text cannot drown a toxic passage, a long text is also read through a sliding
+window of the usual length, and gets the highest score of the whole and of any window.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -48,13 +51,35 @@ class Lexicon:
 
     def features(self, restored: str) -> list[float]:
         """A constant, the logarithm of the text's total evidence, and its strongest evidence."""
-        words, total, strongest = Counter(_WORD.findall(restored)), 0.0, 0.0
-        beginnings, size = self._beginnings, _STEM_LETTERS.start
-        for word in [word for word in words if word[:size] in beginnings]:
-            if weight := max(self.weights.get(term, 0.0) for term in _terms([word])):
-                evidence = max(weight - math.log(len(words) / self.usual_words), 0.0)
-                total += evidence * min(words[word], _COUNTED_MENTIONS)
-                strongest = max(strongest, evidence)
+        return next(self.passages(restored))
+
+    def passages(self, restored: str) -> Iterator[list[float]]:
+        """The features of the whole text and, if it is long, of each window ending in a term."""
+        words = _WORD.findall(restored)
+        counts, beginnings, size = Counter(words), self._beginnings, _STEM_LETTERS.start
+        weights = {
+            word: weight
+            for word in counts
+            if word[:size] in beginnings
+            and (weight := max(self.weights.get(term, 0.0) for term in _terms([word])))
+        }
+        yield self._weighed({word: counts[word] for word in weights}, weights, len(counts))
+        if weights and len(counts) > self.usual_words:
+            window = deque()
+            for end in [at for at, word in enumerate(words) if word in weights]:
+                while window and end - window[0] >= self.usual_words:
+                    window.popleft()
+                window.append(end)
+                yield self._weighed(Counter(words[at] for at in window), weights, self.usual_words)
+
+    def _weighed(
+        self, mentions: Mapping[str, int], weights: Mapping[str, float], distinct_words: float
+    ) -> list[float]:
+        total, strongest = 0.0, 0.0
+        for word, count in mentions.items():
+            evidence = max(weights[word] - math.log(distinct_words / self.usual_words), 0.0)
+            total += evidence * min(count, _COUNTED_MENTIONS)
+            strongest = max(strongest, evidence)
         return [1.0, math.log1p(total), strongest]
 
 
@@ -95,13 +120,15 @@ def fit_toxicity(
 
 
 def toxic_chance(model: ToxicityModel, text: str = "text") -> Column:
-    """The chance that a whole text is toxic. Null and empty ones score like any harmless text."""
+    """The chance that a text is toxic anywhere. Null and empty ones score like harmless ones."""
+
+    def highest(restored: str) -> float:
+        return _logistic(np.array(list(model.lexicon.passages(restored))), model.coefficients).max()
 
     def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restore = Restorer(model.character_model).restore
         for texts in batches:
-            features = [model.lexicon.features(restore(one.as_py())) for one in texts]
-            yield pa.array(_logistic(np.reshape(features, (-1, 3)), model.coefficients))
+            yield pa.array([highest(restore(one.as_py())) for one in texts], pa.float64())
 
     return F.arrow_udf(score_all, "double")(readable_text(text))
 

@@ -11,7 +11,7 @@ from cauris.llm.corpus import TABLES
 from cauris.llm.deobfuscation import Restorer, fit_character_model, restore_texts
 from cauris.operators.reports import literal_table
 from tests.helpers import assert_same_rows, tuples
-from tests.llm.texts import document, odd_documents, read_rows, with_clashing_columns
+from tests.llm.texts import document, odd_documents, read_rows, with_clashing_columns, words
 
 INSULTS = "idiot stupid loser worthless moron".split()
 PLAIN = "you are a good person and we all see that this little book will be about coffee".split()
@@ -78,6 +78,16 @@ def test_disguised_insults_are_caught_at_the_end_of_any_text(docs, model):
     assert [score >= 0.7 for _, score in scores] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_thousands_of_distinct_words_do_not_hide_insults(docs, model):
+    # Words that begin like an insult count as one in a text of any length.
+    stems = tuple(insult[:4] for insult in INSULTS)
+    harmless = [word for word in words(1, 20_000) if not word.startswith(stems)]
+    clean = [" ".join(harmless[:count]) for count in (250, 2_000, 20_000)]
+    toxic = [f"{text} you {insult}" for text in clean for insult in ("stupid idiot", "moron")]
+    scores = tuples(toxicity.score_toxicity(docs(*toxic, *clean), model))
+    assert [score >= 0.7 for _, score in scores] == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_clean_rows_stay_with_all_their_columns(spark, model):
     def table(rows: list[tuple]):
         return with_clashing_columns(literal_table(spark, rows, TABLES["documents"]))
