@@ -3,8 +3,10 @@
 import math
 import string
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,38 @@ KNOWN_SHAPES = {
 }
 ENTROPY_KIND = "entropy"
 
+# Shorter words repeat as few characters as random keys do, so entropy cannot tell them apart.
+_SHORTEST_KEY = 16
+_MISS_RATE = 0.001
+_SIMULATED_KEYS = 20_000
+
+# The words and numbers of an identifier are longer than what a random key falls into.
+_PIECE = r"[A-Z]?[a-z]++|[A-Z]+(?![a-z])|[0-9]++"
+_MIN_WORD_CHARS = 3
+_PRONOUNCEABLE = r"(?i)^(?=.*[aeiouy])(?!.*[^aeiouy]{5})[a-z]{3}"
+_MIN_PRONOUNCEABLE_SHARE = 2 / 3
+
 
 class CharacterClass(NamedTuple):
     """An alphabet that keys are written in, and the bits per character that make a window random.
 
     A window of 20 characters cannot exceed 4.3 bits. Random ones average 3.3 in hexadecimal, 3.8
-    in digits with letters of one case, and 4.0 in base 64.
+    in digits with letters of one case, and 4.0 in base 64. Short keys often fall under
+    `min_bits`; `chance_floors` says how far. `radix` is the number of characters that one key draws
+    from, if not the whole alphabet.
     """
 
     alphabet: str
     min_bits: float
     window: int = 20
+    radix: int | None = None
 
 
 CHARACTER_CLASSES = (
-    CharacterClass(string.ascii_letters + string.digits + "+/_-", 3.9),
+    CharacterClass(string.ascii_letters + string.digits + "+/_-", 3.9, radix=62),
     CharacterClass(string.ascii_uppercase + string.digits, 3.5),
     CharacterClass(string.ascii_lowercase + string.digits, 3.7),
-    CharacterClass(string.hexdigits, 3.0),
+    CharacterClass(string.hexdigits, 3.0, radix=16),
 )
 
 
@@ -72,8 +88,9 @@ def find_secrets(
     """For each row, doc_id and its `spans`, ordered by start and then by kind.
 
     Matches of `KNOWN_SHAPES` are always reported. A span of the kind "entropy" is added for each
-    run of a character class that mixes letters and digits, has a window of enough entropy, is not
-    allowed, and overlaps no span found before it.
+    run of a character class that has a letter and enough entropy, is not allowed, and overlaps no
+    span found before it. Enough is what nearly all random keys of its length reach, from 16
+    characters on. A run that reads as words needs a digit and a window of `min_bits` instead.
 
     Rows are scanned whole and on their own, without a shuffle. A null or empty text has no spans,
     repeated rows and null ids are answered like any others, and other columns are ignored.
@@ -134,24 +151,90 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - let(symbols, least_total) / window
 
 
+@cache
+def chance_floors(characters: CharacterClass) -> tuple[float, ...]:
+    """The peak entropy that 999 in 1,000 random keys reach, for lengths from 1 to four windows.
+
+    A key shorter than the window is measured whole. The seed is fixed, so every run agrees.
+    """
+    window, radix = characters.window, characters.radix or len(characters.alphabet)
+    symbols = np.random.RandomState(0).randint(radix, size=(4 * window, _SIMULATED_KEYS))
+    steps = np.diff([count * math.log2(count or 1) for count in range(window + 1)])
+    keys, counts = np.arange(_SIMULATED_KEYS), np.zeros((_SIMULATED_KEYS, radix), np.int32)
+    total, peak, floors = 0.0, 0.0, []
+    for at, entering in enumerate(symbols):
+        if at >= window:
+            counts[keys, symbols[at - window]] -= 1
+            total -= steps[counts[keys, symbols[at - window]]]
+        total += steps[counts[keys, entering]]
+        counts[keys, entering] += 1
+        width = min(at + 1, window)
+        peak = np.maximum(math.log2(width) - total / width, peak if at >= window else 0.0)
+        # Rounded down, as many keys lie exactly on the quantile.
+        floors.append(math.floor(np.quantile(peak, _MISS_RATE) * 1000 - 0.5) / 1000)
+    return tuple(floors)
+
+
+def _whole_entropy(value: Column) -> Column:
+    def add(total: Column, letter: Column) -> Column:
+        return total + F.log2(size / (size - F.length(F.replace(value, letter))))
+
+    size = F.length(value)
+    return F.aggregate(F.regexp_extract_all(value, F.lit("."), 0), F.lit(0.0), add) / size
+
+
+def _reads_as_words(value: Column) -> Column:
+    """Whether a run falls into long pieces that are few, set apart by signs, or pronounceable."""
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(value, F.lit(pattern))
+
+    pieces = F.regexp_extract_all(value, F.lit(_PIECE), 0)
+    spoken = F.array_join(F.filter(pieces, lambda piece: piece.rlike(_PRONOUNCEABLE)), "")
+    return (count("[A-Za-z0-9]") >= _MIN_WORD_CHARS * F.size(pieces)) & (
+        (F.size(pieces) <= 2)
+        | value.rlike("[^A-Za-z0-9]")
+        | (F.length(spoken) >= _MIN_PRONOUNCEABLE_SHARE * count("[A-Za-z]"))
+    )
+
+
 def _known(text: Column, kind: str, pattern: str, required: str) -> Column:
     matches = F.filter(spans.find(text, pattern), lambda one: one["value"].rlike(required))
     return F.transform(matches, lambda one: spans.span(one, kind))
 
 
 def _candidate_pattern(*classes: CharacterClass) -> str:
-    """Matches each whole run of the classes' characters that fills a window and holds a digit."""
+    """Matches each whole run of the classes' characters that is long and not one plain word."""
     alphabet = sorted({one for characters in classes for one in characters.alphabet})
     member = "[" + "".join(f"\\x{{{ord(one):x}}}" for one in alphabet) + "]"
-    window = min(characters.window for characters in classes)
-    return f"(?<!{member})(?={member}{{{window}}})(?={member}*?[0-9]){member}++"
+    shortest = min(_SHORTEST_KEY, *(characters.window for characters in classes))
+    one_word = f"(?:[A-Z]?[a-z]++|[A-Z]++)(?!{member})"
+    return f"(?<!{member})(?={member}{{{shortest}}})(?!{one_word}){member}++"
 
 
 def _random_runs(text: Column, characters: CharacterClass, allowed: AllowList) -> Column:
+    floors = [min(floor, characters.min_bits) for floor in chance_floors(characters)]
+
     def is_secret(match: Column) -> Column:
-        value = match["value"]
+        value, size = match["value"], F.length(match["value"])
+        fills_window = size >= characters.window
+        floor = F.element_at(F.lit(floors), F.least(size, F.lit(len(floors))))
+        needed = F.when(~_reads_as_words(value), floor).when(
+            fills_window & value.rlike("[0-9]"), characters.min_bits
+        )
+        bits = F.when(fills_window, peak_entropy(value, characters))
         is_candidate = value.rlike("[A-Za-z]") & ~allowed.allows(match)
-        return is_candidate & (peak_entropy(value, characters) >= characters.min_bits)
+        return is_candidate & (needed <= bits.otherwise(_whole_entropy(value)))
+
+    def in_context(found: Column) -> Column:
+        """A long label is a run itself, and must not be missing from the text before its value."""
+
+        def before(one: Column, at: Column) -> Column:
+            previous = F.get(found, at - 1)
+            adjoins = one["start"] - previous["end"] == F.length(one["before"])
+            return F.concat_ws("", F.when(adjoins, previous["value"]), one["before"])
+
+        return F.transform(found, lambda one, at: one.withField("before", before(one, at)))
 
-    runs = spans.find(text, _candidate_pattern(characters))
+    runs = let(spans.find(text, _candidate_pattern(characters)), in_context)
     return F.transform(F.filter(runs, is_secret), lambda one: spans.span(one, ENTROPY_KIND))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -91,6 +92,32 @@ def test_entropy_adds_random_strings_but_not_words_or_allowed_ones(docs):
     assert found_texts(found, list(expected)) == list(expected.values())
 
 
+def test_short_keys_and_keys_without_digits_are_found(docs):
+    # Keys made up for the test, 300 of each alphabet and length.
+    alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits]
+    least_recall = {(alphabet, length): 0.97 for alphabet in alphabets for length in (20, 24, 32)}
+    least_recall |= {(alphabets[0], 16): 0.95, (string.ascii_letters, 24): 0.85}
+    draw = random.Random(3)
+    shapes = [shape for shape in least_recall for _ in range(300)]
+    keys = ["".join(draw.choices(alphabet, k=length)) for alphabet, length in shapes]
+    found = zip(shapes, keys, found_texts(find_secrets(docs(*keys)), keys))
+    hits = Counter(shape for shape, key, spans in found if spans == [("entropy", key)])
+    assert [shape for shape, least in least_recall.items() if hits[shape] < 300 * least] == []
+
+
+def test_long_words_and_identifiers_are_not_keys(docs):
+    texts = [
+        "uncopyrightables Geschwindigkeitsbegrenzung AbstractSingletonProxyFactoryBean",
+        "annual-report-2024-summary MAX_RETRIES_PER_REQUEST_2 docs/getting-started/install",
+    ]
+    assert found_texts(find_secrets(docs(*texts)), texts) == [[], []]
+
+
+def test_a_long_label_still_allows_its_value(docs):
+    texts = [f"release-archive-checksum: {RANDOM_KEY}"]
+    assert found_texts(find_secrets(docs(*texts)), texts) == [[]]
+
+
 def test_the_allow_list_is_the_callers_to_choose(docs):
     texts = [f"public {RANDOM_KEY}", f"checksum: {RANDOM_KEY}"]
     found = find_secrets(docs(*texts), allowed=AllowList(values=[], contexts=["public $"]))
