@@ -4,6 +4,9 @@ Both sides are reduced to templates: "Ana walks 3 km to school" and "Omar walks
 school" both become "<name> walks <number> <unit> to school". Windows of the templates are joined
 by hash. The windows that align a document with an item count only if their slots are filled
 consistently, each value of the item by one value of the document and the other way round.
+
+A text with a name or number of several tokens, like "Mary Jane" or "twenty-five", is read a second
+time with each as one slot. The first reading stays, as it does not depend on capitals.
 """
 
 from collections.abc import Sequence
@@ -27,8 +30,19 @@ UNITS = """mm cm km meter meters metre metres kilometer kilometers kilometre kil
     minutes hour hours day days week weeks month months year years mph kph degree degrees percent
     cent cents dollar dollars euro euros % ° $ € £ ¥""".split()
 
+_LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
+_NUMERAL = r"[0-9]++(?:[.,][0-9]++)*+"
+
 # A number, a word, or a single sign: a unit symbol, or a character of a script without spaces.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]++|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥぀-鿿]"
+_TOKEN = f"{_LETTER}++|{_NUMERAL}|[%°$€£¥぀-鿿]"
+
+# The tokens of one name or number, once each `_GAP` of spacing and dashes is a single space.
+_GAP = r"[\s\h\p{Pd}]{2,}+|[\s\h\p{Pd}&&[^ ]]"
+_NUMBER_PART = f"(?:{_NUMERAL}|(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER}))"
+_NOT_A_NAME = f"(?i:{'|'.join(filter(str.isalpha, NUMBER_WORDS + UNITS))})(?!{_LETTER})"
+_NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_NOT_A_NAME}){_LETTER}++"
+_AND = "(?i:(?<=hundred|thousand|million|billion) and)"
+_RUN = f"{_NAME_PART}(?: {_NAME_PART})++|{_NUMBER_PART}(?:{_AND}? {_NUMBER_PART})++"
 
 # The Bloom filter in front of the join has at most 2^19 rows of 64 bits, whatever the benchmark.
 _FILTER_ROW_BITS = 19
@@ -56,20 +70,26 @@ def with_template(texts: DataFrame) -> DataFrame:
     """Replace `text` by its tokens in lower case, `words`, and their canonical form, `template`.
 
     Punctuation and spacing are ignored. Any capitalised word may be a name, also at the start of a
-    sentence, so that a token's form never depends on where the passage was pasted.
+    sentence, so that a token's form never depends on where the passage was pasted. A text with runs
+    of name or number tokens gives a second row, of `reading` 1, in which each run is one token.
     """
 
     def canonical(token: Column, word: Column) -> Column:
         is_numeral = (word >= "0") & (word < ":")
         return (
-            F.when(is_numeral | word.isin(NUMBER_WORDS), NUMBER)
+            F.when(is_numeral | F.substring_index(word, " ", 1).isin(NUMBER_WORDS), NUMBER)
             .when(word.isin(UNITS), UNIT)
             .when((token != word) & token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
             .otherwise(word)
         )
 
+    spaced = F.regexp_replace(text_or_empty(), _GAP, " ")
+    readings = F.array(
+        F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0),
+        F.regexp_extract_all(spaced, F.lit(f"{_RUN}|{_TOKEN}"), 0),
+    )
     return (
-        texts.withColumn("tokens", F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0))
+        texts.select("*", F.posexplode(F.array_distinct(readings)).alias("reading", "tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "words", canonical))
         .drop("text", "tokens")
@@ -80,28 +100,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap())
     """One row per document and leaked item: item_id, matched_tokens, refilled_slots, coverage.
 
     `benchmark` has item_id and text. Items with the same text count as one, under the least id.
+    Of an item's two readings, the better covered one gives the figures.
     """
     items = materialize(_item_windows(benchmark, rule))
     widths = [row[0] for row in items.select(F.size("expected")).distinct().collect()]
     texts = with_template(docs.select(*document_key(), "text"))
     keys = F.explode(F.array("words_key", "template_key"))
     windows = _screened(_windows(texts, widths or [rule.window]).withColumn("key", keys), items)
-    hits = windows.select(*DOCUMENT_KEY, "start", "key", _in_window("words")).join(items, "key")
+    windows = windows.select(*DOCUMENT_KEY, "reading", "start", "key", _in_window("words"))
+    hits = windows.join(items, "key")
 
     def compared(found: Column, at: Column) -> Column:
+        place = F.col("item_start") + at
+        # A run at either end of the item may have taken in words of the text around it.
+        is_open = place.isin(F.lit(1), F.col("item.tokens")) & found.contains(" ")
         return F.struct(
-            (F.col("item_start") + at).alias("at"),
+            place.alias("at"),
             F.col("expected")[at].alias("expected"),
             found.alias("found"),
-            _is_slot(F.col("template")[at]).alias("is_slot"),
+            (_is_slot(F.col("template")[at]) & ~is_open).alias("is_slot"),
             (F.col("words") == F.col("expected")).alias("is_verbatim"),
         )
 
     pair = [*DOCUMENT_KEY, "item"]
     shift = (F.col("start") - F.col("item_start")).alias("shift")
+    each_token = F.explode(F.transform("words", compared)).alias("token")
     alignments = (
-        hits.select(*pair, shift, F.explode(F.transform("words", compared)).alias("token"))
-        .groupBy(*pair, "shift")
+        hits.select(*pair, "reading", shift, each_token)
+        .groupBy(*pair, "reading", "shift")
         .agg(F.collect_set("token").alias("tokens"))
     )
     verbatim = F.filter("tokens", lambda token: token["is_verbatim"])
@@ -109,6 +135,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap())
     counting = F.when(is_consistent, F.col("tokens")).otherwise(verbatim)
     covered = F.size(F.collect_set("at"))
     repeated = F.size(F.collect_set(F.when(F.col("expected") == F.col("found"), F.col("at"))))
+    figures = F.struct("coverage", "matched_tokens", "refilled_slots")
     return (
         alignments.select(*pair, F.inline(counting))
         .groupBy(*pair)
@@ -120,7 +147,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap())
         .where(
             (F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage)
         )
-        .select(*DOCUMENT_KEY, "item.item_id", "matched_tokens", "refilled_slots", "coverage")
+        .groupBy(*DOCUMENT_KEY, "item.item_id", "item.key")
+        .agg(F.max(figures).alias("best"))
+        .select("*", "best.*")
+        .select(*DOCUMENT_KEY, "item_id", "matched_tokens", "refilled_slots", "coverage")
     )
 
 
@@ -182,7 +212,8 @@ def _in_window(column: str) -> Column:
 def _item_windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     """Each window under the hash of its words and, with enough anchors, that of its template."""
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    item = F.struct("item_id", F.xxhash64("words").alias("key"), F.size("words").alias("tokens"))
+    key = F.xxhash64(F.array_join("words", " ")).alias("key")
+    item = F.struct("item_id", key, F.size("words").alias("tokens"))
     items = with_template(distinct).where(F.size("words") >= rule.min_item_tokens)
     windows = _windows(
         items.withColumn("item", item), [F.least(F.size("words"), F.lit(rule.window))]

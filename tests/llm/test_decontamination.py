@@ -18,6 +18,10 @@ QUESTION = (
 ITEM = QUESTION.format("Ana", 3, "km", "Ben", 2, "km", "Ana", "Ana", "Ben", 5)
 REFILLED = QUESTION.format("Li", "ten", "miles", "Omar", 4.5, "miles", "Li", "Li", "Omar", "1,200")
 MUDDLED = QUESTION.format("Li", 7, "miles", "Omar", 4, "kg", "Eve", "Kim", "Sam", 9)
+MARY, JEAN = "Mary Jane", "Jean-Luc Diop"
+LENGTHENED = QUESTION.format(
+    MARY, "twenty-five", "km", JEAN, "one hundred and two", "km", MARY, MARY, JEAN, "2 thousand"
+)
 
 
 @pytest.fixture
@@ -53,6 +57,22 @@ def test_a_refilled_question_reports_its_slots_and_runs_no_python(docs, benchmar
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(leaks))
 
 
+def test_slots_may_be_refilled_with_several_tokens(docs, benchmark):
+    names = QUESTION.format(MARY, 3, "km", JEAN, 2, "km", MARY, MARY, JEAN, 5)
+    muddled = QUESTION.format(MARY, 7, "miles", JEAN, 4, "kg", "Eve Ba", "Kim Sy", "Sam Lo", 9)
+    texts = docs(names, LENGTHENED, f"{prose(1, 20_000).title()}\n{LENGTHENED}", muddled)
+    leaks = decontamination.find_leaks(texts, benchmark)
+    figures = tuples(leaks, "doc_id", "item_id", "matched_tokens", "refilled_slots", "coverage")
+    assert figures == [(0, 7, 21, 5, 1.0), (1, 7, 18, 8, 1.0), (2, 7, 18, 8, 1.0)]
+
+
+def test_an_item_with_slots_of_several_tokens_is_reported_once(spark, docs):
+    items = literal_table(spark, [(1, LENGTHENED)], TABLES["benchmark"])
+    leaks = decontamination.find_leaks(docs(ITEM, LENGTHENED, LENGTHENED.lower()), items)
+    figures = tuples(leaks, "doc_id", "matched_tokens", "refilled_slots", "coverage")
+    assert figures == [(0, 18, 8, 1.0), (1, 38, 0, 1.0), (2, 38, 0, 1.0)]
+
+
 def test_clean_rows_stay_with_all_their_columns(spark, benchmark, as_if_large):
     def table(rows: list[tuple]):
         return with_clashing_columns(literal_table(spark, rows, TABLES["documents"]))
