@@ -12,15 +12,19 @@ from cauris.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, native: bool = False) -> DataFrame:
     """From two columns of linked node numbers to (node, root), the least node that each reaches.
 
     Roots get no row of their own. Every pass hooks each node to its least neighbour, halves the
     paths, and contracts each batch of links by union-find. Links never multiply, no component is
     gathered anywhere, and the passes needed grow with the logarithm of the longest chain.
+
+    With `native`, hooking and halving do all the work, which takes more passes but no Python.
     """
     while True:
-        forest = materialize(links.mapInArrow(_union_find, "node long, root long"))
+        forest = materialize(
+            _downward(links) if native else links.mapInArrow(_union_find, "node long, root long")
+        )
         ends = forest.unionByName(forest.select(F.col("root").alias("node")), True)
         parents = materialize(
             ends.groupBy("node")
@@ -38,6 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def _downward(links: DataFrame) -> DataFrame:
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
+    return links.select(*ends).where(F.col("node") != F.col("root")).distinct()
+
+
 def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parent: dict[int, int] = {}

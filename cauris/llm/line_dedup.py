@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cauris.llm.arrays import let
 from cauris.llm.corpus import DOCUMENT_KEY, document_key, with_findings
-from cauris.llm.near_dedup import Similarity, group_near_duplicates
+from cauris.llm.near_dedup import Similarity, group_texts_natively
 from cauris.operators.joins import lookup
 from cauris.sources.scratch import materialize, stored_result
 
@@ -103,13 +103,11 @@ def _votes(docs: DataFrame, lines: DataFrame, copies: Similarity) -> DataFrame:
     Only the documents that hold one of the lines are compared.
     """
     sited = lines.where(F.col("site") != "")
-    holders = sited.select(*DOCUMENT_KEY).distinct()
-    texts = docs.select(*document_key(), "text")
-    voters = lookup(texts, holders, DOCUMENT_KEY, "left_semi", match_nulls=True)
-    groups = group_near_duplicates(voters, copies).select(*DOCUMENT_KEY, "group_key").distinct()
+    holders = sited.select("text_key").distinct()
+    voters = lookup(docs.select(*document_key(), "text"), holders, ["text_key"], "left_semi")
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "site")
     return (
-        lookup(sited, groups, DOCUMENT_KEY, match_nulls=True)
+        lookup(sited, group_texts_natively(voters, copies), ["text_key"])
         .groupBy("line", "group_key")
         .agg(F.min_by("site", first).alias("site"))
         .drop("group_key")

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from cauris.llm import minhash
+from cauris.llm.arrays import let
 from cauris.llm.batches import list_array, pieces
 from cauris.llm.components import connected_components
 from cauris.llm.corpus import DOCUMENT_KEY, document_key, text_or_empty, with_findings
@@ -132,25 +134,49 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     return judged.where(F.col("stays").isNull()).unionByName(repeated).select("doc.*")
 
 
-def _forest(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """(node, root) under every true link between nodes that share a bucket."""
+@stored_result
+def group_texts_natively(texts: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """From (text_key, text) to one (text_key, group_key) for each distinct text that has words.
+
+    The groups and the miss rate are those of `group_near_duplicates`. Signatures are plain MinHash,
+    which costs more than SuperMinHash but lets every step run without Python on the executors.
+    """
+    shingles = minhash.shingle_set(text_or_empty(), rule.shingle_words)
+    held = texts.select("text_key", F.explode(shingles).alias("shingle"))
+    banded = minhash.band_keys(held, "text_key", rule.bands, rule.band_rows)
+    nodes = materialize(banded.withColumn("node", F.monotonically_increasing_id()))
+    forest = _forest(nodes, texts, rule, native=True)
+    return _with_group(nodes, forest, "text_key").withColumnRenamed("group", "group_key")
+
+
+def _forest(
+    nodes: DataFrame, texts: DataFrame, rule: Similarity, native: bool = False
+) -> DataFrame:
+    """(node, root) under every true link between nodes that share a bucket.
+
+    With `native`, the texts to compare are stored as shingle sets, and Spark compares those itself.
+    """
     followers = _followers(nodes)
     star = materialize(followers.select("node", F.col("pivot").alias("other")).distinct())
     involved = star.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     wanted = nodes.join(involved, "node").select("text_key", "node")
-    node_texts = materialize(
+    compared = (
         lookup(texts, wanted, ["text_key"], "inner").select("node", "text").dropDuplicates(["node"])
     )
-    forest = connected_components(_verified(star, node_texts, rule))
+    if native:
+        shingles = minhash.shingle_set(F.col("text"), rule.shingle_words)
+        compared = compared.select("node", shingles.alias("shingles"))
+    node_texts = materialize(compared)
+    forest = connected_components(_verified(star, node_texts, rule, native), native)
 
     placed = materialize(_with_group(followers, forest, "bucket", "node"))
     divided = materialize(_in_several_groups(placed, "bucket"))
     if divided.isEmpty():
         return forest
     unsettled = placed.join(divided, "bucket").select("node", "group").distinct()
-    possible = _possible_links(node_texts.join(unsettled, "node"), rule)
-    more = _verified(possible, node_texts, rule)
-    return forest if more.isEmpty() else connected_components(forest.union(more))
+    possible = _possible_links(node_texts.join(unsettled, "node"), rule, native)
+    more = _verified(possible, node_texts, rule, native)
+    return forest if more.isEmpty() else connected_components(forest.union(more), native)
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
@@ -180,7 +206,7 @@ def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     return counted.where("divided").drop("divided")
 
 
-def _possible_links(unsettled: DataFrame, rule: Similarity) -> DataFrame:
+def _possible_links(unsettled: DataFrame, rule: Similarity, native: bool = False) -> DataFrame:
     """The pairs of nodes from different groups that a positional prefix filter cannot rule out.
 
     A node's shingles that other groups hold too are ranked from the commonest down. If the rarest
@@ -188,11 +214,13 @@ def _possible_links(unsettled: DataFrame, rule: Similarity) -> DataFrame:
     passage therefore drop out without being paired. A shingle's largest group never probes, and
     the others test the bound once per distinct size and rank, not once per node.
     """
-    sets = unsettled.select("node", "group", "text").mapInArrow(
-        partial(_list_shingles, rule=rule), "node long, group long, shingles array<long>"
-    )
+    sets = unsettled
+    if not native:
+        listed = "node long, group long, shingles array<long>"
+        texts = unsettled.select("node", "group", "text")
+        sets = materialize(texts.mapInArrow(partial(_list_shingles, rule=rule), listed))
     size = F.size("shingles").cast("long").alias("size")
-    held = materialize(sets).select("node", "group", size, F.explode("shingles").alias("shingle"))
+    held = sets.select("node", "group", size, F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     prefixes = materialize(
         held.join(materialize(_in_several_groups(held, "shingle")), "shingle")
@@ -221,12 +249,20 @@ def _possible_links(unsettled: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, node_texts: DataFrame, rule: Similarity) -> DataFrame:
+def _verified(
+    pairs: DataFrame, node_texts: DataFrame, rule: Similarity, native: bool = False
+) -> DataFrame:
     """The pairs (node, other) whose full shingle sets reach the threshold.
 
     They are stored before union-find reads them. A task that ran both steps would need two Python
     workers at once, and its executor would keep both, with their memory, for all later jobs.
     """
+    if native:
+        both = pairs.join(node_texts, "node").join(node_texts.toDF("other", "others"), "other")
+        sizes = F.size("shingles").cast("long") + F.size("others")
+        overlap = F.size(F.array_intersect("shingles", "others")).cast("long")
+        similar = let(overlap, lambda shared: rule.reached(shared, sizes - shared))
+        return materialize(both.where(similar).select("node", "other"))
     both = pairs.join(node_texts, "node").join(node_texts.toDF("other", "other_text"), "other")
     return materialize(both.mapInArrow(partial(_keep_similar, rule=rule), "node long, other long"))
 

@@ -40,7 +40,6 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Texts that are mostly the same count as one source, so a widely copied document keeps its own
     lines. Texts that came in null or empty stay as they are, and so do repeated rows.
     """
-    _use_small_batches(spark)
     return line_dedup.remove_boilerplate(docs, drop_emptied=True, copies=_MOSTLY_THE_SAME)
 
 

@@ -1,11 +1,14 @@
 """The five stages in a row. The insults and the benchmark item are made up for the test."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from cauris.llm.corpus import read_table
 from cauris.sources.scratch import materialize
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 from tests.llm.texts import document, odd_documents, prose, with_clashing_columns
 
 ITEM = prose(900, 20)
@@ -74,6 +77,22 @@ def test_heavily_edited_copies_take_no_lines_from_each_other(spark, make_corpus)
     assert tuples(cleaned) == rows
 
 
+def test_boilerplate_is_removed_without_python_on_the_executors(spark, make_corpus, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    texts = [*(prose(n) for n in range(12)), *(f"{prose(50)}\ncopy {n}" for n in range(12))]
+    rows = [document(n, f"menu\n{text}", f"site {n}") for n, text in enumerate(texts)]
+    data = make_corpus(documents=rows)
+    cleaned = corpus_pipeline.remove_boilerplate(spark, read_table(spark, data, "documents"), data)
+    assert tuples(materialize(cleaned), "doc_id", "text") == list(enumerate(texts))
+    assert not re.search("InArrow|InPandas|EvalPython", "".join(plans))
+
+
 @pytest.mark.parametrize(
     "rows, kept",
     [(odd_documents(), [None, None, -8, 1, 2, 3, 4, 6, 7, 7, 10, 2**62]), ([], [])],
