@@ -85,3 +85,9 @@ def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, from the files behind them. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from, which no join inflates. It runs no job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))

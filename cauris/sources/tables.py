@@ -32,6 +32,7 @@ from cauris.functions.clock import utc_date
 from cauris.operators.skew import row_scatter
 from cauris.operators.spread import is_small, spread
 from cauris.sources.drafts import DraftingFolder
+from cauris.sources.scratch import source_bytes
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,8 @@ _DATA, _STATE, _FOLLOWERS, _PERIOD = "_data", "_STATE", "_followers", "period"
 _UNDATED = date(9999, 12, 1)
 _MOST_PARTS_PER_PERIOD = 48
 _REMEMBERED_LABELS = 10_000
+_MOST_GATHERED_BYTES = 10 * 2**20
+_OPEN_FILES, _MOST_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "64"
 
 
 class _State(NamedTuple):
@@ -287,9 +290,14 @@ class StoredTable:
             raise ValueError(f"{self.name} holds {expected}, not {rows.schema.simpleString()}")
         if not state.date_column:
             return rows.write
+        dated = rows.select("*", self._period(state))
+        if state.grain == "month" and source_bytes(rows) > _MOST_GATHERED_BYTES:
+            # Months are few, so each task keeps a file open for each, and no row is shuffled or
+            # sorted. The setting stays, as other tables may be being written at the same time.
+            self.spark.conf.set(_OPEN_FILES, self.spark.conf.get(_OPEN_FILES, _MOST_OPEN_FILES))
+            return dated.write.partitionBy(_PERIOD)
         # Rebalancing gathers each period into few files and splits a period that is large, but it
         # would leave all the periods of a small write to one task.
-        dated = rows.select("*", self._period(state))
         by_period = spread(dated, _PERIOD) if is_small(rows) else dated.hint("rebalance", _PERIOD)
         return by_period.write.partitionBy(_PERIOD)
 

@@ -1,7 +1,7 @@
 """Upserts into a partitioned table of one row per key, rewriting only the partitions touched.
 
-The changes are brought to the stored rows by `lookup`, so those stay where they are for as long as
-the keys of one increment fit a broadcast.
+Changes are found by comparing keys and versions alone, and new keys are appended. The stored rows
+therefore stay where they are for as long as the keys of those that are replaced fit a broadcast.
 """
 
 from collections.abc import Sequence
@@ -38,7 +38,8 @@ def merge_newer(
     """Insert the candidates with new keys, and apply those whose `version` beats the stored one.
 
     Returns the merged table with each row's `action`: 'inserted', 'updated' or 'kept'. Only a
-    strictly greater version wins, so merging the same candidates again changes nothing.
+    strictly greater version wins, so merging the same candidates again changes nothing. Updates
+    and inserts take effect in one write each, and after a stop a rerun does what is left.
     """
     keys, day = list(keys), table.date_column
     candidates = materialize(candidates)
@@ -54,10 +55,16 @@ def merge_newer(
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
         .drop("_version")
     )
+    updates = changes.where(F.col("action") == "updated")
     old_and_new_day = F.explode(F.array(day, F.coalesce("_day", day))).alias(day)
-    periods = table.periods_of(changes.select(old_and_new_day))
-    overwrite_rows(table, changes.select(*candidates.columns), keys, periods=periods)
+    periods = table.periods_of(updates.select(old_and_new_day))
+    overwrite_rows(table, updates.select(*candidates.columns), keys, periods=periods)
 
-    merged = table.read()
-    labelled = lookup(merged, changes.select(*keys, "action"), keys)
-    return labelled.select(*merged.columns, F.coalesce("action", F.lit("kept")).alias("action"))
+    known = table.read()
+    labelled = lookup(known, updates.select(*keys, "action"), keys)
+    merged = labelled.select(*known.columns, F.coalesce("action", F.lit("kept")).alias("action"))
+    inserts = changes.where(F.col("action") == "inserted").select(*known.columns)
+    if inserts.isEmpty():
+        return merged
+    inserted = table.written(table.append(inserts))
+    return merged.unionByName(inserted.withColumn("action", F.lit("inserted")))

@@ -21,7 +21,7 @@ from cauris.sources.scratch import materialize, new_folder, temporary_results
 from cauris.sources.tables import StoredTable
 from cauris.sources.upserts import merge_newer
 from cauris.sources.warehouse import Warehouse
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 from tests.rows import day, payload, transfer
 
 JANUARY, FEBRUARY, MARCH = day("2024-01-01"), day("2024-02-01"), day("2024-03-01")
@@ -171,6 +171,33 @@ def test_a_merge_moves_a_row_out_of_its_old_partition(table, things):
     assert tuples(again, "action") == [("kept",)] * 3
 
 
+def test_many_new_keys_neither_shuffle_nor_rewrite_the_stored_rows(spark, table, things):
+    table.replace(things(("old", JANUARY, 1), ("stale", MARCH, 1)), by="on")
+    untouched = set(table.read([JANUARY]).inputFiles())
+    new = [(f"new {number:03d}", JANUARY, 1) for number in range(200)]
+    few_keys = {settings.BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, few_keys):
+        merged = merge_newer(table, things(*new, ("stale", MARCH, 2)), ["id"], ["version"])
+        assert "Exchange hashpartitioning" not in physical_plan(merged)
+    assert tuples(merged) == [
+        *((*row, "inserted") for row in new),
+        ("old", JANUARY, 1, "kept"),
+        ("stale", MARCH, 2, "updated"),
+    ]
+    assert tuples(table.read()) == tuples(merged.drop("action"))
+    assert untouched < set(table.read([JANUARY]).inputFiles())
+
+
+@pytest.mark.parametrize("nth", [1, 2])
+def test_a_stopped_merge_is_completed_by_a_rerun(table, things, stopping_at, nth):
+    table.replace(things(("a", JANUARY, 1)), by="on")
+    candidates = things(("a", MARCH, 2), ("b", JANUARY, 1))
+    with stopping_at(nth, after=True):
+        merge_newer(table, candidates, ["id"], ["version"])
+    merge_newer(table, candidates, ["id"], ["version"])
+    assert tuples(table.read()) == tuples(candidates)
+
+
 def test_the_catalog_follows_the_newest_version_of_a_published_table(spark, tmp_path, things):
     warehouse = Warehouse(spark, str(tmp_path / "some place"))
     with session_settings(spark, {settings.DATABASE: "reporting"}):
