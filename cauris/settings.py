@@ -70,6 +70,11 @@ def database(spark: SparkSession) -> str | None:
     return spark.conf.get(DATABASE, None)
 
 
+def table_codec(spark: SparkSession) -> str:
+    """The compression of stored tables: Zstandard, unless the session chose one of its own."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -31,6 +31,7 @@ from cauris.errors import DataError
 from cauris.functions.clock import utc_date
 from cauris.operators.skew import row_scatter
 from cauris.operators.spread import is_small, spread
+from cauris.settings import table_codec
 from cauris.sources.drafts import DraftingFolder
 from cauris.sources.scratch import source_bytes
 
@@ -317,7 +318,7 @@ class StoredTable:
         with self.folder.drafting() as draft:
             added = []
             if writer:
-                writer.parquet(f"{self.folder.path}/{draft}")
+                writer.parquet(f"{self.folder.path}/{draft}", compression=table_codec(self.spark))
                 periods = [f"{write}/{name}" for name in self._period_names(draft)]
                 added = periods if kept.date_column else [write]
             labels = dict([*kept.labels.items(), (label, write)][-_REMEMBERED_LABELS:])

@@ -129,6 +129,14 @@ def test_folders_stay_few_however_many_writes_come(table, things, monkeypatch):
     assert tuples(table.read(), "version") == [(number,) for number in range(12)]
 
 
+def test_tables_are_compressed_with_zstandard_unless_the_session_chose(spark, table, things):
+    table.replace(things(("a", JANUARY, 1)), by="on")
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        table.append(things(("b", JANUARY, 1)))
+    assert [file.suffixes[-2] for file in sorted(live_files(table))] == [".zstd", ".snappy"]
+    assert tuples(table.read(), "id") == [("a",), ("b",)]
+
+
 def test_a_plain_read_of_the_folder_fails_rather_than_mixing_versions(spark, table):
     for _ in range(2):
         table.replace(spark.range(2))
