@@ -81,10 +81,17 @@ def schema_violations(lines: DataFrame) -> DataFrame:
 
 def monthly_storage(stored: DataFrame) -> DataFrame:
     """For each month of transfers read straight from files: control totals and the files used."""
-    return stored.groupBy(month_start("date_transfert")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("transfert_id").alias("distinct_ids"),
-        F.sum(AMOUNT).alias("volume_xof"),
-        F.sum(FEE).alias("frais_xof"),
-        F.count_distinct("_metadata.file_path").alias("data_files"),
+    # Two distinct counts in one aggregate would send every row through it three times.
+    month = month_start("date_transfert")
+    ids = stored.groupBy(month).agg(F.count_distinct("transfert_id").alias("ids"))
+    files = stored.groupBy(month, F.col("_metadata.file_path").alias("file")).agg(
+        F.count("*").alias("rows"), F.sum(AMOUNT).alias("volume"), F.sum(FEE).alias("fees")
+    )
+    figures = files.unionByName(ids, allowMissingColumns=True)
+    return figures.groupBy("month_start").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("ids").alias("distinct_ids"),
+        F.sum("volume").alias("volume_xof"),
+        F.sum("fees").alias("frais_xof"),
+        F.count("file").alias("data_files"),
     )

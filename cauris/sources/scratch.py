@@ -41,17 +41,18 @@ class _Stage(Folder):
         self._files.delete(self._at(), True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
     Parquet is preferred to `checkpoint()`: later readers prune its columns, and Spark plans with
-    its true size.
+    its true size. With `by`, a filter on that column reads only the files of the values it takes.
     """
     stage = _Stage(rows.sparkSession)
     if (made := _made_in_block.get()) is not None:
         made.append(stage)
-    rows.write.parquet(stage.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(stage.path)
+    (rows.write.partitionBy(by) if by else rows.write).parquet(stage.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(stage.path)
+    return stored.select(*rows.columns) if by else stored
 
 
 @contextmanager

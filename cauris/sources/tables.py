@@ -21,6 +21,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -271,15 +272,18 @@ class StoredTable:
         return sizes.toDF(_PERIOD, "rows", "files", "fullest").collect()
 
     def _rewrite(self, sizes: dict[date, int], max_file_rows: int = MAX_FILE_ROWS) -> None:
-        """Deal a partition that needs k files to k tasks, which then write fewer than 2k."""
+        """Deal a partition that needs k files to k tasks of its own, which write fewer than 2k."""
         rows, state = self.read(sizes), self._without(sizes)
         needed = [math.ceil(count / max_file_rows) for count in sizes.values()]
-        files = F.map_from_arrays(F.lit(list(sizes)), F.lit(needed))[F.col(_PERIOD)]
+        files, first_task = (
+            F.map_from_arrays(F.lit(list(sizes)), F.lit(numbers))[F.col(_PERIOD)]
+            for numbers in (needed, [0, *accumulate(needed[:-1])])
+        )
         dealt = (
             rows.select("*", self._period(state))
-            .withColumn("_file", F.pmod(row_scatter(rows), files))
-            .repartition(sum(needed), _PERIOD, "_file")
-            .drop("_file")
+            .withColumn("_task", (first_task + F.pmod(row_scatter(rows), files)).cast("int"))
+            .repartitionById(sum(needed), "_task")
+            .drop("_task")
             .sortWithinPartitions(_PERIOD, state.date_column)
         )
         writer = dealt.write.option("maxRecordsPerFile", max_file_rows).partitionBy(_PERIOD)

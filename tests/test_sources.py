@@ -110,6 +110,22 @@ def test_compaction_splits_large_months_and_spares_compact_ones(table, things, r
     assert table.compact(limit) == []
 
 
+def test_compaction_gives_every_file_a_task_of_its_own(table, things):
+    for name in "ab":
+        table.append(things(*[(name, JANUARY.replace(month=n), 1) for n in range(1, 13)]), by="on")
+    table.compact()
+    tasks = [int(file.name.split("-")[1]) for file in live_files(table)]
+    assert sorted(tasks) == list(range(12))
+
+
+def test_a_result_stored_by_a_column_is_read_one_value_at_a_time(things):
+    stored = materialize(things(("a", JANUARY, 1), ("b", MARCH, 1), ("c", None, 1)), by="on")
+    for value, name in [(MARCH, "b"), (None, "c")]:
+        chosen = stored.where(F.col("on").eqNullSafe(value))
+        assert "PartitionFilters: []" not in physical_plan(chosen)
+        assert tuples(chosen) == [(name, value, 1)]
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_stopped_compaction_leaves_every_row_once(table, things, stopping_at, after):
     for name in "abc":
