@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cauris.estimation import jobs as estimation
 from cauris.flows import jobs as flows
@@ -10,13 +11,15 @@ from cauris.fx import jobs as fx
 from cauris.ingest import jobs as ingest
 from cauris.ingest import loads
 from cauris.plans import build
+from cauris.plans.jobs import build_warehouse
 from cauris.plans.refresh import RawLayer
+from cauris.plans.sql import MODEL_INVENTORY
 from cauris.quality import jobs as quality
 from cauris.quality.checks import tally_suspects
 from cauris.quality.rules import WAREHOUSE_CHECKS
 from cauris.session import session_settings
 from cauris.sources.warehouse import Warehouse
-from tests.helpers import physical_plan, tuples
+from tests.helpers import assert_matches_sql, physical_plan, tuples
 from tests.rows import day
 
 
@@ -40,6 +43,19 @@ def test_the_wide_table_is_built_without_shuffling_a_transfer(models):
     assert steps.count("BroadcastHashJoin") == 5 and "Exchange" not in steps
 
 
+def test_a_large_build_stores_its_transfers_without_a_shuffle(spark, data, monkeypatch):
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def recorded(writer, *columns):
+        plans.append(physical_plan(writer._df))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recorded)
+    monkeypatch.setattr("cauris.sources.tables._MOST_GATHERED_BYTES", 0)
+    assert_matches_sql(build_warehouse(spark, data), MODEL_INVENTORY, data)
+    assert ["Exchange" in steps_above_the_transfers(plan) for plan in plans] == [False, False]
+
+
 @pytest.mark.parametrize(
     "job",
     [
